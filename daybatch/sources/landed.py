@@ -38,7 +38,7 @@ def dataset_of(path: Column) -> Column:
 
 def day_of(path: Column) -> Column:
     """Third path segment as a date."""
-    return F.try_to_date(F.split(path, "/").getItem(2), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.split(path, "/").getItem(2), "yyyy-MM-dd")
 
 
 def _clean_lines(lines: DataFrame) -> DataFrame:

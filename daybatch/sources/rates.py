@@ -39,7 +39,7 @@ _FOLDER_DAY = r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 def folder_day(path: Column) -> Column:
     """The ``yyyy-MM-dd`` folder segment of a landed path, as a date."""
-    return F.try_to_date(F.regexp_extract(path, _FOLDER_DAY, 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(path, _FOLDER_DAY, 1), "yyyy-MM-dd")
 
 
 def parse_fetches(fetches: DataFrame) -> DataFrame:

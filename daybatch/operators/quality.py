@@ -142,9 +142,6 @@ def with_reasons(df: DataFrame, allowed: Sequence[str] = ALLOWED_CURRENCIES) ->
     )
 
 
-_NULL_MARK = "\u0000"
-
-
 def validation_report(df: DataFrame, allowed: Sequence[str] = ALLOWED_CURRENCIES) -> DataFrame:
     """One row per rule: ``rule, passed, violating_rows, detail, table_status``.
 
@@ -155,10 +152,12 @@ def validation_report(df: DataFrame, allowed: Sequence[str] = ALLOWED_CURRENCIES
     """
     aggs = _rule_aggs(df, allowed)
     if "currency" in df.columns:
-        bad = F.when(currency_not_allowed(allowed), F.coalesce(F.col("currency"), F.lit(_NULL_MARK)))
+        bad = F.when(currency_not_allowed(allowed), F.col("currency"))
         aggs.append(F.array_sort(F.collect_set(bad)).alias("bad_values"))
+        aggs.append(F.bool_or(F.col("currency").isNull()).alias("bad_null"))
     else:
         aggs.append(F.array().cast("array<string>").alias("bad_values"))
+        aggs.append(F.lit(False).alias("bad_null"))
     counts = df.agg(*aggs)
     null_cols = F.concat_ws(
         ", ",
@@ -167,12 +166,11 @@ def validation_report(df: DataFrame, allowed: Sequence[str] = ALLOWED_CURRENCIES
             lambda x: x.isNotNull(),
         ),
     )
+    # Distinct violating values quoted and sorted, then null last when present.
     bad_text = F.concat_ws(
         ", ",
-        F.transform(
-            "bad_values",
-            lambda v: F.when(v == _NULL_MARK, F.lit("null")).otherwise(F.concat(F.lit("'"), v, F.lit("'"))),
-        ),
+        F.transform("bad_values", lambda v: F.concat(F.lit("'"), v, F.lit("'"))),
+        F.when(F.coalesce(F.col("bad_null"), F.lit(False)), F.lit("null")),
     )
     failed_any = (
         (F.col("null_rows") > 0)

@@ -7,6 +7,7 @@ defaults to the last day of the load window.
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -233,7 +234,7 @@ def merge_into(spark: SparkSession, target_root: str, batch: DataFrame, buckets:
     else:
         candidates = keyed
     merged = _newest_per_id(candidates).withColumn("bucket", _bucket(buckets))
-    staging = f"{target_root.rstrip('/')}_staging"
+    staging = f"{target_root.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").parquet(staging)
     (
         spark.read.parquet(staging)
@@ -243,16 +244,3 @@ def merge_into(spark: SparkSession, target_root: str, batch: DataFrame, buckets:
         .parquet(target_root)
     )
     remove_own_dir(spark, staging)
-
-
-def merge_transactions(
-    spark: SparkSession, tables_dir: str, target_root: str | None = None, split_day: date = date(2025, 9, 1)
-) -> DataFrame:
-    """Seed the keyed table with deduplicated rows before ``split_day``, merge the rest
-    (later or null time) as one batch, and return the target."""
-    target_root = target_root or shared_work_dir(spark, "merge_transactions")
-    d = deduped_transactions(spark, tables_dir)
-    early = F.col("txn_time") < F.lit(split_day).cast("timestamp")
-    merge_into(spark, target_root, d.filter(F.coalesce(early, F.lit(False))))
-    merge_into(spark, target_root, d.filter(~F.coalesce(early, F.lit(False))))
-    return spark.read.parquet(target_root).drop("bucket")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daybatch.operators.enrich import size_checked_broadcast
+
 log = logging.getLogger("daybatch")
 
 RUN_LOG_SCHEMA = T.StructType(
@@ -36,8 +38,9 @@ ALERT_LOG_SCHEMA = T.StructType(
     ]
 )
 
-# CSV options that round-trip text exactly: quotes escaped by doubling, blanks kept,
-# empty strings distinct from nulls, timestamps to the microsecond with their offset.
+# CSV has no null: a null is written as an unquoted empty field and an empty string as a
+# quoted one (""), quotes are escaped by doubling, blanks are kept and timestamps keep
+# microseconds and their offset.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -49,6 +52,9 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
+# Reading tells the two apart: the parser hands back ``nullValue`` for an unquoted empty
+# field and ``emptyValue`` for a quoted one, so the null token is a text no field holds.
+CSV_NULL_TOKEN = "\u0000\u0001null"
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -56,7 +62,7 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": CSV_NULL_TOKEN,
     "emptyValue": "",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "mode": "FAILFAST",
@@ -153,9 +159,54 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging), through the Hadoop file system API."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hpath, True)
+
+
+def replace_rows(
+    spark: SparkSession,
+    root: str,
+    updates: DataFrame,
+    keys: list[str],
+    partition_col: str,
+    staging: str,
+) -> None:
+    """Upsert ``updates`` into the table at ``root``, partitioned by ``partition_col``.
+
+    A row of ``updates`` replaces the stored row with the same ``keys`` (null-safe);
+    other stored rows stay.  Only the partitions ``updates`` touches are read and
+    rewritten.  Replacing is idempotent, so applying the same updates twice (a retried
+    micro-batch) leaves the table as after the first time.  ``staging`` must be a fresh
+    folder the caller owns; it is removed afterwards.
+    """
+    if path_exists(spark, root):
+        touched = updates.select(partition_col).distinct()
+        stored = spark.read.parquet(root).join(size_checked_broadcast(touched), partition_col, "left_semi")
+        incoming = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+        cond = F.lit(True)
+        for k in keys:
+            cond = cond & F.col(k).eqNullSafe(F.col(f"_u_{k}"))
+        kept = stored.join(incoming, cond, "left_anti")
+        merged = kept.unionByName(updates.select(*stored.columns))
+    else:
+        merged = updates
+    merged.write.mode("overwrite").parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(root)
+    )
+    remove_own_dir(spark, staging)

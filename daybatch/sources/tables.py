@@ -11,6 +11,8 @@ import logging
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from daybatch.session import ensure_utc
+
 log = logging.getLogger("daybatch")
 
 CLICKSTREAM_FEED = "clickstream_feed"
@@ -25,6 +27,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A source table; the session is pinned to UTC first, since every job reads event
+    days and hours as UTC."""
+    ensure_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 

@@ -182,48 +182,69 @@ def clicks_before_purchase(spark: SparkSession, tables_dir: str, hours: int = 24
     )
 
 
-def bot_user_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bot_features(clicks: DataFrame) -> DataFrame:
+    """Per user: ``views``, ``active_days``, ``hours_per_day`` (active clock hours per
+    active day), ``minutes_per_day`` (active minutes per active day) and ``api_share``.
+
+    Two aggregation levels and no window: clicks are first counted per (user, minute),
+    which map-side combining shrinks to at most one row per active minute, then per user.
+    A user holding a large share of all rows therefore costs no more than its active
+    minutes, and no task ever holds one user's raw clicks."""
+    per_minute = clicks.groupBy("user_id", F.date_trunc("minute", "click_time").alias("minute")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("page").rlike(r"^/(api|health)")).alias("api_n"),
+    )
+    per_user = per_minute.groupBy("user_id").agg(
+        F.sum("n").alias("views"),
+        F.sum("api_n").alias("api_views"),
+        F.count(F.lit(1)).alias("active_minutes"),
+        F.count_distinct(F.to_date("minute")).alias("active_days"),
+        F.count_distinct(F.date_trunc("hour", "minute")).alias("active_hours"),
+    )
+    return per_user.select(
+        "user_id",
+        "views",
+        "active_days",
+        (F.col("active_hours") / F.col("active_days")).alias("hours_per_day"),
+        (F.col("active_minutes") / F.col("active_days")).alias("minutes_per_day"),
+        (F.col("views") / F.col("active_days")).alias("views_per_day"),
+        (F.col("api_views") / F.col("views")).alias("api_share"),
+    )
+
+
+def bot_user_detection(spark: SparkSession, tables_dir: str, heavy_factor: float = 20.0) -> DataFrame:
     """Score each user as automated or human from click behaviour.
 
-    Features per user: views per active day, share of API or health-check paths, hours
-    of the day with activity, and the regularity of gaps between consecutive clicks
-    (coefficient of variation; polling scripts click at near-constant intervals).  Gaps
-    are computed within (user, day) so no window spans a user's whole history.  The
-    score is the number of bot signals (0-4); three or more marks the user automated.
-    """
+    Signals, one point each: at least half of the views on API or health-check paths;
+    active in at least 12 clock hours of each active day on average; views per active
+    day, and active minutes per active day, each at least ``heavy_factor`` times the
+    median user's.  The volume signals are relative to the population, so the scoring
+    does not depend on the size of the feed.  Three or more points mark the user
+    automated.  Input: the cleaned clickstream rows with a user and a time."""
     d = _timed_clicks(spark, tables_dir).select(
-        "user_id", "session_id", "click_time", F.to_date("click_time").alias("day"),
-        F.lower(page_path(F.coalesce("page_url", F.lit("")))).alias("page"),
+        "user_id", "click_time", F.lower(page_path(F.coalesce("page_url", F.lit("")))).alias("page")
     )
-    w = Window.partitionBy("user_id", "day").orderBy("click_time")
-    gaps = d.withColumn(
-        "gap_s", (F.unix_micros("click_time") - F.unix_micros(F.lag("click_time").over(w))) / F.lit(1e6)
+    feats = bot_features(d)
+    medians = feats.agg(
+        F.percentile_approx("views_per_day", 0.5).alias("median_views"),
+        F.percentile_approx("minutes_per_day", 0.5).alias("median_minutes"),
     )
-    feats = gaps.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("views"),
-        F.count_distinct("day").alias("active_days"),
-        F.count_distinct(F.hour("click_time")).alias("active_hours"),
-        F.avg(F.col("page").rlike(r"^/(api|health)").cast("double")).alias("api_share"),
-        F.avg("gap_s").alias("gap_mean"),
-        F.stddev_pop("gap_s").alias("gap_sd"),
-    )
-    cv = F.when(F.col("gap_mean") > 0, F.col("gap_sd") / F.col("gap_mean"))
-    views_per_day = F.col("views") / F.col("active_days")
+    scored = feats.crossJoin(F.broadcast(medians))
     signals = [
-        (views_per_day >= 200),
-        (F.col("api_share") >= 0.5),
-        (F.col("active_hours") >= 20),
-        F.coalesce((cv < 0.5) & (F.col("views") >= 50), F.lit(False)),
+        F.col("api_share") >= 0.5,
+        F.col("hours_per_day") >= 12,
+        F.col("views_per_day") >= F.col("median_views") * heavy_factor,
+        F.col("minutes_per_day") >= F.col("median_minutes") * heavy_factor,
     ]
     score = sum(F.coalesce(s, F.lit(False)).cast("int") for s in signals)
-    return feats.select(
+    return scored.select(
         "user_id",
         "views",
         "active_days",
-        "active_hours",
-        F.round(views_per_day, 2).alias("views_per_day"),
+        F.round("hours_per_day", 2).alias("hours_per_day"),
+        F.round("minutes_per_day", 2).alias("minutes_per_day"),
+        F.round("views_per_day", 2).alias("views_per_day"),
         F.round("api_share", 4).alias("api_share"),
-        F.round(cv, 4).alias("gap_cv"),
         score.alias("bot_score"),
         (score >= 3).alias("is_bot"),
     )

@@ -449,15 +449,6 @@ SELECT d.transaction_id, d.amount, d.currency, d.txn_time, d.rate_day, d.amount
 FROM dated d LEFT JOIN per_day_rates r ON r.snapshot_day = d.rate_day AND r.code = upper(d.currency)
 """
 
-MERGE_TRANSACTIONS_SQL = with_(TXNS) + """
-SELECT transaction_id, user_id, amount, currency, txn_time FROM (
-  SELECT *, row_number() OVER (PARTITION BY transaction_id
-                               ORDER BY txn_time DESC NULLS LAST, amount DESC NULLS LAST,
-                                        currency ASC NULLS FIRST, user_id ASC NULLS FIRST) AS rn
-  FROM dedup_txns)
-WHERE rn = 1
-"""
-
 # ---- clickstream analytics ----------------------------------------------------------------------------
 
 SESSION_SUMMARY_SQL = with_(CLICKS) + """
@@ -516,12 +507,6 @@ CLICKSTREAM_DAILY_LOAD_SQL = with_(CLICKS) + f"SELECT *, {RUN_DAY} AS ingest_dat
 
 TRANSACTIONS_DAILY_LOAD_SQL = with_(TXNS, DOCS, RUN_DAY_SNAPSHOT) + f"SELECT *, {RUN_DAY} AS ingest_date FROM enriched"
 
-PARTITIONED_LOAD_SQL = with_(CLICKS) + """
-SELECT *, DATE '2025-09-29' AS ingest_date FROM dedup_clicks
-UNION ALL
-SELECT *, DATE '2025-09-30' FROM dedup_clicks WHERE click_time >= TIMESTAMP '2025-09-01'
-"""
-
 # ---- run log --------------------------------------------------------------------------------------------------
 
 _SUCCEEDED = "upper(trim(validation_status)) IN ('PASS', 'SUCCESS')"

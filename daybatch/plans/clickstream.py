@@ -212,15 +212,17 @@ def bot_features(clicks: DataFrame) -> DataFrame:
     )
 
 
-def bot_user_detection(spark: SparkSession, tables_dir: str, heavy_factor: float = 20.0) -> DataFrame:
+def bot_user_detection(spark: SparkSession, tables_dir: str, heavy_factor: float = 10.0) -> DataFrame:
     """Score each user as automated or human from click behaviour.
 
     Signals, one point each: at least half of the views on API or health-check paths;
     active in at least 12 clock hours of each active day on average; views per active
     day, and active minutes per active day, each at least ``heavy_factor`` times the
     median user's.  The volume signals are relative to the population, so the scoring
-    does not depend on the size of the feed.  Three or more points mark the user
-    automated.  Input: the cleaned clickstream rows with a user and a time."""
+    does not depend on the size of the feed.  A user is marked automated with two or more
+    points of which at least one is behavioural (API traffic or round-the-clock
+    activity): volume alone also fits a shopper's busy day.  Input: the cleaned
+    clickstream rows with a user and a time."""
     d = _timed_clicks(spark, tables_dir).select(
         "user_id", "click_time", F.lower(page_path(F.coalesce("page_url", F.lit("")))).alias("page")
     )
@@ -236,7 +238,9 @@ def bot_user_detection(spark: SparkSession, tables_dir: str, heavy_factor: float
         F.col("views_per_day") >= F.col("median_views") * heavy_factor,
         F.col("minutes_per_day") >= F.col("median_minutes") * heavy_factor,
     ]
-    score = sum(F.coalesce(s, F.lit(False)).cast("int") for s in signals)
+    flags = [F.coalesce(s, F.lit(False)) for s in signals]
+    score = sum(f.cast("int") for f in flags)
+    behavioural = flags[0] | flags[1]
     return scored.select(
         "user_id",
         "views",
@@ -246,5 +250,5 @@ def bot_user_detection(spark: SparkSession, tables_dir: str, heavy_factor: float
         F.round("views_per_day", 2).alias("views_per_day"),
         F.round("api_share", 4).alias("api_share"),
         score.alias("bot_score"),
-        (score >= 3).alias("is_bot"),
+        (behavioural & (score >= 2)).alias("is_bot"),
     )

@@ -23,15 +23,20 @@ from pyspark.sql import functions as F
 # Groups: 1 date, 2 HH:mm, 3 seconds, 4 fraction, 5 zone.
 ISO_8601_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ](\d{2}:\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 _CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
-_OUTER_SPACE = r"^\s+|\s+$"
+# Java's \s: blank, tab, line feed, vertical tab, form feed, carriage return.
+_OUTER_SPACE = " \t\n\u000b\f\r"
+# A matching value is rewritten in one regex pass to its groups behind a marker that no
+# unmatched value can start with; a value that does not match is left as it was.
+_MARK = "\u0001"
+_GROUPS = _MARK + "$1|$2|$3|$4|$5"
 
 
 def strip_outer_space(c: Column) -> Column:
     """Remove leading and trailing white space (blanks, tabs, line breaks)."""
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+    return F.btrim(c, F.lit(_OUTER_SPACE))
 
 
 def iso_shape(text: Column) -> Column:
@@ -40,24 +45,32 @@ def iso_shape(text: Column) -> Column:
 
 
 def parse_iso_utc(c: Column) -> Column:
-    """ISO-8601 text to a UTC timestamp, null when the value does not parse."""
+    """ISO-8601 text to a UTC timestamp, null when the value does not parse.
+
+    One regex evaluation per value: the match is rewritten to its five groups, which
+    are padded into the canonical text and parsed with one fixed pattern."""
     text = strip_outer_space(c)
+    rewritten = F.regexp_replace(text, ISO_8601_PATTERN, _GROUPS)
+    parts = F.split(F.substring(rewritten, 2, 1 << 20), r"\|")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_8601_PATTERN, i)
+        return F.get(parts, i)
 
-    hm, sec, frac, zone = part(2), part(3), part(4), part(5)
+    hm, sec, frac, zone = part(1), part(2), part(3), part(4)
+    # Missing parts take their defaults without branching: a present part comes first
+    # and the default fills only what is missing.
     canonical = F.concat(
-        part(1),
+        part(0),
         F.lit(" "),
-        F.when(hm == "", F.lit("00:00")).otherwise(hm),
+        F.substring(F.concat(hm, F.lit("00:00")), 1, 5),
         F.lit(":"),
-        F.when(sec == "", F.lit("00")).otherwise(sec),
+        F.substring(F.concat(sec, F.lit("00")), 1, 2),
         F.lit("."),
         F.rpad(F.substring(frac, 1, 6), 6, "0"),
-        F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone),
+        F.substring(F.concat(F.replace(zone, F.lit("Z"), F.lit("")), F.lit("+00:00")), 1, 6),
     )
-    return F.when(iso_shape(text), F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT)))
+    matched = F.startswith(rewritten, F.lit(_MARK)) & ~F.startswith(text, F.lit(_MARK))
+    return F.when(matched, F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT)))
 
 
 def parse_with_format_utc(c: Column, fmt: str) -> Column:

@@ -287,6 +287,54 @@ def validated_transactions_load(
         return failure.log_row
 
 
+# ---- staged feeds for reloading many days -------------------------------------------------
+
+@dataclass(frozen=True)
+class StagedFeed:
+    """A feed cleaned and deduplicated once, with its raw and cleaned row counts."""
+
+    rows: DataFrame
+    rows_in: int
+    rows_out: int
+
+
+def stage_feed(spark: SparkSession, feed_path: str, dataset: str, paths: RunPaths) -> StagedFeed | None:
+    """Clean and deduplicate a feed once into a staging table (``None`` when missing or
+    empty).  Transactions are staged before enrichment, since each day has its own
+    snapshot."""
+    ensure_utc(spark)
+    feed = _read_feed(spark, feed_path)
+    if feed is None:
+        return None
+    seen, kept = Observation(f"{dataset}_staged_in"), Observation(f"{dataset}_staged_out")
+    counted = feed.observe(seen, F.count(F.lit(1)).alias("rows"))
+    cleaned = clean_clickstream(counted) if dataset == "clickstream" else clean_transactions(counted)
+    staging = paths.staging(dataset)
+    dedup_rows(cleaned).observe(kept, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(staging)
+    return StagedFeed(spark.read.parquet(staging), seen.get["rows"], kept.get["rows"])
+
+
+def publish_staged(
+    spark: SparkSession,
+    staged: StagedFeed | None,
+    dataset: str,
+    paths: RunPaths,
+    run_day: date,
+    rates: DataFrame | None = None,
+    logged_at: datetime | None = None,
+) -> DataFrame:
+    """Publish a staged feed under ``run_day`` (transactions enriched with ``rates``) and
+    append its run-log row; a missing feed logs ``0, 0, FAIL``."""
+    logged_at = logged_at or _now()
+    if staged is None:
+        return append_run_log(spark, paths.run_log, dataset, run_day, 0, 0, "FAIL", logged_at)
+    rows = staged.rows if rates is None else enrich_usd(staged.rows, rates)
+    publish_day(rows, paths.published(dataset), run_day, observe_rows=False)
+    return append_run_log(
+        spark, paths.run_log, dataset, run_day, staged.rows_in, staged.rows_out, "PASS", logged_at
+    )
+
+
 # ---- rates and the whole run ------------------------------------------------------------
 
 def ingest_rates(spark: SparkSession, tables_dir: str, paths: RunPaths, run_day: date) -> DataFrame:

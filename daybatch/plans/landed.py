@@ -162,6 +162,7 @@ def optional_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
         (has_amount & has_currency).alias("enriched"),
         has_currency.alias("currency_rule_run"),
     )
+    warn_skipped_enrichment(out)
     return out
 
 

@@ -7,7 +7,7 @@ is bounded by the number of days times the number of currency codes.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daybatch.config import DEFAULT_SETTINGS, LoadWindow
 from daybatch.operators.enrich import size_checked_broadcast
 from daybatch.session import ensure_utc, shared_work_dir
-from daybatch.sinks.tables import write_archive
+from daybatch.sinks.tables import append_alerts, write_archive
 from daybatch.sources import rates as docs
 from daybatch.sources import tables
 
@@ -159,8 +159,38 @@ def rate_day_gaps(spark: SparkSession, tables_dir: str, window: LoadWindow | Non
     )
 
 
-def rate_fetch_alerts(spark: SparkSession, tables_dir: str, window: LoadWindow | None = None) -> DataFrame:
-    """Alert rows: each rejected response, and each span day left without a snapshot."""
+def rate_fetch_alerts(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, window: LoadWindow | None = None
+) -> DataFrame:
+    """Alert rows: each rejected response, and each span day left without a snapshot.
+
+    The rows are appended to the alert log at ``<out_dir>/logs/alert_log`` and returned
+    as read back from this run's append."""
+    out_dir = out_dir or shared_work_dir(spark, "rate_fetch_alerts")
+    alerts = fetch_alert_rows(spark, tables_dir, window)
+    staged = f"{out_dir}/staging/rate_fetch_alerts"
+    alerts.write.mode("overwrite").parquet(staged)
+    rows = spark.read.parquet(staged)
+    alerted_at = datetime.now(timezone.utc).replace(tzinfo=None)
+    append_alerts(
+        rows.select(
+            F.lit("rates_daily_ingest").alias("job"),
+            F.col("kind").alias("rule"),
+            F.lit(alerted_at).cast("timestamp").alias("alerted_at"),
+            F.when(
+                F.col("kind") == "rejected",
+                F.format_string("rates_daily_ingest: fetch %s for %s rejected (%s)", "fetch_id", "day", "reason"),
+            ).otherwise(F.format_string("rates_daily_ingest: no accepted rate document covers %s", "day")).alias(
+                "message"
+            ),
+        ),
+        f"{out_dir}/logs/alert_log",
+    )
+    return rows
+
+
+def fetch_alert_rows(spark: SparkSession, tables_dir: str, window: LoadWindow | None = None) -> DataFrame:
+    """``(kind, fetch_id, day, reason)`` for rejected responses and uncovered days (lazy)."""
     rejected = _parsed(spark, tables_dir).filter(~F.col("accepted")).select(
         F.lit("rejected").alias("kind"),
         "fetch_id",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from daybatch.operators.enrich import enrich_usd as add_usd, missing_rate_codes,
 from daybatch.plans.inputs import deduped_transactions, enriched_transactions
 from daybatch.plans.rates import accepted, rates_table
 from daybatch.session import ensure_utc, shared_work_dir
-from daybatch.sinks.tables import path_exists, publish_day, read_day, remove_own_dir
+from daybatch.sinks.tables import append_run_log, path_exists, publish_day, read_day, remove_own_dir
 from daybatch.sources import tables
 
 log = logging.getLogger("daybatch")
@@ -81,20 +81,37 @@ def validated_rows(spark: SparkSession, tables_dir: str, run_day: date | None =
     return df.withColumn("validation_status", status)
 
 
-def reconcile_counts(spark: SparkSession, tables_dir: str, run_day: date | None = None) -> DataFrame:
-    """Row counts of the cleaned table before and after validation stamped it."""
-    before = enriched_transactions(spark, tables_dir, _day(run_day))
-    after = validated_rows(spark, tables_dir, run_day)
-    n_before = before.agg(F.count(F.lit(1))).scalar()
-    n_after = after.agg(F.count(F.lit(1))).scalar()
-    return spark.range(1).select(
-        F.lit("transactions").alias("dataset"),
-        n_before.alias("rows_before"),
-        n_after.alias("rows_after"),
-        F.when(n_before == n_after, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
+class ReconcileFailedError(RuntimeError):
+    """Validation changed the number of rows; nothing may be written."""
+
+
+def reconcile_counts(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_day: date | None = None
+) -> DataFrame:
+    """Row counts of the cleaned table before and after validation stamped it.
+
+    The counts come from one job each over the same plan; the result is appended to the
+    run log at ``<out_dir>/logs/run_log`` (``rows_in`` = rows before, ``rows_out`` =
+    rows after validation).  ``FAIL`` raises :class:`ReconcileFailedError` after
+    logging, before any data is written."""
+    day = _day(run_day)
+    out_dir = out_dir or shared_work_dir(spark, "reconcile_counts")
+    n_before = enriched_transactions(spark, tables_dir, day).count()
+    n_after = validated_rows(spark, tables_dir, day).count()
+    status = "PASS" if n_before == n_after else "FAIL"
+    append_run_log(spark, f"{out_dir}/logs/run_log", "transactions", day, n_before, n_after, status, _now())
+    if status == "FAIL":
+        raise ReconcileFailedError(f"rows before validation {n_before}, after {n_after}")
+    return spark.createDataFrame(
+        [("transactions", n_before, n_after, status)],
+        "dataset string, rows_before bigint, rows_after bigint, status string",
     )
 
 
+def _now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def quarantine_split(spark: SparkSession, tables_dir: str, run_day: date | None = None) -> DataFrame:
     """Every cleaned, enriched row once with ``reasons`` and ``rejected`` (lazy)."""
     return quality.with_reasons(

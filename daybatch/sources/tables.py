@@ -30,7 +30,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A source table; the session is pinned to UTC first, since every job reads event
     days and hours as UTC."""
     ensure_utc(spark)
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread_small_input(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a read with fewer input splits than the cluster has cores over all cores.
+
+    A feed landed as a few large Parquet row groups is read by a few tasks, and every
+    per-row step before the first shuffle (time parsing, the map side of dedup) would run
+    on those tasks alone.  A round-robin repartition costs one shuffle of the raw rows and
+    is only taken for such inputs; a large feed of many files keeps its scan splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_optional(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame | None:

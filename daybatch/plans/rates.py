@@ -159,6 +159,31 @@ def rate_day_gaps(spark: SparkSession, tables_dir: str, window: LoadWindow | Non
     )
 
 
+def rate_snapshot_age(spark: SparkSession, tables_dir: str, window: LoadWindow | None = None) -> DataFrame:
+    """Per day of the span: the snapshot day a load of that day would use and its age.
+
+    A load of day D uses the accepted document with the greatest
+    ``time_last_update_unix`` whose UTC date is on or before D.  Output: ``day``,
+    ``snapshot_day`` (null before the first document), ``age_days`` = days between them.
+    The as-of step is a running maximum over the union of calendar days and snapshot
+    days, both bounded by the number of days."""
+    window = window or DEFAULT_SETTINGS.window
+    p = _parsed(spark, tables_dir).filter(F.col("accepted") & F.col("time_last_update_unix").isNotNull())
+    snaps = p.groupBy(F.col("snapshot_day").alias("day")).agg(
+        F.max("time_last_update_unix").alias("tlu")
+    )
+    days = _calendar(spark, window).select("day", F.lit(None).cast("bigint").alias("tlu"), F.lit(1).alias("_kind"))
+    both = snaps.select("day", "tlu", F.lit(0).alias("_kind")).unionByName(days)
+    upto = Window.orderBy("day", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    chosen = both.withColumn("_tlu", F.max("tlu").over(upto)).filter(F.col("_kind") == 1)
+    snapshot_day = F.to_date(F.timestamp_seconds("_tlu"))
+    return chosen.select(
+        "day",
+        snapshot_day.alias("snapshot_day"),
+        F.datediff("day", snapshot_day).cast("bigint").alias("age_days"),
+    )
+
+
 def rate_fetch_alerts(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, window: LoadWindow | None = None
 ) -> DataFrame:

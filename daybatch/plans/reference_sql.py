@@ -400,6 +400,18 @@ UNION ALL
 SELECT 'no_snapshot', NULL, day, NULL FROM span WHERE day NOT IN (SELECT day FROM covered)
 """
 
+RATE_SNAPSHOT_AGE_SQL = with_(DOCS) + """,
+span AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2025-06-01', DATE '2025-10-01', INTERVAL 1 DAY) t(d)),
+chosen AS (
+  SELECT s.day, (SELECT max(a.time_last_update_unix) FROM accepted a
+                 WHERE a.time_last_update_unix IS NOT NULL AND a.snapshot_day <= s.day) AS tlu
+  FROM span s
+)
+SELECT day, DATE '1970-01-01' + CAST(floor(tlu / 86400) AS INTEGER) AS snapshot_day,
+       CAST(day - (DATE '1970-01-01' + CAST(floor(tlu / 86400) AS INTEGER)) AS BIGINT) AS age_days
+FROM chosen
+"""
+
 RATES_DAILY_INGEST_SQL = with_(TXNS, DOCS, RUN_DAY_SNAPSHOT) + "SELECT currency, rate, snapshot_day FROM day_rates"
 
 # ---- transactions -----------------------------------------------------------------------------------

@@ -45,6 +45,7 @@ QUERIES = {
     "rate_day_over_day": rates.rate_day_over_day,
     "rate_day_gaps": rates.rate_day_gaps,
     "rate_fetch_alerts": rates.rate_fetch_alerts,
+    "rate_snapshot_age": rates.rate_snapshot_age,
     "rates_daily_ingest": rates.rates_daily_ingest,
     "enrich_usd": transactions.enrich_usd,
     "missing_rates": transactions.missing_rates,

@@ -164,3 +164,33 @@ def test_backfill_loads_every_pending_day(spark, tmp_path, sf_dir):
     assert {(r["dataset"], r["day"]) for r in still} <= {(r["dataset"], r["ingest_date"]) for r in appended
                                                           if r["validation_status"] == "FAIL"}
     assert all(r["rows_in"] > 0 for r in appended if r["dataset"] == "clickstream")
+
+
+def test_reconcile_counts_logs_its_result(spark, tmp_path, sf_dir):
+    from daybatch.plans import transactions
+
+    out = str(tmp_path / "run")
+    row = transactions.reconcile_counts(spark, sf_dir, out).first()
+    assert row["status"] == "PASS" and row["rows_before"] == row["rows_after"]
+    log = sinks.read_log(spark, f"{out}/logs/run_log", sinks.RUN_LOG_SCHEMA).collect()
+    assert [(r["validation_status"], r["rows_in"]) for r in log] == [("PASS", row["rows_before"])]
+
+
+def test_rate_fetch_alerts_are_appended(spark, tmp_path, sf_dir):
+    from daybatch.plans import rates
+
+    out = str(tmp_path / "run")
+    rows = rates.rate_fetch_alerts(spark, sf_dir, out).collect()
+    alerts = sinks.read_log(spark, f"{out}/logs/alert_log", sinks.ALERT_LOG_SCHEMA).collect()
+    assert len(alerts) == len(rows) > 0
+    assert {a["rule"] for a in alerts} <= {"rejected", "no_snapshot"}
+
+
+def test_optional_columns_warns_per_skipped_file(spark, sf_dir, caplog):
+    from daybatch.plans import landed
+
+    with caplog.at_level("WARNING", logger="daybatch"):
+        report = landed.optional_columns(spark, sf_dir).collect()
+    skipped = [r["file_path"] for r in report if not r["enriched"]]
+    warned = [m for m in caplog.messages if "enrichment skipped" in m]
+    assert len(warned) == len(skipped)

@@ -116,7 +116,24 @@ def test_rate_documents_replace_day(spark, tmp_path, tables_dir):
     assert _rows(got) == _rows(expected)
 
 
-def test_watermarked_drops_nothing_in_order(spark, tmp_path, tables_dir):
-    out = jobs.stream_clickstream_watermarked(spark, tables_dir, str(tmp_path / "wm"))
-    assert out.columns == ["window_start", "window_end", "views", "users_est"]
-    assert out.filter(F.col("views") <= 0).count() == 0
+def test_watermark_drops_late_rows_and_emits_closed_windows(spark, tmp_path):
+    # Made-up clicks: a first file in the morning, then a file with one row older than
+    # the watermark and rows in the afternoon that move the watermark past noon.
+    import pyarrow as pa
+
+    names = ["user_id", "session_id", "page_url", "click_time"]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    first = [(1, "a", "/p", "2025-09-01 10:05:00"), (2, "b", "/p", "2025-09-01 10:35:00"),
+             (1, "a", "/p", "2025-09-01 10:05:00"), (3, "c", "/q", "2025-09-01 11:20:00"),
+             (4, "d", "/q", "2025-09-01 12:40:00")]
+    second = [(5, "e", "/late", "2025-09-01 08:00:00"), (6, "f", "/p", "2025-09-01 15:10:00"),
+              (7, "g", "/p", "2025-09-01 15:20:00")]
+    paths = jobs.StreamPaths(str(tmp_path / "out"))
+    pq.write_table(pa.Table.from_pylist([dict(zip(names, r)) for r in first]), landing / "b1.parquet")
+    jobs.run_available(jobs.start_clickstream_watermarked(spark, str(landing), paths, "1 hour"))
+    pq.write_table(pa.Table.from_pylist([dict(zip(names, r)) for r in second]), landing / "b2.parquet")
+    jobs.run_available(jobs.start_clickstream_watermarked(spark, str(landing), paths, "1 hour"))
+    out = {r["window_start"].hour: (r["views"], r["users_est"])
+           for r in spark.read.parquet(paths.output("hourly_watermarked")).collect()}
+    assert out == {10: (2, 2), 11: (1, 1), 12: (1, 1)}

@@ -15,6 +15,10 @@ from daybatch.functions.values import nan_to_null
 from daybatch.operators.quality import is_missing
 
 
+# Sketch size for distinct estimates: 2^14 buckets, about 0.8% standard error.
+HLL_LG_K = 14
+
+
 def _stack(wide: DataFrame, entries: list[list[str]], names: str) -> DataFrame:
     body = ", ".join(", ".join(e) for e in entries)
     return wide.selectExpr(f"stack({len(entries)}, {body}) as ({names})")
@@ -96,14 +100,37 @@ def raw_profile(df: DataFrame) -> DataFrame:
     ).withColumn("position", F.col("position").cast("int"))
 
 
-def approx_distincts(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
-    """``(table_name, column_name, distinct_est, nulls)``: HyperLogLog++ estimate of
-    distinct non-null values (NaN is a value) and the exact null count, one pass."""
+def sketchable(c: Column, dtype) -> Column:
+    """A column in a form the HLL sketch accepts (int, bigint, string or binary).
+
+    Other types are counted through their text; doubles first fold -0.0 into 0.0, so the
+    sketch counts the same values as an exact distinct count (NaN stays a value)."""
+    from pyspark.sql import types as T
+
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return c
+    if isinstance(dtype, (T.ShortType, T.ByteType)):
+        return c.cast("int")
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.when(c == 0, F.lit(0.0)).otherwise(c).cast("string")
+    return c.cast("string")
+
+
+def approx_distinct(c: Column, lg_k: int = HLL_LG_K) -> Column:
+    """Estimated distinct non-null values: a DataSketches HLL sketch of ``2^lg_k``
+    buckets (relative standard error about ``1.04 / sqrt(2^lg_k)``), merged across
+    tasks; memory per group is fixed however many rows it holds."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
+def approx_distincts(df: DataFrame, table_name: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """``(table_name, column_name, distinct_est, nulls)``: HLL estimate of distinct
+    non-null values (NaN is a value) and the exact null count, in one pass."""
     aggs = []
-    for i, c in enumerate(df.columns):
+    for i, f in enumerate(df.schema.fields):
         aggs += [
-            F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}"),
-            F.count_if(F.col(c).isNull()).alias(f"m{i}"),
+            approx_distinct(sketchable(F.col(f.name), f.dataType), lg_k).alias(f"d{i}"),
+            F.count_if(F.col(f.name).isNull()).alias(f"m{i}"),
         ]
     wide = df.agg(*aggs)
     entries = [[_sql_text(table_name), _sql_text(c), f"d{i}", f"m{i}"] for i, c in enumerate(df.columns)]

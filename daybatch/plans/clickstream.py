@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybatch.config import DEFAULT_SETTINGS, MONITORING_USER_ID
+from daybatch.operators.profile import approx_distinct
 from daybatch.plans.inputs import deduped_clicks, deduped_transactions, enriched_transactions
 
 _HOUR_MICROS = 3_600_000_000
@@ -71,10 +72,10 @@ def daily_active_users(spark: SparkSession, tables_dir: str, monitoring_user: in
     )
 
 
-def approx_daily_users(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day, a HyperLogLog++ estimate of distinct users (fixed memory per day)."""
+def approx_daily_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, an HLL sketch estimate of distinct users (fixed memory per day)."""
     return _timed_clicks(spark, tables_dir).groupBy(F.to_date("click_time").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("users_est")
+        approx_distinct(F.col("user_id")).alias("users_est")
     )
 
 

@@ -147,7 +147,7 @@ def _reasons(null_cols: list[str]) -> str:
 _ENRICHED_COLS = ["transaction_id", "user_id", "amount", "currency", "txn_time", "amount_in_usd"]
 
 
-def _page(col: str) -> str:
+def page_path_sql(col: str) -> str:
     stripped = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
     no_host = f"regexp_replace({stripped}, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/]*', '')"
     return f"regexp_replace({no_host}, '[?#](.|\\n)*', '')"
@@ -479,7 +479,7 @@ FROM dedup_clicks WHERE click_time IS NOT NULL AND user_id IS NOT NULL GROUP BY
 
 _PAGE_VIEWS = f""",
 page_views AS (
-  SELECT CAST(click_time AS DATE) AS day, {_page('page_url')} AS page
+  SELECT CAST(click_time AS DATE) AS day, {page_path_sql('page_url')} AS page
   FROM dedup_clicks WHERE click_time IS NOT NULL AND page_url IS NOT NULL
 )"""
 

@@ -255,6 +255,7 @@ def merge_into(spark: SparkSession, target_root: str, batch: DataFrame, buckets:
     merged.write.mode("overwrite").parquet(staging)
     (
         spark.read.parquet(staging)
+        .hint("rebalance", "bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")

@@ -145,6 +145,7 @@ def write_archive(archive: DataFrame, root: str) -> None:
     the days it writes."""
     (
         archive.select("snapshot_date", "fetch_id", "body")
+        .hint("rebalance", "snapshot_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
@@ -204,6 +205,7 @@ def replace_rows(
     merged.write.mode("overwrite").parquet(staging)
     (
         spark.read.parquet(staging)
+        .hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

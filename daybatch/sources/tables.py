@@ -21,6 +21,10 @@ LANDED_LINES = "landed_lines"
 RATE_FETCHES = "rate_fetches"
 RUN_HISTORY = "run_history"
 
+# The feeds grow with the shop's traffic; the rate fetches and the run history hold a
+# few rows per day and are read as they are.
+GROWING_TABLES = frozenset({CLICKSTREAM_FEED, TXN_FEED, LANDED_LINES})
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -30,7 +34,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A source table; the session is pinned to UTC first, since every job reads event
     days and hours as UTC."""
     ensure_utc(spark)
-    return spread_small_input(spark.read.parquet(table_path(tables_dir, name)))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_small_input(df) if name in GROWING_TABLES else df
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:

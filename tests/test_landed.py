@@ -151,3 +151,85 @@ def test_multiline_record_spanning_chunks(spark):
     )
     records = {r["line_no"]: r["record"] for r in landed_source.landed_records(df, chunk_lines=2).collect()}
     assert records == {1: lines[0], 2: '1,2,"3\n4\n5",USD,t', 5: "", 6: "6,7,8,EUR,u,extra"}
+
+
+def _records_by_file(files, dataset):
+    return {p: recs for p, recs in files.items() if p.split("/")[1] == dataset}
+
+
+def test_optional_scan_days(spark, folder, out_dir):
+    import datetime as dt
+
+    tables_dir, files = folder
+    clicks = _records_by_file(files, "clickstream")
+    per_day: dict = {}
+    for p, recs in clicks.items():
+        day = dt.date.fromisoformat(p.split("/")[2])
+        f, r = per_day.get(day, (0, 0))
+        per_day[day] = (f + 1, r + max(len(recs) - 1, 0))
+    got = {r["day"]: (r["files"], r["records"], r["status"])
+           for r in landed.optional_scan(spark, tables_dir, out_dir).collect()}
+    day, end = dt.date(2025, 6, 1), dt.date(2025, 9, 30)
+    while day <= end:
+        files_n, records_n = per_day.get(day, (0, 0))
+        status = "MISSING" if files_n == 0 else ("EMPTY" if records_n == 0 else "OK")
+        assert got.pop(day) == (files_n, records_n, status)
+        day += dt.timedelta(days=1)
+    assert got == {}
+    logged = spark.read.parquet(f"{out_dir}/logs/run_log").collect()
+    assert len(logged) == sum(1 for v in per_day.values() if v[1] == 0) + sum(
+        1 for d in range(122) if (dt.date(2025, 6, 1) + dt.timedelta(days=d)) not in per_day
+    )
+
+
+def test_header_drift_report(spark, folder):
+    tables_dir, files = folder
+    expected_cols = {
+        "clickstream": ["user_id", "session_id", "page_url", "click_time"],
+        "transactions": ["transaction_id", "user_id", "amount", "currency", "txn_time"],
+    }
+    expected: dict = {}
+    for p, recs in files.items():
+        if not recs:
+            continue
+        dataset = p.split("/")[1]
+        names = [standardize_name(h) for h in recs[0]]
+        key = (dataset, ",".join(names))
+        want = expected_cols.get(dataset, [])
+        missing = [c for c in want if c not in names]
+        extra = [n for n in names if n not in want]
+        n, _, _ = expected.get(key, (0, None, None))
+        expected[key] = (n + 1, missing, extra)
+    got = {(r["dataset"], r["header"]): (r["files"], list(r["missing"]), list(r["extra"]))
+           for r in landed.header_drift_report(spark, tables_dir).collect()}
+    assert got == expected
+
+
+def test_rule_report_matches_python(spark, folder):
+    tables_dir, files = folder
+    allowed = {"USD", "EUR", "GBP", "INR", "JPY"}
+    expected = {}
+    for p, recs in _records_by_file(files, "transactions").items():
+        header = [standardize_name(h) for h in recs[0]] if recs else []
+        rows = [r for r in recs[1:] if len(r) <= len(header)]
+        nulls = nonpos = bad = 0
+        for rec in rows:
+            values = []
+            for name in header:
+                v = _field(rec, header, name)
+                if name in ("transaction_id", "user_id"):
+                    v = _long(v)
+                elif name == "amount":
+                    v = _double(v)
+                values.append(v)
+            nulls += any(v is None for v in values)
+            amount = _double(_field(rec, header, "amount"))
+            nonpos += amount is not None and amount <= 0
+            cur = _field(rec, header, "currency")
+            bad += cur is None or cur.upper() not in allowed
+        invalid = bad if "currency" in header else None
+        status = "failed" if nulls or nonpos or (invalid or 0) else "passed"
+        expected[p] = (len(rows), nulls, nonpos, invalid, status)
+    got = {r["file_path"]: (r["records"], r["null_rows"], r["non_positive"], r["invalid_currency"], r["status"])
+           for r in landed.rule_report_by_file(spark, tables_dir).collect()}
+    assert got == expected

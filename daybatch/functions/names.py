@@ -27,6 +27,9 @@ _UNDERSCORES = _re.compile(r"_{2,}")
 
 # Java regex for the same character classes, applied to header names held in columns.
 _JAVA_NON_WORD = r"[^\p{L}\p{N}_]+"
+# Every character that counts as white space when a name is stripped (the characters
+# for which Python's ``str.isspace`` holds), so both forms strip the same characters.
+WHITESPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
 
 class ColumnCollisionError(ValueError):
@@ -54,6 +57,6 @@ def standardize_columns(df: DataFrame) -> DataFrame:
 
 def standardize_name_col(c: Column) -> Column:
     """The same rule as a JVM expression over a string column."""
-    stripped = F.regexp_replace(c, r"^\s+|\s+$", "")
+    stripped = F.btrim(c, F.lit(WHITESPACE))
     single = F.regexp_replace(stripped, _JAVA_NON_WORD, "_")
     return F.lower(F.regexp_replace(single, "_{2,}", "_"))

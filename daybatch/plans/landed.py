@@ -7,16 +7,14 @@ grouped aggregate or a filter over those records, keyed by file.
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybatch.config import DEFAULT_SETTINGS, EXPECTED_COLUMNS, LoadWindow
+from daybatch.config import DEFAULT_SETTINGS, LoadWindow
 from daybatch.functions.values import null_tokens, to_double, to_long
-from daybatch.operators.quality import currency_not_allowed
 from daybatch.session import ensure_utc, shared_work_dir
-from daybatch.sinks.tables import RUN_LOG_SCHEMA, read_log
 from daybatch.sources import landed
 from daybatch.sources import tables
 

@@ -58,6 +58,30 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return list(df.columns), [tuple(r) for r in df.collect()]
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return ("f", float(f"{v:.6g}"))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return ("v", repr(v))
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def _match_with_tolerance(a: Counter, b: Counter) -> bool:
+    """Rows equal up to a relative float tolerance (sums may differ in the last digits
+    with the order of addition)."""
+    ra = sorted(a.elements(), key=_coarse)
+    rb = sorted(b.elements(), key=_coarse)
+    return len(ra) == len(rb) and all(_close(x, y) for x, y in zip(ra, rb))
+
+
 def diff(spark_result, duck_result, show: int = 5) -> str | None:
     """None when both results hold the same columns and the same rows, else a report."""
     s_cols, s_rows = spark_result
@@ -65,7 +89,7 @@ def diff(spark_result, duck_result, show: int = 5) -> str | None:
     if s_cols != d_cols:
         return f"columns differ: spark {s_cols} duckdb {d_cols}"
     a, b = normalized(s_rows), normalized(d_rows)
-    if a == b:
+    if a == b or _match_with_tolerance(a, b):
         return None
     only_s = list((a - b).elements())[:show]
     only_d = list((b - a).elements())[:show]

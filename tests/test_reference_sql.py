@@ -61,7 +61,7 @@ QUERIES = {
     "clickstream_daily_load": daily.clickstream_daily_load,
     "transactions_daily_load": daily.transactions_daily_load,
     "run_log_summary": runlog.run_log_summary,
-    "resume_after_stop": runlog.resume_after_stop,
+    "resume_after_stop": lambda spark, tables_dir: runlog.resume_after_stop(spark, tables_dir, rerun=False),
     "stream_clickstream_ingest": streaming.stream_clickstream_ingest,
     "stream_transactions_enrich": streaming.stream_transactions_enrich,
     "stream_quarantine_transactions": streaming.stream_quarantine_transactions,

@@ -194,3 +194,15 @@ def test_optional_columns_warns_per_skipped_file(spark, sf_dir, caplog):
     skipped = [r["file_path"] for r in report if not r["enriched"]]
     warned = [m for m in caplog.messages if "enrichment skipped" in m]
     assert len(warned) == len(skipped)
+
+
+def test_resume_after_stop_reruns_listed_days(spark, tmp_path, sf_dir):
+    from daybatch.config import LoadWindow
+
+    window = LoadWindow(dt.date(2025, 9, 24), dt.date(2025, 9, 30))
+    out = str(tmp_path / "run")
+    listed = {(r["dataset"], r["day"]) for r in runlog.resume_after_stop(spark, sf_dir, out, window).collect()}
+    log = sinks.read_log(spark, daily.RunPaths(out).run_log, sinks.RUN_LOG_SCHEMA)
+    reloaded = {(r["dataset"], r["ingest_date"]) for r in log.filter("validation_status = 'PASS'").collect()}
+    assert listed and listed <= reloaded
+    assert runlog.pending_days(spark, log, window).count() == 0

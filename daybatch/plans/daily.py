@@ -33,6 +33,7 @@ from daybatch.plans import rates as rate_jobs
 from daybatch.session import ensure_utc, shared_work_dir
 from daybatch.sinks.tables import (
     ALERT_LOG_SCHEMA,
+    observed_count,
     RUN_LOG_SCHEMA,
     append_alerts,
     append_run_log,
@@ -83,13 +84,14 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def _read_feed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The feed, or None (with a warning) when it is missing or holds no rows."""
+def _read_feed(spark: SparkSession, path: str, allow_empty: bool = False) -> DataFrame | None:
+    """The feed, or None (with a warning) when it is missing or, unless ``allow_empty``,
+    holds no rows."""
     if not path_exists(spark, path):
         log.warning("missing input: %s", path)
         return None
     feed = spark.read.parquet(path)
-    if feed.isEmpty():
+    if not allow_empty and feed.isEmpty():
         log.warning("empty input: %s", path)
         return None
     return feed
@@ -115,7 +117,7 @@ def load_clickstream(
     seen = Observation("clickstream_rows_in")
     cleaned = dedup_rows(clean_clickstream(feed.observe(seen, F.count(F.lit(1)).alias("rows"))))
     rows_out = publish_day(cleaned, paths.published("clickstream"), run_day)
-    rows_in = seen.get["rows"]
+    rows_in = observed_count(seen)
     log.info("clickstream %s: in %s, out %s, removed %s", run_day, rows_in, rows_out, rows_in - rows_out)
     return append_run_log(spark, paths.run_log, "clickstream", run_day, rows_in, rows_out, "PASS", logged_at)
 
@@ -164,7 +166,7 @@ def load_transactions(
         return append_run_log(spark, paths.run_log, "transactions", run_day, 0, 0, "FAIL", logged_at)
     seen = Observation("transactions_rows_in")
     rows_out = publish_day(_cleaned_transactions(feed, rates, seen), paths.published("transactions"), run_day)
-    rows_in = seen.get["rows"]
+    rows_in = observed_count(seen)
     _warn_missing_rates(read_day(spark, paths.published("transactions"), run_day), rates)
     return append_run_log(spark, paths.run_log, "transactions", run_day, rows_in, rows_out, "PASS", logged_at)
 
@@ -214,11 +216,13 @@ def load_validated_transactions(
     publishes the staged copy (without a status column).  ``FAIL`` publishes nothing for
     the day (other days are untouched), appends one alert per failed rule and the run-log
     row, then raises :class:`ValidationFailedError` when ``on_fail="raise"``; with
-    ``on_fail="warn"`` the table is published anyway and the log says ``FAIL``.
+    ``on_fail="warn"`` the table is published anyway and the log says ``FAIL``.  A
+    missing input fails; an input with no rows passes every rule and publishes an empty
+    day.
     """
     ensure_utc(spark)
     logged_at = logged_at or _now()
-    feed = _read_feed(spark, feed_path)
+    feed = _read_feed(spark, feed_path, allow_empty=True)
     if feed is None:
         row = append_run_log(spark, paths.run_log, "transactions", run_day, 0, 0, "FAIL", logged_at)
         _alert(spark, paths, job, "missing_input", f"{job}: input {feed_path} is missing or empty", logged_at)
@@ -234,7 +238,7 @@ def load_validated_transactions(
         .write.mode("overwrite")
         .parquet(staging)
     )
-    rows_in, rows_before = seen.get["rows"], staged_rows.get["rows"]
+    rows_in, rows_before = observed_count(seen), observed_count(staged_rows)
     staged = spark.read.parquet(staging)
     stamped_rows = staged.withColumn("validation_status", F.lit("pending"))
     report = validation_report(staged).withColumn(
@@ -311,7 +315,7 @@ def stage_feed(spark: SparkSession, feed_path: str, dataset: str, paths: RunPath
     cleaned = clean_clickstream(counted) if dataset == "clickstream" else clean_transactions(counted)
     staging = paths.staging(dataset)
     dedup_rows(cleaned).observe(kept, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(staging)
-    return StagedFeed(spark.read.parquet(staging), seen.get["rows"], kept.get["rows"])
+    return StagedFeed(spark.read.parquet(staging), observed_count(seen), observed_count(kept))
 
 
 def publish_staged(

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from datetime import date, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,6 +71,16 @@ CSV_READ_OPTIONS = {
 }
 
 
+def observed_count(obs: Observation, name: str = "rows") -> int:
+    """The count an observation collected; an input with no partitions reports no row of
+    metrics at all, which is a count of zero."""
+    try:
+        metrics = obs.get
+    except Py4JJavaError:
+        return 0
+    return int(metrics.get(name) or 0)
+
+
 def publish_day(df: DataFrame, root: str, day: date, observe_rows: bool = True) -> int | None:
     """Write ``df`` as the ``ingest_date=day`` partition of the table at ``root``.
 
@@ -87,7 +98,7 @@ def publish_day(df: DataFrame, root: str, day: date, observe_rows: bool = True)
         .partitionBy("ingest_date")
         .parquet(root)
     )
-    rows = obs.get["rows"] if observe_rows else None
+    rows = observed_count(obs) if observe_rows else None
     if rows == 0:
         empty = data.drop("ingest_date").limit(0)
         empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/ingest_date={day.isoformat()}")

@@ -206,3 +206,14 @@ def test_resume_after_stop_reruns_listed_days(spark, tmp_path, sf_dir):
     reloaded = {(r["dataset"], r["ingest_date"]) for r in log.filter("validation_status = 'PASS'").collect()}
     assert listed and listed <= reloaded
     assert runlog.pending_days(spark, log, window).count() == 0
+
+
+def test_empty_feed_passes_the_gate(spark, tmp_path, sf_dir):
+    day = dt.date(2025, 9, 30)
+    paths = daily.RunPaths(str(tmp_path / "run"))
+    rates = daily._run_day_rates(spark, sf_dir, day, paths)
+    empty = str(tmp_path / "empty_feed")
+    spark.read.parquet(tables.table_path(sf_dir, tables.TXN_FEED)).limit(0).write.parquet(empty)
+    row = daily.load_validated_transactions(spark, empty, rates, paths, day).first()
+    assert (row["rows_in"], row["rows_out"], row["validation_status"]) == (0, 0, "PASS")
+    assert sinks.read_day(spark, paths.published("transactions"), day).count() == 0

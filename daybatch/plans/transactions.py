@@ -198,8 +198,9 @@ def enrich_usd_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(F.col("_kind") == 1)
         .select(F.col("day").alias("_txn_day"), "rate_day")
     )
+    # Bounded by days times currency codes, whatever the number of transactions.
     joined = d.join(size_checked_broadcast(mapping), "_txn_day", "left").join(
-        size_checked_broadcast(day_rates),
+        size_checked_broadcast(day_rates, max_rows=2_000_000),
         (F.col("rate_day") == F.col("_rate_day")) & (F.upper(F.col("currency")) == F.col("_code")),
         "left",
     )
@@ -220,15 +221,24 @@ MERGE_BUCKETS = 64
 
 def _newest_per_id(df: DataFrame) -> DataFrame:
     """One row per id: later time wins (null oldest), then greater amount (null lowest),
-    then smaller currency (null lowest), then smaller user_id."""
+    then smaller currency (null lowest), then smaller user_id.
+
+    An aggregate, not a window: ``min_by`` over an order key in which the winning
+    version is smallest combines partially on the map side, so an id with very many
+    versions never has to be sorted in one task."""
     cols = ["transaction_id", "user_id", "amount", "currency", "txn_time"]
-    w = Window.partitionBy("transaction_id").orderBy(
-        F.col("txn_time").desc_nulls_last(),
-        F.col("amount").desc_nulls_last(),
-        F.col("currency").asc_nulls_first(),
-        F.col("user_id").asc_nulls_first(),
+    order = F.struct(
+        F.col("txn_time").isNull(),
+        -F.unix_micros("txn_time"),
+        F.col("amount").isNull(),
+        -F.col("amount"),
+        F.col("currency").isNotNull(),
+        F.col("currency"),
+        F.col("user_id").isNotNull(),
+        F.col("user_id"),
     )
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*cols)
+    newest = F.min_by(F.struct(*cols[1:]), order)
+    return df.groupBy("transaction_id").agg(newest.alias("v")).select("transaction_id", *[f"v.{c}" for c in cols[1:]])
 
 
 def _bucket(buckets: int) -> F.Column:

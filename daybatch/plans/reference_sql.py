@@ -84,7 +84,7 @@ parsed_docs AS (
            AS conversion_rates
   FROM docs
 ),
-judged AS (
+classified AS (
   SELECT *,
          CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'status'
               WHEN NOT parsed THEN 'unparsable'
@@ -92,7 +92,7 @@ judged AS (
          DATE '1970-01-01' + CAST(floor(time_last_update_unix / 86400) AS INTEGER) AS snapshot_day
   FROM parsed_docs
 ),
-accepted AS (SELECT * FROM judged WHERE reason IS NULL),
+accepted AS (SELECT * FROM classified WHERE reason IS NULL),
 archive AS (
   SELECT folder_day AS snapshot_date, fetch_id, body, conversion_rates
   FROM (SELECT *, row_number() OVER (PARTITION BY folder_day ORDER BY fetched_at DESC, fetch_id DESC) AS rn
@@ -350,10 +350,10 @@ SELECT *, len(reasons) > 0 AS rejected FROM (
 RATES_SCAN_SQL = with_(DOCS) + """
 SELECT fetch_id, folder_day, fetched_at, http_status, parsed, result, error_type, base_code,
        time_last_update_unix, time_next_update_unix, CAST(len(map_keys(conversion_rates)) AS INTEGER) AS n_rates
-FROM judged
+FROM classified
 """
 
-RATES_ACCEPT_SQL = with_(DOCS) + "SELECT fetch_id, reason IS NULL AS accepted, reason FROM judged"
+RATES_ACCEPT_SQL = with_(DOCS) + "SELECT fetch_id, reason IS NULL AS accepted, reason FROM classified"
 
 RATES_TABLE_SQL = with_(DOCS, LATEST) + "SELECT currency, rate, time_last_update_unix FROM snapshot"
 
@@ -395,7 +395,7 @@ FROM span s WHERE s.day NOT IN (SELECT day FROM covered)
 RATE_FETCH_ALERTS_SQL = with_(DOCS) + """,
 covered AS (SELECT DISTINCT snapshot_day AS day FROM accepted WHERE snapshot_day IS NOT NULL),
 span AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2025-06-01', DATE '2025-10-01', INTERVAL 1 DAY) t(d))
-SELECT 'rejected' AS kind, fetch_id, folder_day AS day, reason FROM judged WHERE reason IS NOT NULL
+SELECT 'rejected' AS kind, fetch_id, folder_day AS day, reason FROM classified WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'no_snapshot', NULL, day, NULL FROM span WHERE day NOT IN (SELECT day FROM covered)
 """

@@ -145,8 +145,8 @@ def test_rate_acceptance_and_latest_snapshot(spark):
     fetches = spark.createDataFrame(
         rows, "fetch_id bigint, landed_path string, fetched_at timestamp, http_status int, body string"
     )
-    judged = {r["fetch_id"]: r["reason"] for r in rate_docs.with_acceptance(rate_docs.parse_fetches(fetches)).collect()}
-    assert judged == {1: None, 2: None, 3: "result", 4: "status", 5: "unparsable", 6: "unparsable", 7: "result"}
+    classified = {r["fetch_id"]: r["reason"] for r in rate_docs.with_acceptance(rate_docs.parse_fetches(fetches)).collect()}
+    assert classified == {1: None, 2: None, 3: "result", 4: "status", 5: "unparsable", 6: "unparsable", 7: "result"}
     accepted = rate_docs.accepted_documents(fetches)
     snap = rate_docs.snapshot_rates(rate_docs.latest_snapshot(accepted)).collect()
     assert sorted((r["currency"], r["rate"]) for r in snap) == [("EUR", 0.854), ("USD", 1.0)]

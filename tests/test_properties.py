@@ -122,3 +122,31 @@ def test_dedup_is_idempotent_and_partition_free(spark, rows, parts):
     assert key == sorted(map(repr, spread.collect())) == sorted(map(repr, twice.collect()))
     expected = {(t, u, None if a is None or a != a else a + 0.0, c, python_iso_utc(tt)) for t, u, a, c, tt in rows}
     assert len(key) == len(expected)
+
+
+csv_fields = st.lists(
+    st.lists(st.text(alphabet=st.sampled_from(list('ab ,"\n\r;é')), max_size=8), min_size=1, max_size=6),
+    min_size=30,
+    max_size=60,
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(records=csv_fields)
+def test_record_splitting_round_trips_python_csv(spark, records):
+    import csv
+    import io
+
+    from daybatch.functions.csvtext import quote_parity, split_record
+
+    texts = []
+    for fields in records:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        texts.append(buf.getvalue())
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: (r["f"], r["q"]) for r in df.select("i", split_record(F.col("t")).alias("f"),
+                                                       quote_parity(F.col("t")).alias("q")).collect()}
+    for i, fields in enumerate(records):
+        assert got[i][0] == fields, repr(texts[i])
+        assert got[i][1] == 0

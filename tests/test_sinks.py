@@ -217,3 +217,22 @@ def test_empty_feed_passes_the_gate(spark, tmp_path, sf_dir):
     row = daily.load_validated_transactions(spark, empty, rates, paths, day).first()
     assert (row["rows_in"], row["rows_out"], row["validation_status"]) == (0, 0, "PASS")
     assert sinks.read_day(spark, paths.published("transactions"), day).count() == 0
+
+
+def test_rates_job_fails_without_an_accepted_document(spark, tmp_path):
+    from daybatch.plans import rates
+
+    # Made-up fetch table: every response is an error, so no snapshot can be chosen.
+    tables_dir = tmp_path / "tables"
+    rows = [
+        (1, "api_currency/2025-09-29/rates.json", dt.datetime(2025, 9, 29, 1), 200, '{"result": "error", "error-type": "quota-reached"}'),
+        (2, "api_currency/2025-09-30/rates.json", dt.datetime(2025, 9, 30, 1), 503, "<html>unavailable</html>"),
+    ]
+    spark.createDataFrame(
+        rows, "fetch_id bigint, landed_path string, fetched_at timestamp, http_status int, body string"
+    ).write.parquet(str(tables_dir / "rate_fetches.parquet"))
+    with pytest.raises(rates.NoRateSnapshotError):
+        rates.rates_daily_ingest(spark, str(tables_dir), str(tmp_path / "run"))
+    alerts = rates.rate_fetch_alerts(spark, str(tables_dir), str(tmp_path / "alerts")).collect()
+    assert {r["kind"] for r in alerts} == {"rejected", "no_snapshot"}
+    assert sum(r["kind"] == "no_snapshot" for r in alerts) == 122

@@ -236,3 +236,23 @@ def test_rates_job_fails_without_an_accepted_document(spark, tmp_path):
     alerts = rates.rate_fetch_alerts(spark, str(tables_dir), str(tmp_path / "alerts")).collect()
     assert {r["kind"] for r in alerts} == {"rejected", "no_snapshot"}
     assert sum(r["kind"] == "no_snapshot" for r in alerts) == 122
+
+
+def test_transactions_load_warns_sorted_missing_codes(spark, tmp_path, sf_dir, caplog):
+    day = dt.date(2025, 9, 30)
+    paths = daily.RunPaths(str(tmp_path / "run"))
+    rates = daily._run_day_rates(spark, sf_dir, day, paths)
+    with caplog.at_level("WARNING", logger="daybatch"):
+        row = daily.load_transactions(spark, tables.table_path(sf_dir, tables.TXN_FEED), rates, paths, day).first()
+    assert row["validation_status"] == "PASS"
+    warned = [m for m in caplog.messages if m.startswith("no rates for currencies")]
+    assert len(warned) == 1
+    known = {r["currency"] for r in rates.collect()}
+    codes = {(c or "").upper() if c is not None else None for (c,) in
+             spark.read.parquet(tables.table_path(sf_dir, tables.TXN_FEED)).select("currency").distinct().collect()}
+    missing = sorted((c for c in codes if c is not None and c not in known))
+    import ast
+
+    listed = ast.literal_eval(warned[0].split(":", 1)[1].strip())
+    assert [c for c in listed if c is not None] == missing
+    assert None not in listed[:-1]

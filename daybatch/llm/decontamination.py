@@ -107,8 +107,12 @@ def character_spans(text: bytes, spans: list[list[int]]) -> list[list[int]]:
     return out
 
 
-def _scanner(automaton):
+def _scanner(automaton, columns: list[str]):
+    """Scan each row's text, add what is found to what earlier passes found, and return the
+    named columns."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
         for batch in batches:
             table = {name: batch.column(name) for name in batch.schema.names}
             counts, all_spans, all_items, chars = [], [], [], []
@@ -121,41 +125,46 @@ def _scanner(automaton):
                 all_spans.append([{"first": a, "last": b} for a, b in spans])
                 all_items.append(sorted(items.union(old_items)))
                 chars.append([{"first": a, "last": b} for a, b in character_spans(text or b"", spans)])
-            pairs = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
             table |= {
                 "n_words": pa.array(counts, pa.int64()),
                 "word_spans": pa.array(all_spans, pairs),
                 "char_spans": pa.array(chars, pairs),
                 "items": pa.array(all_items, pa.list_(pa.string())),
             }
-            yield pa.record_batch(list(table.values()), list(table))
+            yield pa.record_batch([table[c] for c in columns], columns)
 
     return run
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, automaton_words: int = AUTOMATON_WORDS) -> DataFrame:
+def benchmark_hits(
+    docs: DataFrame, benchmark: DataFrame, keep_row: bool = False, automaton_words: int = AUTOMATON_WORDS
+) -> DataFrame:
     """One row per row of ``docs(doc_id, text)``: ``doc_id, n_words, word_spans, char_spans,
     items``, where spans are the merged places that benchmark windows hit.
 
     An item of fewer than ten words is one window; an item without words never hits.  Null
     texts have no words.  Windows of items without ``item_id`` hit but name no item.  Items
-    that repeat an id or a text count once.  Other columns of both inputs are ignored."""
+    that repeat an id or a text count once.  Other columns are ignored, unless ``keep_row``
+    asks for the whole input row: ``text``, and a struct ``row`` of the other columns."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text"))
     words = items.agg(F.sum(F.size(F.split("text", " "))).alias("n")).first()["n"] or 0
     passes = 1 + words // automaton_words
     empty = F.array().cast(SPANS)
+    row = [F.struct(*[c for c in docs.columns if c != "text"]).alias("row")] if keep_row else []
     found = docs.select(
-        F.col("doc_id"), F.col("text").cast("string").alias("text"), F.lit(0).cast("long").alias("n_words"),
+        F.col("doc_id"), F.col("text").cast("string").alias("text"), *row, F.lit(0).cast("long").alias("n_words"),
         empty.alias("word_spans"), empty.alias("char_spans"), F.array().cast("array<string>").alias("items"),
     )
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).toArrow()
         rows = list(zip(part["item"].to_pylist(), part["text"].cast(pa.binary()).to_pylist()))
         automaton = docs.sparkSession.sparkContext.broadcast(window_automaton(rows))
-        found = found.mapInArrow(_scanner(automaton), found.schema)
-        if k + 1 < passes:
+        last = k + 1 == passes
+        kept = found.select([c for c in found.columns if c != "text" or keep_row or not last]).schema
+        found = found.mapInArrow(_scanner(automaton, kept.names), kept)
+        if not last:
             found = staged(found, "benchmark-pass")
-    return found.drop("text")
+    return found
 
 
 def benchmark_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from daybatch.llm.components import connected_components
 from daybatch.llm.shingles import mix, set_key, shingle_set
@@ -125,6 +125,13 @@ def _indexer(costs):
     return entries
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for key, text in zip(batch.column(0), batch.column(1).cast(pa.binary())):
+            found = shingle_set(text.as_py())
+            yield pa.record_batch([np.full(len(found), key.as_py(), np.int64), found.view(np.int64)], ["set_key", "shingle"])
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the candidate pairs whose whole sets are similar enough."""
     last, left = None, None
@@ -179,18 +186,20 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
         _indexer(_cell_counts(profile)), "entry long, set_key long, size int"
     )
     ends = "min(set_key) over (partition by entry)", "max(set_key) over (partition by entry)"
-    shared = staged(
-        entries.selectExpr("*", f"{ends[0]} as low", f"{ends[1]} as high").where("low < high").drop("high"),
-        "shared-entries",
-    )
+    shared = entries.selectExpr("*", f"{ends[0]} as low", f"{ends[1]} as high").where("low < high")
+    shared = staged(shared.drop("low", "high"), "shared-entries")
 
     keys = shared.select("set_key").distinct().join(sets, "set_key")
     texts = docs.join(keys, "doc_id").select("set_key", "text")
     texts = staged(texts.dropDuplicates(["set_key"]), "candidate-texts")
 
-    # Of the sets that entries propose to a member, the one proposed most often comes first.
-    proposed = shared.where("set_key <> low").groupBy("set_key", "low").count()
-    best = proposed.groupBy("set_key").agg(F.max_by("low", F.struct("count", "low")).alias("b"))
+    # Each entry proposes the member that shares the most entries: of a group of near copies,
+    # that is the one with the fewest changes, which the others resemble most.  Of the sets
+    # proposed to a member, the one proposed most often comes first.
+    known = shared.groupBy("set_key").agg(F.count("*").alias("known"))
+    leader = F.max(F.struct("known", "set_key")).over(Window.partitionBy("entry"))["set_key"]
+    proposed = shared.join(known, "set_key").select("set_key", leader.alias("b")).where("set_key <> b")
+    best = proposed.groupBy("set_key", "b").count().groupBy("set_key").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     links = _verified(best.select(F.col("set_key").alias("a"), "b"), texts)
     groups = staged(connected_components(links), "groups")
 
@@ -199,10 +208,16 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     )
     mixed = member.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     open_ = staged(member.join(mixed.select("entry"), "entry"), "open-entries")
-    other = open_.select("entry", *[F.col(c).alias(f"{c}_b") for c in ("set_key", "size", "component")])
+    # Shingles that no other open set has count towards the difference from every partner.
+    own = texts.join(open_.select("set_key").distinct(), "set_key").mapInArrow(_shingles, "set_key long, shingle long")
+    own = own.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_key").alias("set_key")).where("n = 1")
+    own = staged(own.groupBy("set_key").agg(F.count("*").alias("own")), "own-shingles")
+    open_ = open_.join(own, "set_key", "left").withColumn("own", F.coalesce("own", F.lit(0))).where("4 * own <= size")
+    other = open_.select("entry", *[F.col(c).alias(f"{c}_b") for c in ("set_key", "size", "component", "own")])
     rest = (
         open_.join(other, "entry")
-        .where("set_key < set_key_b and component <> component_b and 5 * least(size, size_b) >= 4 * greatest(size, size_b)")
+        .where("set_key < set_key_b and component <> component_b and 9 * (own + own_b) <= size + size_b")
+        .where("5 * least(size, size_b) >= 4 * greatest(size, size_b)")
         .select(F.col("set_key").alias("a"), F.col("set_key_b").alias("b"))
         .distinct()
     )

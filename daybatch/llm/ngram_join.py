@@ -132,25 +132,30 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([np.full(len(found), key.as_py(), np.int64), found.view(np.int64)], ["set_key", "shingle"])
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the candidate pairs whose whole sets are similar enough."""
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare whole sets: how many shingles of ``b`` are missing in ``a``, and whether the
+    two are similar enough to be linked."""
     last, left = None, None
     for batch in batches:
-        keep = []
+        lost, linked = [], []
         for a, x, y in zip(batch.column(0).to_pylist(), *(batch.column(i).cast(pa.binary()) for i in (2, 3))):
             if a != last:
                 last, left = a, shingle_set(x.as_py())
             right = shingle_set(y.as_py())
             inter = len(left) + len(right) - len(np.union1d(left, right))
-            keep.append(similar(inter, len(left), len(right)))
-        yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            lost.append(len(right) - inter)
+            linked.append(similar(inter, len(left), len(right)))
+        yield pa.record_batch(
+            [batch.column(0), batch.column(1), pa.array(lost, pa.int32()), pa.array(linked, pa.bool_())],
+            ["a", "b", "lost", "linked"],
+        )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     left = texts.select(F.col("set_key").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("set_key").alias("b"), F.col("text").alias("text_b"))
     both = pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
-    return staged(both.mapInArrow(_verify, "a long, b long"), "verified")
+    return staged(both.mapInArrow(_compare, "a long, b long, lost int, linked boolean"), "compared")
 
 
 def _cell_counts(profile: DataFrame):
@@ -200,7 +205,8 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     leader = F.max(F.struct("known", "set_key")).over(Window.partitionBy("entry"))["set_key"]
     proposed = shared.join(known, "set_key").select("set_key", leader.alias("b")).where("set_key <> b")
     best = proposed.groupBy("set_key", "b").count().groupBy("set_key").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    links = _verified(best.select(F.col("set_key").alias("a"), "b"), texts)
+    first = _compared(best.select(F.col("set_key").alias("a"), "b"), texts)
+    links = first.where("linked").select("a", "b")
     groups = staged(connected_components(links), "groups")
 
     member = shared.join(groups, shared.set_key == groups.node, "left").select(
@@ -208,20 +214,31 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     )
     mixed = member.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     open_ = staged(member.join(mixed.select("entry"), "entry"), "open-entries")
-    # Shingles that no other open set has count towards the difference from every partner.
-    own = texts.join(open_.select("set_key").distinct(), "set_key").mapInArrow(_shingles, "set_key long, shingle long")
+    # A pair that is still open differs at least in the shingles that only one open set has,
+    # and in those of a common leader that one of the two has lost and the other has not.
+    leaders = first.select(F.col("b").alias("set_key")).distinct()
+    lost = leaders.select("set_key", F.col("set_key").alias("leader"), F.lit(0).alias("lost")).union(
+        first.join(leaders, first.a == leaders.set_key, "left_anti").select("a", "b", "lost")
+    )
+    compared = open_.select("set_key").union(leaders).distinct()
+    own = texts.join(compared, "set_key").mapInArrow(_shingles, "set_key long, shingle long")
     own = own.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_key").alias("set_key")).where("n = 1")
-    own = staged(own.groupBy("set_key").agg(F.count("*").alias("own")), "own-shingles")
-    open_ = open_.join(own, "set_key", "left").withColumn("own", F.coalesce("own", F.lit(0))).where("4 * own <= size")
-    other = open_.select("entry", *[F.col(c).alias(f"{c}_b") for c in ("set_key", "size", "component", "own")])
+    own = own.groupBy("set_key").agg(F.count("*").alias("own"))
+    traits = staged(compared.join(lost, "set_key", "left").join(own, "set_key", "left").select(
+        "set_key", F.coalesce("leader", "set_key").alias("leader"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("lost", "own")]
+    ), "set-traits")
+    open_ = open_.join(traits, "set_key").where("4 * own <= size")
+    other = open_.select("entry", *[F.col(c).alias(f"{c}_b") for c in open_.columns if c != "entry"])
+    least = "own + own_b + if(leader = leader_b, abs(lost - lost_b), 0)"
     rest = (
         open_.join(other, "entry")
-        .where("set_key < set_key_b and component <> component_b and 9 * (own + own_b) <= size + size_b")
+        .where(f"set_key < set_key_b and component <> component_b and 9 * ({least}) <= size + size_b")
         .where("5 * least(size, size_b) >= 4 * greatest(size, size_b)")
         .select(F.col("set_key").alias("a"), F.col("set_key_b").alias("b"))
         .distinct()
     )
-    groups = staged(connected_components(links.union(_verified(rest, texts))), "groups")
+    links = links.union(_compared(rest, texts).where("linked").select("a", "b"))
+    groups = staged(connected_components(links), "groups")
 
     named = groups.join(sets, groups.node == sets.set_key).select("set_key", "component", "doc_id")
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -72,10 +72,11 @@ def _repeat_words(words: Column) -> Column:
         ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.cast("long").alias("i"))))
         return _let(ordered, lambda o: covered(o, lambda a, b: a["h"] == b["h"], lambda h: h["i"]))
 
-    windows = F.slice(
-        F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))),
-        1, F.greatest(F.size(words) - 2, F.lit(0)),
-    )
+    # Bound as well, since a filter on the result may put the splitting of the text in its place.
+    windows = _let(words, lambda own: F.slice(
+        F.transform(own, lambda w, i: F.xxhash64(w, F.get(own, i + 1), F.get(own, i + 2))),
+        1, F.greatest(F.size(own) - 2, F.lit(0)),
+    ))
     return _let(windows, lambda found: (
         F.when(F.size(F.array_distinct(found)) == F.size(found), 0)
         .when(F.size(found) <= PACKED_WORDS, packed(found))

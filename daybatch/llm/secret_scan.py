@@ -34,7 +34,7 @@ CONTEXT = 40
 
 TOKEN = re.compile(
     rb"""(?:(?<=[=:]["' ])|(?<=[=:]))[^\s"'<>,;]{8,}"""
-    rb"""|(?<![A-Za-z0-9+/_=~-])(?=[A-Za-z_+/~-]*[0-9])[A-Za-z0-9+/_~-]{12,}"""
+    rb"""|(?<![A-Za-z0-9+/_=~-])(?=[A-Za-z_+/~-]*[0-9]|AKIA|ASIA|gh[pousr]_|xox[abp]-|eyJ|AIza|[sr]k_live_)[A-Za-z0-9+/_~-]{12,}"""
 )
 ISSUED = re.compile(rb"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_\w{30,}|xox[abp]-[\w-]{10,}|eyJ[\w-]{10,}\.|[sr]k_live_\w{16,}|AIza[\w-]{35}")
 CREDENTIAL = re.compile(rb"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|credential)s?[\"']?\s*[:=]\s*[\"']?$")

@@ -22,6 +22,8 @@ from daybatch.llm.tables import staged, text_table
 
 # Pages per host that a wrapper is inferred from, taken by hash of the URL.
 SAMPLE_PAGES = 8
+# Elements nested deeper are read as part of the one at this depth.
+MAX_DEPTH = 200
 
 TOKENS = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -70,7 +72,7 @@ def parse(page: str | None) -> Element:
     """The tree of block elements.  Inline tags vanish, ``br`` is white space, and elements
     that are never closed end with their parent."""
     root = Element("page")
-    stack, at = [root], 0
+    stack, at, unopened = [root], 0, 0
 
     def text(piece: str) -> None:
         children = stack[-1].children
@@ -87,6 +89,8 @@ def parse(page: str | None) -> Element:
             continue
         if tag in VOID:
             text(" ")
+        elif token[2] and unopened:
+            unopened -= 1
         elif token[2]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if depth:
@@ -96,8 +100,10 @@ def parse(page: str | None) -> Element:
                 stack.pop()
             names = " ".join(filter(None, (a or b or c for a, b, c in NAMES.findall(token[4]))))
             stack[-1].children.append(Element(tag, names))
-            if tag not in SELF_CLOSING or len(stack) < 500:
+            if len(stack) < MAX_DEPTH:
                 stack.append(stack[-1].children[-1])
+            else:
+                unopened += 1
     text((page or "")[at:])
     return root
 

@@ -12,8 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field per match: a position at the record start or right after a comma, then a
-# quoted field or an unquoted run.
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# quoted field or an unquoted run.  The possessive loop needs no stack, so a quoted field may
+# be of any length.  Text after a closing quote belongs to the field, and a quote that is
+# never closed holds the rest of the record.
+_FIELD = r'(?<=^|,)("(?:[^"]|"")*+(?:"[^,]*|\z)|[^,]*)'
+_QUOTED = r'(?s)^"((?:[^"]|"")*+)"?(.*)\z'
 
 
 def quote_parity(line: Column) -> Column:
@@ -32,7 +35,9 @@ def split_record(record: Column) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"')),
+            f.startswith('"'),
+            F.concat(
+                F.replace(F.regexp_extract(f, _QUOTED, 1), F.lit('""'), F.lit('"')), F.regexp_extract(f, _QUOTED, 2)
+            ),
         ).otherwise(f),
     )

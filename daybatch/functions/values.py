@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from daybatch.config import MISSING_TOKENS
 
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # A plain decimal, optionally with an exponent: 12, -3.5, .5, 7., 1e3, 2.5E-2.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def null_tokens(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
@@ -26,12 +26,14 @@ def to_long(c: Column) -> Column:
 
 
 def to_double(c: Column) -> Column:
-    """Decimal or exponent text to double; ``1,234.50`` or ``12.5 USD`` to null.
+    """Decimal or exponent text to double; ``1,234.50`` or ``12.5 USD`` and numbers
+    beyond the range of doubles to null.
 
     The regex guard matters: a bare cast would accept texts such as ``1d``.
     """
     text = F.trim(c)
-    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def nan_to_null(c: Column) -> Column:

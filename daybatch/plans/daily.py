@@ -20,7 +20,7 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from daybatch.operators.clean import clean_clickstream, clean_transactions, dedu
 from daybatch.operators.enrich import enrich_usd, missing_rate_codes
 from daybatch.operators.quality import validation_report
 from daybatch.plans import rates as rate_jobs
-from daybatch.session import ensure_utc, shared_work_dir
+from daybatch.session import ensure_utc, shared_work_dir, utc_now
 from daybatch.sinks.tables import (
     ALERT_LOG_SCHEMA,
     observed_count,
@@ -80,10 +80,6 @@ class RunPaths:
         return f"{self.root}/staging/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
-
-
 def _read_feed(spark: SparkSession, path: str, allow_empty: bool = False) -> DataFrame | None:
     """The feed, or None (with a warning) when it is missing or, unless ``allow_empty``,
     holds no rows."""
@@ -97,6 +93,14 @@ def _read_feed(spark: SparkSession, path: str, allow_empty: bool = False) -> Dat
     return feed
 
 
+def log_failed_day(spark: SparkSession, paths: RunPaths, dataset: str, day: date, why: str) -> DataFrame:
+    """Log a day that could not be loaded as failed, with an alert that says why."""
+    log.error("%s for %s failed: %s", dataset, day, why)
+    at = utc_now()
+    _alert(spark, paths, f"{dataset}_daily_load", "missing_input", f"{dataset} for {day}: {why}", at)
+    return append_run_log(spark, paths.run_log, dataset, day, 0, 0, "FAIL", at)
+
+
 def _alert(spark: SparkSession, paths: RunPaths, job: str, rule: str, message: str, at: datetime) -> None:
     row = spark.createDataFrame([(job, rule, at, message)], ALERT_LOG_SCHEMA)
     append_alerts(row, paths.alert_log)
@@ -110,14 +114,14 @@ def load_clickstream(
     """Parse, dedup and publish the clickstream under ``run_day``; append the run-log row
     (``PASS``, or ``0, 0, FAIL`` when the input is missing) and return it."""
     ensure_utc(spark)
-    logged_at = logged_at or _now()
+    logged_at = logged_at or utc_now()
     feed = _read_feed(spark, feed_path)
     if feed is None:
         return append_run_log(spark, paths.run_log, "clickstream", run_day, 0, 0, "FAIL", logged_at)
     seen = Observation("clickstream_rows_in")
     cleaned = dedup_rows(clean_clickstream(feed.observe(seen, F.count(F.lit(1)).alias("rows"))))
     rows_out = publish_day(cleaned, paths.published("clickstream"), run_day)
-    rows_in = observed_count(seen)
+    rows_in = observed_count(seen, feed)
     log.info("clickstream %s: in %s, out %s, removed %s", run_day, rows_in, rows_out, rows_in - rows_out)
     return append_run_log(spark, paths.run_log, "clickstream", run_day, rows_in, rows_out, "PASS", logged_at)
 
@@ -160,13 +164,13 @@ def load_transactions(
 ) -> DataFrame:
     """Plain transactions load: parse, dedup, convert to USD, publish, log ``PASS``."""
     ensure_utc(spark)
-    logged_at = logged_at or _now()
+    logged_at = logged_at or utc_now()
     feed = _read_feed(spark, feed_path)
     if feed is None:
         return append_run_log(spark, paths.run_log, "transactions", run_day, 0, 0, "FAIL", logged_at)
     seen = Observation("transactions_rows_in")
     rows_out = publish_day(_cleaned_transactions(feed, rates, seen), paths.published("transactions"), run_day)
-    rows_in = observed_count(seen)
+    rows_in = observed_count(seen, feed)
     _warn_missing_rates(read_day(spark, paths.published("transactions"), run_day), rates)
     return append_run_log(spark, paths.run_log, "transactions", run_day, rows_in, rows_out, "PASS", logged_at)
 
@@ -221,7 +225,7 @@ def load_validated_transactions(
     day.
     """
     ensure_utc(spark)
-    logged_at = logged_at or _now()
+    logged_at = logged_at or utc_now()
     feed = _read_feed(spark, feed_path, allow_empty=True)
     if feed is None:
         row = append_run_log(spark, paths.run_log, "transactions", run_day, 0, 0, "FAIL", logged_at)
@@ -238,7 +242,7 @@ def load_validated_transactions(
         .write.mode("overwrite")
         .parquet(staging)
     )
-    rows_in, rows_before = observed_count(seen), observed_count(staged_rows)
+    rows_in, rows_before = observed_count(seen, feed), observed_count(staged_rows, feed)
     staged = spark.read.parquet(staging)
     stamped_rows = staged.withColumn("validation_status", F.lit("pending"))
     report = validation_report(staged).withColumn(
@@ -277,18 +281,15 @@ def validated_transactions_load(
     run_day: date | None = None,
     on_fail: str = "raise",
 ) -> DataFrame:
-    """The gated transactions job; returns the run-log row it wrote.  A failed gate has
-    already logged, alerted and published nothing when its error is caught here."""
+    """The gated transactions job; returns the run-log row it wrote.  A failed gate logs and
+    alerts, publishes nothing and ends the job with ``ValidationFailedError``, which carries
+    the row."""
     run_day = run_day or DEFAULT_SETTINGS.run_day
     paths = RunPaths(out_dir or shared_work_dir(spark, "validated_transactions_load"))
     rates = _run_day_rates(spark, tables_dir, run_day, paths)
-    try:
-        return load_validated_transactions(
-            spark, tables.table_path(tables_dir, tables.TXN_FEED), rates, paths, run_day, on_fail
-        )
-    except ValidationFailedError as failure:
-        log.error("%s", failure)
-        return failure.log_row
+    return load_validated_transactions(
+        spark, tables.table_path(tables_dir, tables.TXN_FEED), rates, paths, run_day, on_fail
+    )
 
 
 # ---- staged feeds for reloading many days -------------------------------------------------
@@ -315,7 +316,7 @@ def stage_feed(spark: SparkSession, feed_path: str, dataset: str, paths: RunPath
     cleaned = clean_clickstream(counted) if dataset == "clickstream" else clean_transactions(counted)
     staging = paths.staging(dataset)
     dedup_rows(cleaned).observe(kept, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(staging)
-    return StagedFeed(spark.read.parquet(staging), observed_count(seen), observed_count(kept))
+    return StagedFeed(spark.read.parquet(staging), observed_count(seen, feed), observed_count(kept, feed))
 
 
 def publish_staged(
@@ -329,7 +330,7 @@ def publish_staged(
 ) -> DataFrame:
     """Publish a staged feed under ``run_day`` (transactions enriched with ``rates``) and
     append its run-log row; a missing feed logs ``0, 0, FAIL``."""
-    logged_at = logged_at or _now()
+    logged_at = logged_at or utc_now()
     if staged is None:
         return append_run_log(spark, paths.run_log, dataset, run_day, 0, 0, "FAIL", logged_at)
     rows = staged.rows if rates is None else enrich_usd(staged.rows, rates)
@@ -355,7 +356,7 @@ def daily_run(
     the other dataset still runs."""
     run_day = run_day or DEFAULT_SETTINGS.run_day
     paths = RunPaths(out_dir or shared_work_dir(spark, "daily_run"))
-    logged_at = _now()
+    logged_at = utc_now()
     rates = ingest_rates(spark, tables_dir, paths, run_day)
     rows = [load_clickstream(spark, tables.table_path(tables_dir, tables.CLICKSTREAM_FEED), paths, run_day, logged_at)]
     if rows[0].first()["validation_status"] == "FAIL":
@@ -399,7 +400,7 @@ def alert_log_append(
 
     run_day = run_day or DEFAULT_SETTINGS.run_day
     paths = RunPaths(out_dir or shared_work_dir(spark, "alert_log_append"))
-    alerted_at = _now()
+    alerted_at = utc_now()
     job = "validated_transactions_load"
     report = validation_report(enriched_transactions(spark, tables_dir, run_day))
     alerts = report.filter(~F.col("passed")).select(

@@ -7,14 +7,13 @@ grouped aggregate or a filter over those records, keyed by file.
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybatch.config import DEFAULT_SETTINGS, LoadWindow
 from daybatch.functions.values import null_tokens, to_double, to_long
-from daybatch.session import ensure_utc, shared_work_dir
+from daybatch.session import ensure_utc, shared_work_dir, utc_now
 from daybatch.sources import landed
 from daybatch.sources import tables
 
@@ -131,7 +130,7 @@ def optional_scan(
     staged = f"{out_dir}/scan"
     days.write.mode("overwrite").parquet(staged)
     result = spark.read.parquet(staged)
-    logged_at = datetime.now(timezone.utc).replace(tzinfo=None)
+    logged_at = utc_now()
     failed = result.filter(F.col("status") != "OK")
     for row in failed.select("day", "status").orderBy("day").toLocalIterator():
         log.warning("clickstream input for %s is %s; nothing published", row.day, row.status)

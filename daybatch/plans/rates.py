@@ -7,14 +7,14 @@ is bounded by the number of days times the number of currency codes.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybatch.config import DEFAULT_SETTINGS, LoadWindow
 from daybatch.operators.enrich import size_checked_broadcast
-from daybatch.session import ensure_utc, shared_work_dir
+from daybatch.session import ensure_utc, shared_work_dir, utc_now
 from daybatch.sinks.tables import append_alerts, write_archive
 from daybatch.sources import rates as docs
 from daybatch.sources import tables
@@ -196,7 +196,7 @@ def rate_fetch_alerts(
     staged = f"{out_dir}/staging/rate_fetch_alerts"
     alerts.write.mode("overwrite").parquet(staged)
     rows = spark.read.parquet(staged)
-    alerted_at = datetime.now(timezone.utc).replace(tzinfo=None)
+    alerted_at = utc_now()
     append_alerts(
         rows.select(
             F.lit("rates_daily_ingest").alias("job"),

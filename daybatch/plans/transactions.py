@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from daybatch.operators import quality
 from daybatch.operators.enrich import enrich_usd as add_usd, missing_rate_codes, size_checked_broadcast
 from daybatch.plans.inputs import deduped_transactions, enriched_transactions
 from daybatch.plans.rates import accepted, rates_table
-from daybatch.session import ensure_utc, shared_work_dir
+from daybatch.session import ensure_utc, shared_work_dir, utc_now
 from daybatch.sinks.tables import append_run_log, path_exists, publish_day, read_day, remove_own_dir
 from daybatch.sources import tables
 
@@ -99,7 +99,7 @@ def reconcile_counts(
     n_before = enriched_transactions(spark, tables_dir, day).count()
     n_after = validated_rows(spark, tables_dir, day).count()
     status = "PASS" if n_before == n_after else "FAIL"
-    append_run_log(spark, f"{out_dir}/logs/run_log", "transactions", day, n_before, n_after, status, _now())
+    append_run_log(spark, f"{out_dir}/logs/run_log", "transactions", day, n_before, n_after, status, utc_now())
     if status == "FAIL":
         raise ReconcileFailedError(f"rows before validation {n_before}, after {n_after}")
     return spark.createDataFrame(
@@ -108,10 +108,6 @@ def reconcile_counts(
     )
 
 
-def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
-
-
 def quarantine_split(spark: SparkSession, tables_dir: str, run_day: date | None = None) -> DataFrame:
     """Every cleaned, enriched row once with ``reasons`` and ``rejected`` (lazy)."""
     return quality.with_reasons(

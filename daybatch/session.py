@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,11 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def utc_now() -> datetime:
+    """The present as an instant: Spark reads a time without a zone as local time."""
+    return datetime.now(timezone.utc)
+
+
 def _checkpoint_dir(spark: SparkSession) -> str | None:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:

@@ -71,14 +71,17 @@ CSV_READ_OPTIONS = {
 }
 
 
-def observed_count(obs: Observation, name: str = "rows") -> int:
-    """The count an observation collected; an input with no partitions reports no row of
-    metrics at all, which is a count of zero."""
+def observed_count(obs: Observation, df: DataFrame, name: str = "rows") -> int:
+    """The count an observation collected while ``df`` was written.  An input without
+    partitions reports no metrics, which is a count of zero; any other failure to read them
+    is an error."""
     try:
         metrics = obs.get
     except Py4JJavaError:
+        if df.rdd.getNumPartitions():
+            raise
         return 0
-    return int(metrics.get(name) or 0)
+    return int(metrics[name] or 0)
 
 
 def publish_day(df: DataFrame, root: str, day: date, observe_rows: bool = True) -> int | None:
@@ -98,7 +101,7 @@ def publish_day(df: DataFrame, root: str, day: date, observe_rows: bool = True)
         .partitionBy("ingest_date")
         .parquet(root)
     )
-    rows = observed_count(obs) if observe_rows else None
+    rows = observed_count(obs, data) if observe_rows else None
     if rows == 0:
         empty = data.drop("ingest_date").limit(0)
         empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/ingest_date={day.isoformat()}")

@@ -2,9 +2,9 @@
 
 Every response of the daily "latest rates, base USD" call is kept raw in a fetch table
 (``fetch_id, landed_path, fetched_at, http_status, body``).  The body is parsed once
-with ``from_json`` against a declared schema, so ``conversion_rates`` is a
-``map<string,double>`` (the integer ``1`` of USD becomes ``1.0``) and an HTML page or a
-truncated document lands in ``_corrupt_record`` instead of failing the job.
+with ``from_json`` against a declared schema of texts, and numbers are converted one by one:
+a value that is no number is null and leaves the rest of its document intact.  An HTML page,
+a truncated document or an object followed by other text is unparsable and fails no job.
 
 The fetch table holds one row per API call, so it stays small however large the feeds
 grow; the snapshot chosen from it holds one rate per currency code.
@@ -24,13 +24,12 @@ RATE_DOCUMENT_SCHEMA = T.StructType(
         T.StructField("error-type", T.StringType()),
         T.StructField("documentation", T.StringType()),
         T.StructField("terms_of_use", T.StringType()),
-        T.StructField("time_last_update_unix", T.LongType()),
+        T.StructField("time_last_update_unix", T.StringType()),
         T.StructField("time_last_update_utc", T.StringType()),
-        T.StructField("time_next_update_unix", T.LongType()),
+        T.StructField("time_next_update_unix", T.StringType()),
         T.StructField("time_next_update_utc", T.StringType()),
         T.StructField("base_code", T.StringType()),
-        T.StructField("conversion_rates", T.MapType(T.StringType(), T.DoubleType())),
-        T.StructField("_corrupt_record", T.StringType()),
+        T.StructField("conversion_rates", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
@@ -42,6 +41,14 @@ def folder_day(path: Column) -> Column:
     return F.try_to_date(F.regexp_extract(path, _FOLDER_DAY, 1), "yyyy-MM-dd")
 
 
+def is_json_object(body: Column) -> Column:
+    """Whether the whole text is one JSON object.  As the only element of an array, an object
+    with text after it is no valid JSON, or not the only element."""
+    inside = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    first = F.schema_of_variant(F.try_variant_get(inside, "$[0]", "variant"))
+    return F.coalesce(first.startswith("OBJECT"), F.lit(False)) & F.try_variant_get(inside, "$[1]", "variant").isNull()
+
+
 def parse_fetches(fetches: DataFrame) -> DataFrame:
     """One row per response with its parsed header fields, rates map and checks.
 
@@ -49,11 +56,10 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
     ``base_code``, ``time_last_update_unix``, ``time_next_update_unix``,
     ``conversion_rates`` and ``snapshot_day`` (UTC date of ``time_last_update_unix``).
     """
-    doc = F.from_json(
-        "body", RATE_DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"}
+    parsed = fetches.withColumn("_doc", F.from_json("body", RATE_DOCUMENT_SCHEMA)).withColumn(
+        "_ok", is_json_object(F.col("body"))
     )
-    parsed = fetches.withColumn("_doc", doc)
-    ok = F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull()
+    ok = F.col("_ok")
 
     def field(name: str) -> Column:
         return F.when(ok, F.col("_doc").getField(name))
@@ -69,10 +75,10 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
         field("result").alias("result"),
         field("error-type").alias("error_type"),
         field("base_code").alias("base_code"),
-        field("time_last_update_unix").alias("time_last_update_unix"),
-        field("time_next_update_unix").alias("time_next_update_unix"),
-        field("conversion_rates").alias("conversion_rates"),
-        F.to_date(F.timestamp_seconds(field("time_last_update_unix"))).alias("snapshot_day"),
+        field("time_last_update_unix").try_cast("bigint").alias("time_last_update_unix"),
+        field("time_next_update_unix").try_cast("bigint").alias("time_next_update_unix"),
+        F.transform_values(field("conversion_rates"), lambda _, rate: rate.try_cast("double")).alias("conversion_rates"),
+        F.to_date(F.timestamp_seconds(field("time_last_update_unix").try_cast("bigint"))).alias("snapshot_day"),
     )
 
 

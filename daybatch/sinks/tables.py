@@ -71,14 +71,14 @@ CSV_READ_OPTIONS = {
 }
 
 
-def observed_count(obs: Observation, df: DataFrame, name: str = "rows") -> int:
-    """The count an observation collected while ``df`` was written.  An input without
-    partitions reports no metrics, which is a count of zero; any other failure to read them
-    is an error."""
+def observed_count(obs: Observation, name: str = "rows") -> int:
+    """The count an observation collected.  A plan that was left without partitions reports
+    an empty row of metrics, which Spark cannot convert; that is a count of zero.  Any other
+    failure to read the metrics is an error."""
     try:
         metrics = obs.get
-    except Py4JJavaError:
-        if df.rdd.getNumPartitions():
+    except Py4JJavaError as error:
+        if "PythonSQLUtils.toPyRow" not in str(error):
             raise
         return 0
     return int(metrics[name] or 0)
@@ -101,7 +101,7 @@ def publish_day(df: DataFrame, root: str, day: date, observe_rows: bool = True)
         .partitionBy("ingest_date")
         .parquet(root)
     )
-    rows = observed_count(obs, data) if observe_rows else None
+    rows = observed_count(obs) if observe_rows else None
     if rows == 0:
         empty = data.drop("ingest_date").limit(0)
         empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/ingest_date={day.isoformat()}")

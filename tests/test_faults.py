@@ -8,7 +8,8 @@ import time
 from datetime import date, datetime, timezone
 
 import pytest
-from py4j.protocol import Py4JError, Py4JJavaError
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from daybatch.config import LoadWindow
@@ -43,18 +44,23 @@ def test_rate_documents_are_judged_as_json_objects(spark):
 
 
 def test_unreadable_metrics_keep_the_published_day(spark, out_dir, monkeypatch):
-    class Unreadable:
-        def __init__(self, name):
-            self.name = name
-
-        @property
-        def get(self):
-            raise Py4JJavaError("no metrics", None)
-
-    monkeypatch.setattr(Py4JJavaError, "__init__", lambda self, msg, _: Py4JError.__init__(self, msg))
-    monkeypatch.setattr(Py4JJavaError, "__str__", lambda self: "no metrics")
-    with pytest.raises(Py4JJavaError):
-        sinks.observed_count(Unreadable("x"), spark.range(3))
+    day, rows = date(2025, 9, 30), spark.range(3)
+    sinks.publish_day(rows, out_dir, day)
+
+    class LostConnection(Py4JJavaError):
+        def __init__(self):
+            Exception.__init__(self)
+
+        def __str__(self):
+            return "connection lost"
+
+    def unreadable(_):
+        raise LostConnection
+
+    monkeypatch.setattr(Observation, "get", property(unreadable))
+    with pytest.raises(LostConnection):
+        sinks.publish_day(rows, out_dir, day)
+    assert sinks.read_day(spark, out_dir, day).count() == 3
 
 
 def test_log_times_are_utc_in_any_zone(spark, monkeypatch):

@@ -12,7 +12,8 @@ bound demands:
   shingle costs, by a table of counts over all documents, so passages that many documents
   share are indexed last.  All sets order segments alike, so partners share an indexed one.
 
-Candidates are then verified on the whole shingle sets.
+Candidates whose parity sketches prove them too different are skipped; all others are
+verified on the whole shingle sets.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ from daybatch.llm.tables import staged, text_table
 COST_CELLS = 1 << 17
 SMALL_SET = 8
 LEAST_SEGMENTS = 32
+# A sketch of this many 64-bit numbers rules out most candidates that are not similar.
+SKETCH_LONGS = 8
+SKETCH = [f"sketch_{i}" for i in range(SKETCH_LONGS)]
 # Distinct sets remembered by one task, to index exact copies once.
 REMEMBERED_SETS = 1_000_000
 
@@ -125,37 +129,41 @@ def _indexer(costs):
     return entries
 
 
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per cell of the universe: whether the set has an odd number of shingles there.
+    Each shingle that only one of two sets has flips one bit, so two sketches differ in at
+    most as many bits as their sets differ in shingles."""
+    cells = (shingles >> np.uint64(40)) % np.uint64(64 * SKETCH_LONGS)
+    odd = np.bincount(cells.astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for key, text in zip(batch.column(0), batch.column(1).cast(pa.binary())):
-            found = shingle_set(text.as_py())
-            yield pa.record_batch([np.full(len(found), key.as_py(), np.int64), found.view(np.int64)], ["set_key", "shingle"])
+        rows = [parity_sketch(shingle_set(text.as_py())) for text in batch.column(1).cast(pa.binary())]
+        columns = np.array(rows, np.int64).reshape(-1, SKETCH_LONGS).T
+        yield pa.record_batch([batch.column(0), *map(pa.array, columns)], ["set_key", *SKETCH])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare whole sets: how many shingles of ``b`` are missing in ``a``, and whether the
-    two are similar enough to be linked."""
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose whole sets are similar enough to be linked."""
     last, left = None, None
     for batch in batches:
-        lost, linked = [], []
+        linked = []
         for a, x, y in zip(batch.column(0).to_pylist(), *(batch.column(i).cast(pa.binary()) for i in (2, 3))):
             if a != last:
                 last, left = a, shingle_set(x.as_py())
             right = shingle_set(y.as_py())
             inter = len(left) + len(right) - len(np.union1d(left, right))
-            lost.append(len(right) - inter)
             linked.append(similar(inter, len(left), len(right)))
-        yield pa.record_batch(
-            [batch.column(0), batch.column(1), pa.array(lost, pa.int32()), pa.array(linked, pa.bool_())],
-            ["a", "b", "lost", "linked"],
-        )
+        yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
 
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     left = texts.select(F.col("set_key").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("set_key").alias("b"), F.col("text").alias("text_b"))
     both = pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
-    return staged(both.mapInArrow(_compare, "a long, b long, lost int, linked boolean"), "compared")
+    return staged(both.mapInArrow(_linked, "a long, b long"), "verified")
 
 
 def _cell_counts(profile: DataFrame):
@@ -205,8 +213,7 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     leader = F.max(F.struct("known", "set_key")).over(Window.partitionBy("entry"))["set_key"]
     proposed = shared.join(known, "set_key").select("set_key", leader.alias("b")).where("set_key <> b")
     best = proposed.groupBy("set_key", "b").count().groupBy("set_key").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    first = _compared(best.select(F.col("set_key").alias("a"), "b"), texts)
-    links = first.where("linked").select("a", "b")
+    links = _verified(best.select(F.col("set_key").alias("a"), "b"), texts)
     groups = staged(connected_components(links), "groups")
 
     member = shared.join(groups, shared.set_key == groups.node, "left").select(
@@ -214,30 +221,25 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     )
     mixed = member.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     open_ = staged(member.join(mixed.select("entry"), "entry"), "open-entries")
-    # A pair that is still open differs at least in the shingles that only one open set has,
-    # and in those of a common leader that one of the two has lost and the other has not.
-    leaders = first.select(F.col("b").alias("set_key")).distinct()
-    lost = leaders.select("set_key", F.col("set_key").alias("leader"), F.lit(0).alias("lost")).union(
-        first.join(leaders, first.a == leaders.set_key, "left_anti").select("a", "b", "lost")
+    # Pairs whose sketches differ in too many bits cannot be similar and are never built.
+    sketches = staged(
+        texts.join(open_.select("set_key").distinct(), "set_key").mapInArrow(
+            _sketches, ", ".join(["set_key long", *[f"{c} long" for c in SKETCH]])
+        ),
+        "set-sketches",
     )
-    compared = open_.select("set_key").union(leaders).distinct()
-    own = texts.join(compared, "set_key").mapInArrow(_shingles, "set_key long, shingle long")
-    own = own.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_key").alias("set_key")).where("n = 1")
-    own = own.groupBy("set_key").agg(F.count("*").alias("own"))
-    traits = staged(compared.join(lost, "set_key", "left").join(own, "set_key", "left").select(
-        "set_key", F.coalesce("leader", "set_key").alias("leader"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("lost", "own")]
-    ), "set-traits")
-    open_ = open_.join(traits, "set_key").where("4 * own <= size")
+    open_ = open_.join(sketches, "set_key")
     other = open_.select("entry", *[F.col(c).alias(f"{c}_b") for c in open_.columns if c != "entry"])
-    least = "own + own_b + if(leader = leader_b, abs(lost - lost_b), 0)"
+    differing = " + ".join(f"bit_count({c} ^ {c}_b)" for c in SKETCH)
     rest = (
         open_.join(other, "entry")
-        .where(f"set_key < set_key_b and component <> component_b and 9 * ({least}) <= size + size_b")
+        .where("set_key < set_key_b and component <> component_b")
         .where("5 * least(size, size_b) >= 4 * greatest(size, size_b)")
+        .where(f"9 * ({differing}) <= size + size_b")
         .select(F.col("set_key").alias("a"), F.col("set_key_b").alias("b"))
         .distinct()
     )
-    links = links.union(_compared(rest, texts).where("linked").select("a", "b"))
+    links = links.union(_verified(rest, texts))
     groups = staged(connected_components(links), "groups")
 
     named = groups.join(sets, groups.node == sets.set_key).select("set_key", "component", "doc_id")

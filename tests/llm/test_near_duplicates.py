@@ -1,8 +1,10 @@
 import random
 from itertools import combinations
 
+import numpy as np
+
 from daybatch.llm.components import connected_components
-from daybatch.llm.ngram_join import similarity_classes
+from daybatch.llm.ngram_join import parity_sketch, similarity_classes
 from rows import empty_documents, odd_documents, words
 
 
@@ -50,3 +52,12 @@ def test_components_of_a_long_chain_a_star_and_a_self_link(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (500, 500), (1, 0)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 130)}
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    for size in (1, 9, 200, 5000):
+        a = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        b = np.concatenate((a[size // 4 :], rng.integers(0, 2**63, size // 5, dtype=np.uint64)))
+        bits = sum(int(x).bit_count() for x in (parity_sketch(a) ^ parity_sketch(b)).view(np.uint64))
+        assert 0 <= bits <= len(np.setxor1d(a, b))

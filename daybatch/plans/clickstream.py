@@ -163,12 +163,12 @@ def clicks_before_purchase(spark: SparkSession, tables_dir: str, hours: int = 24
     per_hour = clicks.groupBy("user_id", "hour", "session_id").agg(F.count(F.lit(1)).alias("n"))
 
     interior = (
-        txns.select(*key, F.explode(F.sequence(F.col("_h0") + 1, F.col("_h1") - 1)).alias("hour"))
+        txns.select(*key, F.explode(F.array_except(F.sequence("_h0", "_h1"), F.array("_h0", "_h1"))).alias("hour"))
         .join(per_hour, ["user_id", "hour"])
         .select(*key, "session_id", "n")
     )
     edges = (
-        txns.select(*key, "_from", F.explode(F.array("_h0", "_h1")).alias("hour"))
+        txns.select(*key, "_from", F.explode(F.array_distinct(F.array("_h0", "_h1"))).alias("hour"))
         .join(clicks.withColumnRenamed("click_time", "_ct"), ["user_id", "hour"])
         .filter((F.col("_ct") >= F.col("_from")) & (F.col("_ct") <= F.col("txn_time")))
         .select(*key, "session_id", F.lit(1).cast("bigint").alias("n"))
@@ -183,6 +183,24 @@ def clicks_before_purchase(spark: SparkSession, tables_dir: str, hours: int = 24
     )
 
 
+def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users first seen in a week, how many have clicks in each later week.
+
+    Weeks begin on Monday.  Each user is reduced to its distinct weeks first, so a flood of
+    clicks by one user costs no more than the weeks it is active in."""
+    weeks = _timed_clicks(spark, tables_dir).groupBy("user_id").agg(
+        F.collect_set(F.date_trunc("week", "click_time").cast("date")).alias("weeks")
+    )
+    active = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    counts = active.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active_users"))
+    # Every user of a cohort is active in its first week.
+    cohort_users = F.max("active_users").over(Window.partitionBy("cohort_week"))
+    return counts.select(
+        "cohort_week", "week", cohort_users.alias("cohort_users"), "active_users",
+        (F.col("active_users") / cohort_users).alias("share"),
+    )
+
+
 def bot_features(clicks: DataFrame) -> DataFrame:
     """Per user: ``views``, ``active_days``, ``hours_per_day`` (active clock hours per
     active day), ``minutes_per_day`` (active minutes per active day) and ``api_share``.

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybatch.config import DEFAULT_SETTINGS, LoadWindow
+from daybatch.config import DEFAULT_SETTINGS, EXPECTED_COLUMNS, LoadWindow
 from daybatch.functions.values import null_tokens, to_double, to_long
 from daybatch.session import ensure_utc, shared_work_dir, utc_now
 from daybatch.sources import landed
@@ -63,7 +63,8 @@ def file_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landed_csv_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load landed files: well-formed records per dataset (standardized, typed columns),
+    """Load landed files: well-formed records per dataset (standardized, typed columns, any
+    further fields by name; datasets without a schema as fields by name, under ``others``),
     malformed records with file and line number to a quarantine table, and per-file
     counts returned.  Header-only files produce no data and no error."""
     out_dir = out_dir or shared_work_dir(spark, "landed_csv_ingest")
@@ -71,8 +72,11 @@ def landed_csv_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     staged_path = f"{out_dir}/staging/records"
     landed.parsed_records(lines).write.mode("overwrite").parquet(staged_path)
     parsed = spark.read.parquet(staged_path)
-    landed.typed_clickstream(parsed).write.mode("overwrite").parquet(f"{out_dir}/loaded/clickstream")
-    landed.typed_transactions(parsed).write.mode("overwrite").parquet(f"{out_dir}/loaded/transactions")
+    typed = {"clickstream": landed.typed_clickstream, "transactions": landed.typed_transactions}
+    for dataset, rows in typed.items():
+        others = landed.other_fields(EXPECTED_COLUMNS[dataset]).alias("other_fields")
+        rows(parsed, others).write.mode("overwrite").parquet(f"{out_dir}/loaded/{dataset}")
+    landed.other_datasets(parsed).write.mode("overwrite").partitionBy("dataset").parquet(f"{out_dir}/loaded/others")
     parsed.filter("malformed").select("file_path", "line_no", "record").write.mode("overwrite").parquet(
         f"{out_dir}/quarantine"
     )

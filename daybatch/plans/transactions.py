@@ -7,7 +7,6 @@ defaults to the last day of the load window.
 from __future__ import annotations
 
 import logging
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +19,7 @@ from daybatch.operators.enrich import enrich_usd as add_usd, missing_rate_codes,
 from daybatch.plans.inputs import deduped_transactions, enriched_transactions
 from daybatch.plans.rates import accepted, rates_table
 from daybatch.session import ensure_utc, shared_work_dir, utc_now
-from daybatch.sinks.tables import append_run_log, path_exists, publish_day, read_day, remove_own_dir
+from daybatch.sinks.tables import append_run_log, publish_day, read_day, remove_own_dir
 from daybatch.sources import tables
 
 log = logging.getLogger("daybatch")
@@ -212,9 +211,6 @@ def enrich_usd_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- keyed upsert -------------------------------------------------------------------
 
-MERGE_BUCKETS = 64
-
-
 def _newest_per_id(df: DataFrame) -> DataFrame:
     """One row per id: later time wins (null oldest), then greater amount (null lowest),
     then smaller currency (null lowest), then smaller user_id.
@@ -237,34 +233,16 @@ def _newest_per_id(df: DataFrame) -> DataFrame:
     return df.groupBy("transaction_id").agg(newest.alias("v")).select("transaction_id", *[f"v.{c}" for c in cols[1:]])
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int")
+def merge_into(target_root: str, batch: DataFrame) -> None:
+    """Upsert ``batch`` into the table at ``target_root``, keyed by ``transaction_id``.
 
+    The newest version of each id in the batch is appended; :func:`merged_transactions` reads
+    the newest one stored.  A merge writes no more than its batch and never removes or
+    rewrites a stored row, so one that was stopped can simply run again.  To drop old
+    versions, write what :func:`merged_transactions` returns to a new folder."""
+    _newest_per_id(batch).write.mode("append").parquet(target_root)
 
-def merge_into(spark: SparkSession, target_root: str, batch: DataFrame, buckets: int = MERGE_BUCKETS) -> None:
-    """Upsert ``batch`` into the keyed target table at ``target_root``.
 
-    The target is partitioned into hash buckets of ``transaction_id``.  Only buckets the
-    batch touches are rewritten (dynamic partition overwrite); each id keeps its newest
-    version.  Rerunning the same batch leaves the target unchanged.
-    """
-    keyed = batch.withColumn("bucket", _bucket(buckets))
-    if path_exists(spark, target_root):
-        existing = spark.read.parquet(target_root).withColumn("bucket", F.col("bucket").cast("int"))
-        touched = keyed.select("bucket").distinct()
-        current = existing.join(F.broadcast(touched), "bucket", "left_semi")
-        candidates = current.unionByName(keyed)
-    else:
-        candidates = keyed
-    merged = _newest_per_id(candidates).withColumn("bucket", _bucket(buckets))
-    staging = f"{target_root.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target_root)
-    )
-    remove_own_dir(spark, staging)
+def merged_transactions(spark: SparkSession, target_root: str) -> DataFrame:
+    """One row per ``transaction_id``: the newest version of all merged batches."""
+    return _newest_per_id(spark.read.parquet(target_root))

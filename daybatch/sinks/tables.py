@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybatch.operators.enrich import size_checked_broadcast
-
 log = logging.getLogger("daybatch")
 
 RUN_LOG_SCHEMA = T.StructType(
@@ -189,40 +187,15 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def replace_rows(
-    spark: SparkSession,
-    root: str,
-    updates: DataFrame,
-    keys: list[str],
-    partition_col: str,
-    staging: str,
-) -> None:
-    """Upsert ``updates`` into the table at ``root``, partitioned by ``partition_col``.
-
-    A row of ``updates`` replaces the stored row with the same ``keys`` (null-safe);
-    other stored rows stay.  Only the partitions ``updates`` touches are read and
-    rewritten.  Replacing is idempotent, so applying the same updates twice (a retried
-    micro-batch) leaves the table as after the first time.  ``staging`` must be a fresh
-    folder the caller owns; it is removed afterwards.
-    """
-    if path_exists(spark, root):
-        touched = updates.select(partition_col).distinct()
-        stored = spark.read.parquet(root).join(size_checked_broadcast(touched), partition_col, "left_semi")
-        incoming = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
-        cond = F.lit(True)
-        for k in keys:
-            cond = cond & F.col(k).eqNullSafe(F.col(f"_u_{k}"))
-        kept = stored.join(incoming, cond, "left_anti")
-        merged = kept.unionByName(updates.select(*stored.columns))
-    else:
-        merged = updates
-    merged.write.mode("overwrite").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .hint("rebalance", partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(root)
-    )
-    remove_own_dir(spark, staging)
+def write_batch(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Write the rows that a micro-batch changed to a folder of its own.  A batch that is
+    replayed after a failure replaces only that folder; no earlier row is touched."""
+    batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+
+def newest_rows(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """The row of the latest batch for each key (nulls are equal) of a table written by
+    :func:`write_batch`."""
+    rows = spark.read.parquet(root)
+    values = F.struct(*[c for c in rows.columns if c not in (*keys, "batch_id")])
+    return rows.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("newest")).select(*keys, "newest.*")

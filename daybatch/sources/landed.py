@@ -20,6 +20,8 @@ than its header is malformed; a shorter one is padded with nulls.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -189,9 +191,28 @@ def has_column(name: str) -> Column:
     return F.array_contains(F.col("header_names"), F.lit(name))
 
 
-def typed_transactions(parsed: DataFrame) -> DataFrame:
+def other_fields(expected: Sequence[str] = ()) -> Column:
+    """``name, value`` of all non-null fields beyond the first one of each ``expected`` name."""
+    names = F.col("header_names")
+    fields = F.transform(names, lambda name, i: F.struct(
+        name.alias("name"), null_tokens(F.get(F.col("fields"), i)).alias("value"), i.alias("i")
+    ))
+    known = lambda f: f["name"].isin(list(expected)) & (F.array_position(names, f["name"]) == f["i"] + 1)
+    return F.transform(
+        F.filter(fields, lambda f: f["value"].isNotNull() & ~known(f)),
+        lambda f: F.struct(f["name"].alias("name"), f["value"].alias("value")),
+    )
+
+
+def other_datasets(parsed: DataFrame) -> DataFrame:
+    """Well-formed records of every dataset without a schema of its own, fields as text."""
+    known = F.coalesce(F.col("dataset").isin(list(EXPECTED_COLUMNS)), F.lit(False))
+    return parsed.filter(~known & ~F.col("malformed")).select("dataset", "file_path", other_fields().alias("fields"))
+
+
+def typed_transactions(parsed: DataFrame, *more: Column) -> DataFrame:
     """Well-formed transaction records as typed rows: ids whole numbers, amount a plain
-    decimal or exponent number, currency and time as text."""
+    decimal or exponent number, currency and time as text; then the columns ``more``."""
     return parsed.filter((F.col("dataset") == "transactions") & ~F.col("malformed")).select(
         "file_path",
         to_long(field_by_name("transaction_id")).alias("transaction_id"),
@@ -199,17 +220,20 @@ def typed_transactions(parsed: DataFrame) -> DataFrame:
         to_double(field_by_name("amount")).alias("amount"),
         field_by_name("currency").alias("currency"),
         field_by_name("txn_time").alias("txn_time"),
+        *more,
     )
 
 
-def typed_clickstream(parsed: DataFrame) -> DataFrame:
-    """Well-formed clickstream records, columns matched by standardized name."""
+def typed_clickstream(parsed: DataFrame, *more: Column) -> DataFrame:
+    """Well-formed clickstream records, columns matched by standardized name; then the
+    columns ``more``."""
     return parsed.filter((F.col("dataset") == "clickstream") & ~F.col("malformed")).select(
         "file_path",
         to_long(field_by_name("user_id")).alias("user_id"),
         field_by_name("session_id").alias("session_id"),
         field_by_name("page_url").alias("page_url"),
         field_by_name("click_time").alias("click_time"),
+        *more,
     )
 
 

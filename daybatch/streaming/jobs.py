@@ -6,9 +6,8 @@ through exactly-once paths:
 
 * append-only outputs use the file sink, whose commit log makes a retried micro-batch
   invisible until it commits;
-* keyed results (hourly counts, the rate archive) are upserts by key in which a
-  micro-batch replaces rows with the totals held in streaming state, so replaying a
-  batch after a failure rewrites the same values;
+* keyed results (hourly counts, the rate archive) write the totals that a micro-batch
+  changed to a folder per batch id, and a reader takes the latest total of each key;
 * split outputs (published and quarantine) write one folder per batch id in overwrite
   mode, so a replayed batch overwrites its own folder.
 
@@ -26,18 +25,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from daybatch.config import DEFAULT_SETTINGS
 from daybatch.operators import quality
-from daybatch.operators.clean import clean_clickstream, clean_transactions
+from daybatch.operators.clean import clean_clickstream, clean_transactions, parse_time_column
 from daybatch.operators.enrich import enrich_usd
 from daybatch.plans.rates import rates_table
 from daybatch.session import ensure_utc, shared_work_dir
-from daybatch.sinks.tables import is_directory, path_exists, replace_rows
+from daybatch.sinks.tables import is_directory, newest_rows, path_exists, write_batch
 from daybatch.sources import rates as rate_docs
 from daybatch.sources import tables
 
@@ -74,6 +75,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 _TXN_COLUMNS = ["transaction_id", "user_id", "amount", "currency", "txn_time"]
 _CLICK_COLUMNS = ["user_id", "session_id", "page_url", "click_time"]
+# How far the clock of a client may run ahead of the arrival of its clicks.
+MOST_AHEAD = "1 hour"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -221,32 +224,13 @@ def start_quarantine_transactions(
     )
 
 
-def _upsert_batch(
-    root: str, staging_root: str, keys: list[str], partition_col: str, prepare: Callable[[DataFrame], DataFrame]
-) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        updates = prepare(batch)
-        replace_rows(
-            batch.sparkSession, root, updates, keys, partition_col, f"{staging_root}/batch-{batch_id}"
-        )
-
-    return write
-
-
 def start_hourly_click_counts(spark: SparkSession, source: str, paths: StreamPaths) -> StreamingQuery:
-    """Per (hour, user) running view counts, upserted into a table partitioned by day."""
+    """Per (hour, user) running view counts; each batch writes the counts it changed."""
     use_rocksdb_state(spark)
     clicks = clean_clickstream(read_feed_stream(spark, source, CLICK_FEED_SCHEMA))
-    upsert = _upsert_batch(
-        paths.output("hourly_user_views"),
-        paths.output("_staging/hourly_user_views"),
-        ["window_start", "user_id"],
-        "day",
-        lambda b: b.withColumn("day", F.to_date("window_start")),
-    )
     return (
         hourly_user_counts(clicks)
-        .writeStream.foreachBatch(upsert)
+        .writeStream.foreachBatch(lambda batch, i: write_batch(batch, paths.output("hourly_user_views"), i))
         .outputMode("update")
         .option("checkpointLocation", paths.checkpoint("hourly_user_views"))
         .trigger(availableNow=True)
@@ -262,19 +246,45 @@ def hourly_counts_from_table(user_views: DataFrame) -> DataFrame:
     )
 
 
+def clicks_with_arrival(spark: SparkSession, source: str, arrived_by: datetime | None = None) -> DataFrame:
+    """Parsed, timed clicks with ``ahead``: dated more than ``MOST_AHEAD`` after their arrival.
+
+    A click arrives when its file was written.  Files that were copied later, as in a
+    replay, do not tell; ``arrived_by`` then names the end of the period they cover."""
+    feed = read_feed_stream(spark, source, CLICK_FEED_SCHEMA)
+    arrival = F.lit(arrived_by).cast("timestamp") if arrived_by else F.col("_metadata.file_modification_time")
+    timed = parse_time_column(feed.select(*_CLICK_COLUMNS, arrival.alias("arrival")), "click_time")
+    ahead = F.col("click_time") > F.col("arrival") + F.expr(f"interval {MOST_AHEAD}")
+    return timed.filter("click_time is not null").withColumn("ahead", ahead).drop("arrival")
+
+
+def start_clicks_ahead(
+    spark: SparkSession, source: str, paths: StreamPaths, arrived_by: datetime | None = None
+) -> StreamingQuery:
+    """Clicks dated after their own arrival, kept apart for inspection."""
+    return (
+        clicks_with_arrival(spark, source, arrived_by).filter("ahead").drop("ahead")
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", paths.checkpoint("clicks_ahead"))
+        .trigger(availableNow=True)
+        .start(paths.output("clicks_ahead"))
+    )
+
+
 def start_clickstream_watermarked(
-    spark: SparkSession, source: str, paths: StreamPaths, delay: str = "2 hours"
+    spark: SparkSession, source: str, paths: StreamPaths, delay: str = "2 hours", arrived_by: datetime | None = None
 ) -> StreamingQuery:
     """Dedup and hourly counts with state bounded by an event-time watermark.
 
     Event time is part of the dedup key, so dedup state older than the watermark is
     dropped; rows older than the watermark are dropped as too late.  Windows are
     appended once the watermark passes their end; users are estimated with
-    HyperLogLog++ (exact distinct counts are not available on streams)."""
+    HyperLogLog++ (exact distinct counts are not available on streams).  Clicks dated after
+    their own arrival would move the watermark past all normal ones, so they are left to
+    :func:`start_clicks_ahead`."""
     use_rocksdb_state(spark)
-    clicks = clean_clickstream(read_feed_stream(spark, source, CLICK_FEED_SCHEMA)).filter(
-        F.col("click_time").isNotNull()
-    )
+    clicks = clicks_with_arrival(spark, source, arrived_by).filter("not ahead").drop("ahead")
     deduped = clicks.withWatermark("click_time", delay).dropDuplicates(_CLICK_COLUMNS)
     hourly = deduped.groupBy(F.window("click_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("views"), F.approx_count_distinct("user_id").alias("users_est")
@@ -298,15 +308,8 @@ def start_rate_documents(spark: SparkSession, source: str, paths: StreamPaths) -
     """Accept rate responses as they land and keep the best one per folder day."""
     use_rocksdb_state(spark)
     best = latest_accepted_per_day(read_feed_stream(spark, source, RATE_FETCH_SCHEMA))
-    upsert = _upsert_batch(
-        paths.output("archive/rates"),
-        paths.output("_staging/archive"),
-        ["snapshot_date"],
-        "snapshot_date",
-        lambda b: b,
-    )
     return (
-        best.writeStream.foreachBatch(upsert)
+        best.writeStream.foreachBatch(lambda batch, i: write_batch(batch, paths.output("archive/rates"), i))
         .outputMode("update")
         .option("checkpointLocation", paths.checkpoint("rate_documents"))
         .trigger(availableNow=True)
@@ -378,14 +381,15 @@ def stream_hourly_click_counts(spark: SparkSession, tables_dir: str, out_dir: st
     table = paths.output("hourly_user_views")
     if not path_exists(spark, table):
         return spark.createDataFrame([], "window_start timestamp, views bigint, users bigint")
-    return hourly_counts_from_table(spark.read.parquet(table))
+    return hourly_counts_from_table(newest_rows(spark, table, ["window_start", "user_id"]))
 
 
 def stream_clickstream_watermarked(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     paths = _paths(spark, "stream_clickstream_watermarked", out_dir)
-    run_available(
-        start_clickstream_watermarked(spark, tables.table_path(tables_dir, tables.CLICKSTREAM_FEED), paths)
-    )
+    source = tables.table_path(tables_dir, tables.CLICKSTREAM_FEED)
+    window_end = datetime.combine(DEFAULT_SETTINGS.window.end_exclusive, time.min, timezone.utc)
+    run_available(start_clicks_ahead(spark, source, paths, window_end))
+    run_available(start_clickstream_watermarked(spark, source, paths, arrived_by=window_end))
     return spark.read.schema(
         "window_start timestamp, window_end timestamp, views bigint, users_est bigint"
     ).parquet(paths.output("hourly_watermarked"))
@@ -397,4 +401,4 @@ def stream_rate_documents(spark: SparkSession, tables_dir: str, out_dir: str | N
     archive = paths.output("archive/rates")
     if not path_exists(spark, archive):
         return spark.createDataFrame([], "snapshot_date date, fetch_id bigint, body string")
-    return spark.read.parquet(archive).select("snapshot_date", "fetch_id", "body")
+    return newest_rows(spark, archive, ["snapshot_date"]).select("snapshot_date", "fetch_id", "body")

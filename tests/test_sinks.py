@@ -6,10 +6,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_root
 from daybatch.plans import daily, runlog
-from daybatch.plans.transactions import merge_into
+from daybatch.plans.transactions import merge_into, merged_transactions
 from daybatch.sinks import tables as sinks
 from daybatch.sources import tables
 
@@ -70,23 +71,27 @@ def test_merge_into_newest_wins_and_is_idempotent(spark, tmp_path):
         [(1, 1, 7.0, "USD", t1), (2, 1, 9.0, "USD", None), (3, 2, 1.0, None, None)], ddl
     )
     root = str(tmp_path / "keyed")
-    merge_into(spark, root, seed, buckets=4)
-    merge_into(spark, root, batch, buckets=4)
-    first = _rows(spark.read.parquet(root).drop("bucket"))
-    merge_into(spark, root, batch, buckets=4)
-    assert _rows(spark.read.parquet(root).drop("bucket")) == first
-    assert first == [(1, 1, 7.0, "USD", t1), (2, 1, 5.0, "USD", t1), (3, 2, 1.0, None, None)]
-
-
-def test_replace_rows_is_idempotent(spark, tmp_path):
+    merge_into(root, seed)
+    stored = _rows(merged_transactions(spark, root))
+    stopped = batch.withColumn("currency", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        merge_into(root, stopped)
+    assert _rows(merged_transactions(spark, root)) == stored
+    for _ in range(2):
+        merge_into(root, batch)
+        assert _rows(merged_transactions(spark, root)) == [
+            (1, 1, 7.0, "USD", t1), (2, 1, 5.0, "USD", t1), (3, 2, 1.0, None, None)
+        ]
+
+
+def test_latest_batch_wins_and_replays_change_nothing(spark, tmp_path):
     root = str(tmp_path / "counts")
-    u1 = spark.createDataFrame([(dt.date(2025, 9, 1), None, 2), (dt.date(2025, 9, 1), 5, 1)], "day date, user_id bigint, views bigint")
-    u2 = spark.createDataFrame([(dt.date(2025, 9, 1), None, 4), (dt.date(2025, 9, 2), 5, 3)], "day date, user_id bigint, views bigint")
-    sinks.replace_rows(spark, root, u1, ["day", "user_id"], "day", str(tmp_path / "s1"))
-    sinks.replace_rows(spark, root, u2, ["day", "user_id"], "day", str(tmp_path / "s2"))
-    sinks.replace_rows(spark, root, u2, ["day", "user_id"], "day", str(tmp_path / "s3"))
-    got = sorted((r["day"], r["user_id"] or 0, r["views"]) for r in spark.read.parquet(root).collect())
-    assert got == [(dt.date(2025, 9, 1), 0, 4), (dt.date(2025, 9, 1), 5, 1), (dt.date(2025, 9, 2), 5, 3)]
+    schema = "hour int, user_id bigint, views bigint"
+    sinks.write_batch(spark.createDataFrame([(1, None, 2), (1, 5, 1)], schema), root, 0)
+    for _ in range(2):
+        sinks.write_batch(spark.createDataFrame([(1, None, 4), (2, 5, 3)], schema), root, 1)
+        got = {(r["hour"], r["user_id"], r["views"]) for r in sinks.newest_rows(spark, root, ["hour", "user_id"]).collect()}
+        assert got == {(1, None, 4), (1, 5, 1), (2, 5, 3)}
 
 
 @pytest.fixture()

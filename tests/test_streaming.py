@@ -16,6 +16,7 @@ from conftest import data_root
 from daybatch.operators.clean import clean_clickstream, clean_transactions, dedup_rows
 from daybatch.operators.enrich import enrich_usd
 from daybatch.plans.rates import rates_table
+from daybatch.sinks.tables import newest_rows
 from daybatch.sources import tables
 from daybatch.streaming import jobs
 
@@ -91,7 +92,7 @@ def test_hourly_counts_restart(spark, tmp_path, tables_dir):
     for f in files:
         f.rename(landing / f.name)
         jobs.run_available(jobs.start_hourly_click_counts(spark, str(landing), paths))
-    got = jobs.hourly_counts_from_table(spark.read.parquet(paths.output("hourly_user_views")))
+    got = jobs.hourly_counts_from_table(newest_rows(spark, paths.output("hourly_user_views"), ["window_start", "user_id"]))
     clicks = clean_clickstream(tables.clickstream_feed(spark, tables_dir)).filter(F.col("click_time").isNotNull())
     expected = clicks.groupBy(F.date_trunc("hour", "click_time").alias("window_start")).agg(
         F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("users")
@@ -109,7 +110,7 @@ def test_rate_documents_replace_day(spark, tmp_path, tables_dir):
     for f in files:
         f.rename(landing / f.name)
         jobs.run_available(jobs.start_rate_documents(spark, str(landing), paths))
-    got = spark.read.parquet(paths.output("archive/rates")).select("snapshot_date", "fetch_id", "body")
+    got = newest_rows(spark, paths.output("archive/rates"), ["snapshot_date"]).select("snapshot_date", "fetch_id", "body")
     from daybatch.plans.rates import archive
 
     expected = archive(spark, tables_dir).select("snapshot_date", "fetch_id", "body")
@@ -126,7 +127,7 @@ def test_watermark_drops_late_rows_and_emits_closed_windows(spark, tmp_path):
     landing.mkdir()
     first = [(1, "a", "/p", "2025-09-01 10:05:00"), (2, "b", "/p", "2025-09-01 10:35:00"),
              (1, "a", "/p", "2025-09-01 10:05:00"), (3, "c", "/q", "2025-09-01 11:20:00"),
-             (4, "d", "/q", "2025-09-01 12:40:00")]
+             (4, "d", "/q", "2025-09-01 12:40:00"), (8, "h", "/q", "2099-01-01 00:00:00")]
     second = [(5, "e", "/late", "2025-09-01 08:00:00"), (6, "f", "/p", "2025-09-01 15:10:00"),
               (7, "g", "/p", "2025-09-01 15:20:00")]
     paths = jobs.StreamPaths(str(tmp_path / "out"))
@@ -137,3 +138,5 @@ def test_watermark_drops_late_rows_and_emits_closed_windows(spark, tmp_path):
     out = {r["window_start"].hour: (r["views"], r["users_est"])
            for r in spark.read.parquet(paths.output("hourly_watermarked")).collect()}
     assert out == {10: (2, 2), 11: (1, 1), 12: (1, 1)}
+    jobs.run_available(jobs.start_clicks_ahead(spark, str(landing), paths))
+    assert [r["user_id"] for r in spark.read.parquet(paths.output("clicks_ahead")).collect()] == [8]

@@ -470,6 +470,15 @@ SELECT session_id, min(user_id) AS user_id, count(DISTINCT user_id) AS users, co
 FROM dedup_clicks WHERE session_id IS NOT NULL GROUP BY session_id
 """
 
+WEEKLY_RETENTION_SQL = with_(CLICKS) + """,
+weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', click_time) AS DATE) AS week
+          FROM dedup_clicks WHERE click_time IS NOT NULL AND user_id IS NOT NULL),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY 1),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY 1)
+SELECT cohort_week, week, cohort_users, count(*) AS active_users, count(*) / cohort_users AS share
+FROM weeks JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY 1, 2, 3
+"""
+
 DAILY_ACTIVE_USERS_SQL = with_(CLICKS) + """
 SELECT CAST(click_time AS DATE) AS day, count(DISTINCT user_id) AS users, count(*) AS views,
        count(DISTINCT user_id) FILTER (WHERE user_id <> 100) AS human_users,

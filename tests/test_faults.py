@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daybatch.config import LoadWindow
 from daybatch.functions.csvtext import split_record
 from daybatch.functions.values import to_double, to_long
-from daybatch.plans import daily, runlog
+from daybatch.plans import clickstream, daily, landed, runlog
 from daybatch.session import utc_now
 from daybatch.sinks import tables as sinks
 from daybatch.sources.rates import parse_fetches, with_acceptance
@@ -84,3 +84,37 @@ def test_a_day_without_rates_is_logged_as_failed(spark, tables_root, out_dir):
     alerts = sinks.read_log(spark, daily.RunPaths(out_dir).alert_log, sinks.ALERT_LOG_SCHEMA).collect()
     assert ["2001-01-01" in a["message"] for a in alerts] == [True]
     assert all(r["logged_at"].replace(tzinfo=timezone.utc) <= utc_now() for r in rows)
+
+
+def test_landed_loads_keep_other_columns_and_datasets(spark, tmp_path):
+    # Made-up files: an extra and a repeated column, and a dataset without a schema.
+    files = {
+        "landing/transactions/2025-09-01/a.csv": ["transaction_id,Amount,amount,Channel", "1,2.5,9,web", "2,3,,"],
+        "landing/refunds/2025-09-01/b.csv": ["id,reason", "7,late", "8,a,b"],
+    }
+    lines = [(path, i + 1, line) for path, text in files.items() for i, line in enumerate(text)]
+    spark.createDataFrame(lines, "file_path string, line_no long, line string").write.parquet(f"{tmp_path}/landed_lines.parquet")
+    counts = {r["dataset"]: r["loaded"] for r in landed.landed_csv_ingest(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+    assert counts == {"transactions": 2, "refunds": 1}
+    rows = spark.read.parquet(f"{tmp_path}/out/loaded/transactions").orderBy("transaction_id").collect()
+    assert [(r["amount"], [tuple(f) for f in r["other_fields"]]) for r in rows] == [
+        (2.5, [("amount", "9"), ("channel", "web")]), (3.0, [])
+    ]
+    others = spark.read.parquet(f"{tmp_path}/out/loaded/others").collect()
+    assert [(r["dataset"], [tuple(f) for f in r["fields"]]) for r in others] == [("refunds", [("id", "7"), ("reason", "late")])]
+
+
+@pytest.mark.parametrize("hours,expected", [(1, 1), (2, 2), (24, 4)])
+def test_clicks_in_short_ranges_before_a_purchase(spark, tmp_path, hours, expected):
+    # Made-up clicks of one shopper before a purchase at 12:30.
+    times = ["11:45", "11:15", "10:15", "09:00", "12:45"]
+    clicks = [(1, t, "/p", f"2025-09-02 {t}:00") for t in times]
+    spark.createDataFrame(clicks, "user_id long, session_id string, page_url string, click_time string").write.parquet(
+        f"{tmp_path}/clickstream_feed.parquet"
+    )
+    purchase = [(1, 1, 5.0, "USD", "2025-09-02 12:30:00")]
+    spark.createDataFrame(
+        purchase, "transaction_id long, user_id long, amount double, currency string, txn_time string"
+    ).write.parquet(f"{tmp_path}/txn_feed.parquet")
+    row = clickstream.clicks_before_purchase(spark, str(tmp_path), hours).first()
+    assert (row["clicks"], row["sessions"]) == (expected, expected)

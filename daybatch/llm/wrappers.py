@@ -172,13 +172,13 @@ def _slots(node: Element) -> int:
     """Characters of page text outside boilerplate below a wrapper element."""
     if node.boilerplate:
         return 0
-    texts = sum(len(c) for c in node.children if isinstance(c, str))
+    texts = sum(len(c.strip()) for c in node.children if isinstance(c, str))
     return node.slot_chars + texts + sum(_slots(c) for c in node.children if isinstance(c, Element))
 
 
 def main_region(wrapper: Element) -> list[str]:
     """The path to the region that holds the article: an element made for it, or the smallest
-    one that holds nearly all changing text."""
+    one that holds all text outside boilerplate."""
 
     def marked(node: Element, path: list[str]) -> list[str] | None:
         for child in node.children:
@@ -194,7 +194,7 @@ def main_region(wrapper: Element) -> list[str]:
         return path
     node, path, total = wrapper, [], _slots(wrapper)
     while True:
-        inner = [c for c in node.children if isinstance(c, Element) and c.mark != "+" and _slots(c) > 0.9 * total]
+        inner = [c for c in node.children if isinstance(c, Element) and c.mark != "+" and _slots(c) == total > 0]
         if not inner:
             return path
         node = inner[0]

@@ -1,4 +1,4 @@
-from daybatch.llm.wrappers import expression, extract_main_text, infer_wrapper
+from daybatch.llm.wrappers import expression, extract_main_text, infer_wrapper, main_region, main_text
 
 
 def page(title, paragraphs, links=2, notice=False):
@@ -33,3 +33,13 @@ def test_main_text(spark):
     assert (got[20], got[21], got[22], got[23], got[24]) == ("", "", "Alone\ntext", "Only\na part", "plain text")
     assert got[25] == "deep" and got[26].count("word") == 50_000
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_headline_and_lead_beside_a_long_body_stay():
+    pages = [
+        f"<body><nav>Menu</nav><div id=content><h1>Title {i}</h1>\n<div class=lead>Lead {i}</div>\n"
+        f"<div class=body>{f'long text {i} ' * 200}</div></div><footer>us</footer></body>" for i in range(4)
+    ]
+    region = main_region(infer_wrapper(pages))
+    for i, page_ in enumerate(pages):
+        assert main_text(page_, region).split("\n") == [f"Title {i}", f"Lead {i}", (f"long text {i} " * 200).strip()]

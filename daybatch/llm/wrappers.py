@@ -46,18 +46,22 @@ BOILERPLATE_NAMES = re.compile(
     r"login|search|pagination|pager)(?:$|[\s_-])", re.I,
 )
 MAIN_TAGS = frozenset(("article", "main"))
+# Their names describe the layout of the page, not what they hold.
+OUTER_TAGS = MAIN_TAGS | {"page", "html", "body"}
 
 
 @dataclass
 class Element:
     """An element of a page, or of a wrapper, where ``mark`` is ``?`` or ``+`` for optional and
-    repeated elements and a text of None is a slot."""
+    repeated elements and a text of None is a slot.  An ``outer`` element holds most of the text
+    of a page."""
 
     tag: str
     names: str = ""
     children: list = field(default_factory=list)
     mark: str = ""
     slot_chars: int = 0
+    outer: bool = False
 
     @property
     def key(self) -> str:
@@ -65,7 +69,9 @@ class Element:
 
     @property
     def boilerplate(self) -> bool:
-        return self.tag in BOILERPLATE_TAGS or bool(self.names and BOILERPLATE_NAMES.search(self.names))
+        if self.tag in BOILERPLATE_TAGS:
+            return True
+        return not self.outer and self.tag not in OUTER_TAGS and bool(self.names and BOILERPLATE_NAMES.search(self.names))
 
 
 def parse(page: str | None) -> Element:
@@ -105,9 +111,24 @@ def parse(page: str | None) -> Element:
             else:
                 unopened += 1
     text((page or "")[at:])
+    _mark_outer(root)
     return root
 
 
+def _mark_outer(root: Element) -> None:
+    sizes: dict[int, int] = {}
+
+    def size(node: Element) -> int:
+        own = sum(size(c) if isinstance(c, Element) else len(c.strip()) for c in node.children)
+        sizes[id(node)] = own
+        return own
+
+    half, node = size(root) / 2, root
+    while node:
+        node.outer = True
+        node = next((c for c in node.children if isinstance(c, Element) and sizes[id(c)] > half), None)
+
+
 def _key(child) -> str:
     return child.key if isinstance(child, Element) else "#"
 
@@ -115,7 +136,7 @@ def _key(child) -> str:
 def generalise(a: Element, b: Element) -> Element:
     """The wrapper that matches what either of two pages or wrappers matches."""
     mark = "+" if "+" in (a.mark, b.mark) else a.mark or b.mark
-    out = Element(a.tag, a.names, [], mark, a.slot_chars + b.slot_chars)
+    out = Element(a.tag, a.names, [], mark, a.slot_chars + b.slot_chars, a.outer or b.outer)
     left, right = folded(a).children, folded(b).children
     matcher = SequenceMatcher(None, [_key(c) for c in left], [_key(c) for c in right], autojunk=False)
     for kind, i, i_end, j, j_end in matcher.get_opcodes():
@@ -131,7 +152,7 @@ def generalise(a: Element, b: Element) -> Element:
         else:
             for x in left[i:i_end] + right[j:j_end]:
                 if isinstance(x, Element):
-                    out.children.append(Element(x.tag, x.names, x.children, x.mark or "?", x.slot_chars))
+                    out.children.append(Element(x.tag, x.names, x.children, x.mark or "?", x.slot_chars, x.outer))
                 else:
                     out.slot_chars += len(x or "")
                     out.children.append(None)
@@ -150,7 +171,7 @@ def folded(element: Element) -> Element:
             children[-1].mark = "+"
         else:
             children.append(child)
-    return Element(element.tag, element.names, children, element.mark, element.slot_chars)
+    return Element(element.tag, element.names, children, element.mark, element.slot_chars, element.outer)
 
 
 def infer_wrapper(pages: list[str]) -> Element:

@@ -43,3 +43,9 @@ def test_headline_and_lead_beside_a_long_body_stay():
     region = main_region(infer_wrapper(pages))
     for i, page_ in enumerate(pages):
         assert main_text(page_, region).split("\n") == [f"Title {i}", f"Lead {i}", (f"long text {i} " * 200).strip()]
+
+
+def test_layout_names_of_outer_elements_do_not_empty_the_page():
+    for opening in ("<body class='post no-sidebar'>", "<body><div class='has-header-image'>", "<body><main class='with sidebar'>"):
+        page_ = f"<html>{opening}<div class=sidebar>Links</div><h1>Title</h1><p>{'text ' * 50}</p>"
+        assert main_text(page_, None).split("\n") == ["Title", ("text " * 50).strip()]

@@ -32,9 +32,13 @@ THRESHOLD = 0.5
 # Characters of context read on each side of a finding.
 CONTEXT = 40
 
+# A value after = or :, quoted or not; a web token with its dotted parts; any other token with
+# digits or the beginning of an issued key.  The group that matched is the candidate.
 TOKEN = re.compile(
-    rb"""(?:(?<=[=:]["' ])|(?<=[=:]))[^\s"'<>,;]{8,}"""
-    rb"""|(?<![A-Za-z0-9+/_=~-])(?=[A-Za-z_+/~-]*[0-9]|AKIA|ASIA|gh[pousr]_|xox[abp]-|eyJ|AIza|[sr]k_live_)[A-Za-z0-9+/_~-]{12,}"""
+    rb"""(?:(?i:pass(?:word|wd|phrase)?|pwd|secret)s?["']?[ \t]*[:=][ \t]*(?:"([^"\r\n]{8,200})"|'([^'\r\n]{8,200})'))"""
+    rb"""|[=:][ \t]*(?:"([^"\s]{8,})"|'([^'\s]{8,})'|["']?([^\s"'<>,;]{8,}))"""
+    rb"""|(?<![A-Za-z0-9+/_=~-])(?:(eyJ[\w-]{8,}(?:\.{1,2}[\w-]+){1,4})"""
+    rb"""|((?=[A-Za-z_+/~-]*[0-9]|AKIA|ASIA|gh[pousr]_|xox[abp]-|eyJ|AIza|[sr]k_live_)[A-Za-z0-9+/_~-]{12,}))"""
 )
 ISSUED = re.compile(rb"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_\w{30,}|xox[abp]-[\w-]{10,}|eyJ[\w-]{10,}\.|[sr]k_live_\w{16,}|AIza[\w-]{35}")
 CREDENTIAL = re.compile(rb"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|credential)s?[\"']?\s*[:=]\s*[\"']?$")
@@ -96,7 +100,12 @@ def describe(token: bytes, before: bytes, after: bytes, words: frozenset[bytes])
         float(all(b in b"0123456789abcdefABCDEF" for b in token)), float(before.rstrip(b" \"'").endswith((b"=", b":"))),
         float(before.endswith((b'"', b"'"))), float(credential), float(harmless), near(before), near(after),
     ]
-    if PLACEHOLDER.match(token) or _check_digit(token) or harmless or dictionary > 0.8:
+    if PLACEHOLDER.match(token):
+        return 0, features
+    # A quoted value of a credential name is one even if it is made of words.
+    if credential and before.endswith((b'"', b"'")):
+        return 1, features
+    if _check_digit(token) or harmless or dictionary > 0.8:
         return 0, features
     if ISSUED.match(token) or credential:
         return 1, features
@@ -107,8 +116,8 @@ def findings(text: bytes | None, words: frozenset[bytes]) -> list[dict]:
     """Every candidate in ``text`` with its character range, label and features."""
     out, chars, byte = [], 0, 0
     for match in TOKEN.finditer(text or b""):
-        first, last = match.span()
-        token = match.group()
+        first, last = match.span(match.lastindex)
+        token = text[first:last]
         label, features = describe(token, text[max(0, first - CONTEXT) : first], text[last : last + CONTEXT], words)
         chars += len(text[byte:first].decode("utf-8", "replace"))
         value = token.decode("utf-8", "replace")
@@ -140,8 +149,9 @@ def scanned_secrets(docs: DataFrame, vocabulary: str | None = None) -> DataFrame
     """``doc_id, text_key, first, last, value, probability, secret``: one row per candidate.
 
     ``first`` and ``last`` delimit the candidate in ``docs.text``, in characters; ``text_key``
-    is ``xxhash64(text)``.  ``secret`` is the verdict of the forest, which is trained on the
-    labelled findings of ``docs`` itself.  Where these lack either kind, every candidate that
+    is ``xxhash64(text)``.  Findings whose own label says so are secrets; on the others,
+    ``secret`` is the verdict of the forest, which is trained on the labelled findings of
+    ``docs`` itself.  Where these lack either kind, every candidate that
     its own label does not clear is a secret.  Null and empty texts have no candidates;
     repeated rows repeat theirs.  Other columns are ignored."""
     words = docs.sparkSession.sparkContext.broadcast(dictionary_words(vocabulary))
@@ -162,9 +172,9 @@ def scanned_secrets(docs: DataFrame, vocabulary: str | None = None) -> DataFrame
         labelled.where(picked).select(F.col("label").cast("double").alias("label"), "features"), "labelled-findings"
     ).select("label", array_to_vector("features").alias("features"))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=8, seed=7, featureSubsetStrategy="sqrt").fit(training)
-    rated = forest.transform(found.select(*columns, array_to_vector("features").alias("features")))
+    rated = forest.transform(found.select(*columns, "label", array_to_vector("features").alias("features")))
     probability = F.get(vector_to_array("probability"), F.lit(1))
-    return rated.select(*columns, probability.alias("probability"), (probability >= THRESHOLD).alias("secret"))
+    return rated.select(*columns, probability.alias("probability"), (F.col("label").eqNullSafe(1) | (probability >= THRESHOLD)).alias("secret"))
 
 
 def redact_secrets(docs: DataFrame, vocabulary: str | None = None, mark: str = "[secret]") -> DataFrame:

@@ -1,7 +1,7 @@
 """Main text of web pages by wrappers inferred per host.
 
 Pages of one host are filled-in copies of a template.  A wrapper, a regular expression over
-tags without alternatives, is inferred by aligning sample pages one after another: text that
+tags without alternatives, is inferred by aligning all pages one after another: text that
 differs becomes a slot, elements that only some pages have become optional, and equal
 neighbours become a repeated group.  The wrapper shows which region of the template holds the
 text that changes from page to page, and every page of the host is read there.
@@ -10,18 +10,23 @@ text that changes from page to page, and every page of the host is read there.
 from __future__ import annotations
 
 import html
+import json
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from daybatch.llm.tables import staged, text_table
 
-# Pages per host that a wrapper is inferred from, taken by hash of the URL.
-SAMPLE_PAGES = 8
+# Hosts whose wrappers one task holds before it passes them on.
+HELD_HOSTS = 5_000
+# Children of a wrapper element from which those with the same tag are merged, whatever their names.
+MAX_PARTS = 64
 # Elements nested deeper are read as part of the one at this depth.
 MAX_DEPTH = 200
 
@@ -30,6 +35,7 @@ TOKENS = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I,
 )
+DIGITS = re.compile(r"\d+")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 INLINE = frozenset(
@@ -105,7 +111,8 @@ def parse(page: str | None) -> Element:
             if stack[-1].tag == "p" or tag in SELF_CLOSING and stack[-1].tag == tag:
                 stack.pop()
             names = " ".join(filter(None, (a or b or c for a, b, c in NAMES.findall(token[4]))))
-            stack[-1].children.append(Element(tag, names))
+            # Numbers in names tell pages apart, not templates.
+            stack[-1].children.append(Element(tag, DIGITS.sub("0", names)))
             if len(stack) < MAX_DEPTH:
                 stack.append(stack[-1].children[-1])
             else:
@@ -156,9 +163,23 @@ def generalise(a: Element, b: Element) -> Element:
                 else:
                     out.slot_chars += len(x or "")
                     out.children.append(None)
+    if len(out.children) > MAX_PARTS:
+        out.children = _merged_by_tag(out.children)
     return out
 
 
+def _merged_by_tag(children: list) -> list:
+    """One repeated element per tag, after the texts."""
+    merged: dict[str, Element] = {}
+    texts = [c for c in children if isinstance(c, str)]
+    for child in children:
+        if isinstance(child, Element):
+            same = merged.get(child.tag)
+            merged[child.tag] = generalise(same, child) if same else child
+    parts = [Element(c.tag, "", c.children, "+", c.slot_chars, c.outer) for c in merged.values()]
+    return [*dict.fromkeys(texts), *([None] if None in children else []), *parts]
+
+
 def folded(element: Element) -> Element:
     """The element with each run of equal neighbours merged into one repeated group."""
     children: list = []
@@ -251,16 +272,44 @@ def main_text(page: str | None, region: list[str] | None) -> str:
     return "\n".join(blocks)
 
 
+def packed(wrapper: Element) -> bytes:
+    def plain(node):
+        if not isinstance(node, Element):
+            return node
+        return [node.tag, node.names, list(map(plain, node.children)), node.mark, node.slot_chars, node.outer]
+
+    return zlib.compress(json.dumps(plain(wrapper)).encode(), 1)
+
+
+def unpacked(data: bytes) -> Element:
+    def element(node):
+        return Element(*node[:2], list(map(element, node[2])), *node[3:]) if isinstance(node, list) else node
+
+    return element(json.loads(zlib.decompress(data)))
+
+
+def _partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One wrapper per host for all of its pages in the task."""
+
+    def batch(held: dict[str, Element]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(held, pa.string()), pa.array(map(packed, held.values()), pa.binary())], ["host", "part"])
+
+    held: dict[str, Element] = {}
+    for rows in batches:
+        for host, page in zip(rows.column(0).to_pylist(), rows.column(1)):
+            tree = parse(page.as_py())
+            held[host] = generalise(held[host], tree) if host in held else folded(tree)
+            if len(held) >= HELD_HOSTS:
+                yield batch(held)
+                held = {}
+    yield batch(held)
+
+
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, texts, regions = [], [], []
-        for host, pages in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            wrapper = infer_wrapper(pages)
-            hosts.append(host)
-            texts.append(expression(wrapper))
-            regions.append(main_region(wrapper))
+        wrappers = [reduce(generalise, map(unpacked, parts)) for parts in batch.column(1).to_pylist()]
         yield pa.record_batch(
-            [pa.array(hosts, pa.string()), pa.array(texts, pa.string()), pa.array(regions, pa.list_(pa.string()))],
+            [batch.column(0), pa.array(map(expression, wrappers), pa.string()), pa.array(map(main_region, wrappers), pa.list_(pa.string()))],
             ["host", "wrapper", "region"],
         )
 
@@ -273,15 +322,10 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def host_wrappers(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """``host, wrapper, region``: the wrapper of each host of ``pages(url, html)``."""
-    rank = F.row_number().over(Window.partitionBy("host").orderBy("order"))
-    sample = (
-        pages.where("html is not null and host is not null")
-        .select("host", "html", F.xxhash64("url", F.length("html")).alias("order"))
-        .withColumn("rank", rank).where(F.col("rank") <= sample_pages)
-    )
-    grouped = sample.groupBy("host").agg(F.sort_array(F.collect_list("html")).alias("pages"))
+def host_wrappers(pages: DataFrame) -> DataFrame:
+    """``host, wrapper, region``: the wrapper of all pages of each host of ``pages(host, html)``."""
+    parts = pages.where("html is not null and host is not null").select("host", "html").mapInArrow(_partial, "host string, part binary")
+    grouped = parts.groupBy("host").agg(F.sort_array(F.collect_list("part")).alias("parts"))
     return grouped.mapInArrow(_infer, "host string, wrapper string, region array<string>")
 
 

@@ -49,3 +49,13 @@ def test_layout_names_of_outer_elements_do_not_empty_the_page():
     for opening in ("<body class='post no-sidebar'>", "<body><div class='has-header-image'>", "<body><main class='with sidebar'>"):
         page_ = f"<html>{opening}<div class=sidebar>Links</div><h1>Title</h1><p>{'text ' * 50}</p>"
         assert main_text(page_, None).split("\n") == ["Title", ("text " * 50).strip()]
+
+
+def test_text_that_few_pages_have_beside_the_usual_region_stays(spark):
+    usual = "<body><nav>Menu</nav><div class=text><p>Part {0}</p></div></body>"
+    rare = "<body><nav>Menu</nav><div class=text><p>Part {0}</p></div><section><p>Afterword {0}</p></section></body>"
+    rows = [(i, f"http://host/{i}", (rare if i % 100 == 50 else usual).format(i)) for i in range(300)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {
+        i: f"Part {i}\nAfterword {i}" if i % 100 == 50 else f"Part {i}" for i in range(300)
+    }

@@ -3,8 +3,7 @@
 The documents of each source are cut into blocks of equal length.  Block ``j`` of a source
 with weight ``w`` is released at slot ``floor(j / w)`` and due by slot ``ceil((j + 1) / w)``.
 Filling each slot with the released block that is due first keeps every source within one
-block of its weight at any point (Pfair scheduling).  Weights are multiples of one over a
-period, so the order repeats with the period and is worked out once.
+block of its weight at any point (Pfair scheduling), however long the mix lasts.
 
 Everything runs as Spark SQL expressions.
 """
@@ -16,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from daybatch.llm.tables import staged, text_table
 
 BLOCK_CHARS = 100_000
-PERIOD = 1_000
+# Slots that are filled before their order is put away.
+STRETCH = 1_000
 # Sources are mixed by weight, so there must be few; a larger number is an error.
 MAX_SOURCES = 10_000
 # Rows of a source that one task puts in order.
@@ -30,55 +30,61 @@ def source_weights(docs: DataFrame) -> DataFrame:
     return docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.sqrt(size).alias("weight"))
 
 
-def block_schedule(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """``source, quota, slots, period``: how many blocks of a source one period holds, and in
-    which slots.  Each source gets at least one block, so the period may become longer."""
+def block_schedule(weights: DataFrame, length: int) -> DataFrame:
+    """``source, share, number, slots``: which of the first ``length`` slots hold the blocks of
+    each source, its share of the weights and its number among the sources."""
     total = weights.agg(F.sum("weight").alias("total"))
-    quotas = weights.where("weight > 0").crossJoin(F.broadcast(total)).select(
-        "source", F.greatest(F.round(F.col("weight") / F.col("total") * period), F.lit(1)).cast("int").alias("quota")
+    shares = weights.where("weight > 0").crossJoin(F.broadcast(total)).select(
+        "source", (F.col("weight") / F.col("total")).alias("share")
     )
-    whole = quotas.agg(
-        F.sort_array(F.collect_list(F.struct("source", "quota"))).alias("sources"),
-        F.sum("quota").cast("int").alias("period"),
-    )
-    length = F.col("period")
+    whole = shares.agg(F.sort_array(F.collect_list(F.struct("source", "share"))).alias("sources"))
 
     def place(done: Column, slot: Column) -> Column:
         def window(source: Column, i: Column) -> Column:
-            block, quota = F.get(done["next"], i), source["quota"]
-            released = F.floor(block * length / quota) <= slot
-            due = F.ceil((block + 1) * length / quota)
-            return F.when(released & (block < quota), F.struct(due.alias("due"), i.alias("i")))
+            block = F.get(done["next"], i)
+            early = F.floor(block / source["share"]) > slot
+            return F.struct(early.alias("early"), F.ceil((block + 1) / source["share"]).alias("due"), i.alias("i"))
 
         first = F.array_min(F.transform("sources", window))["i"]
         # The chosen source is read off the end of ``order``, so it is worked out once.
         return F.transform(F.array(first), lambda chosen: F.struct(
-            F.transform(done["next"], lambda n, i: n + (i == chosen).cast("int")).alias("next"),
+            F.transform(done["next"], lambda n, i: n + (i == chosen).cast("long")).alias("next"),
             F.concat(done["order"], F.array(chosen)).alias("order"),
         ))[0]
 
+    def stretch(done: Column, begin: Column) -> Column:
+        """The next slots, begun with what each source had before."""
+        slots = F.sequence(begin, F.least(begin + STRETCH, F.lit(length).cast("long")) - 1)
+        start = F.struct(done["next"].alias("next"), F.array().cast("array<int>").alias("order"))
+        return F.transform(F.array(F.aggregate(slots, start, place)), lambda filled: F.struct(
+            filled["next"].alias("next"), F.concat(done["orders"], F.array(filled["order"])).alias("orders")
+        ))[0]
+
     start = F.struct(
-        F.transform("sources", lambda s: F.lit(0)).alias("next"), F.array().cast("array<int>").alias("order")
+        F.transform("sources", lambda s: F.lit(0).cast("long")).alias("next"),
+        F.array().cast("array<array<int>>").alias("orders"),
+    )
+    begins = F.sequence(F.lit(0).cast("long"), F.lit(max(length, 1) - 1).cast("long"), F.lit(STRETCH).cast("long"))
+    orders = F.aggregate(begins, start, stretch, lambda done: F.flatten(done["orders"]))
+    placed = whole.where(F.size("sources") > 0).select("sources", F.posexplode(orders).alias("slot", "i"))
+    slots = placed.groupBy("i").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    return whole.select(F.posexplode("sources").alias("number", "s")).join(slots, F.col("number") == F.col("i"), "left").select(
+        "s.source", "s.share", "number", F.coalesce("slots", F.array().cast("array<int>")).alias("slots")
     )
-    order = F.aggregate(F.sequence(F.lit(0), length - 1), start, place, lambda done: done["order"])
-    placed = whole.select("sources", "period", F.posexplode(order).alias("slot", "i"))
-    return placed.groupBy(F.get("sources", F.col("i")).alias("s"), "period").agg(
-        F.sort_array(F.collect_list("slot")).alias("slots")
-    ).select("s.source", "s.quota", "slots", "period")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` in mixed order, with ``mix_slot`` and ``at_target``.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; ``weights(source, weight)`` defaults to
-    :func:`source_weights`.  Every row is kept: once a source runs out, the slots of the
-    others go on in the same order, and ``at_target`` is false from there.  A null source is
+    :func:`source_weights`.  Every row is kept: once a source runs out, the others go on in
+    proportion to their weights, and ``at_target`` is false from there.  A null source is
     a source of its own, sources without a weight are an error, and null texts count as
     empty.  Within a source the order is by hash; a document longer than a block takes the
     slot of the block it begins in.  Repeated rows are all kept."""
     key = F.coalesce("source", F.lit(""))
     weights = source_weights(docs) if weights is None else weights
-    schedule = staged(block_schedule(weights), "block-schedule")
+    weights = staged(weights.select("source", F.col("weight").cast("double").alias("weight")), "source-weights")
     sized = docs.withColumns({
         "_source": key,
         "_size": F.coalesce(F.length("text"), F.lit(0)).cast("long") + 1,
@@ -89,12 +95,22 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars:
     )
     if totals.count() > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources: group them before mixing")
-    missing = totals.join(schedule, totals["_source"] == schedule["source"], "left_anti").limit(1).collect()
+    missing = totals.join(weights.where("weight > 0"), F.col("_source") == F.col("source"), "left_anti").limit(1).collect()
     if missing:
         raise ValueError(f"no weight for source {missing[0]['_source']!r}")
 
+    # Until the first source runs out, slots are filled one after another.
+    share = F.col("weight") / F.lit(weights.agg(F.sum("weight")).first()[0])
+    ends = totals.join(weights, F.col("_source") == F.col("source")).agg(
+        F.min(F.ceil((F.ceil(F.col("_total") / block_chars) + 1) / share))
+    ).first()[0]
+    length = int(ends or 1)
+    schedule = staged(block_schedule(weights, length), "block-schedule")
+    n_sources = schedule.count()
+
     def slot_of(block: Column) -> Column:
-        return F.floor(block / F.col("quota")) * F.col("period") + F.get("slots", (block % F.col("quota")).cast("int"))
+        later = length + F.floor((block + 0.5) / F.col("share")) * n_sources + F.col("number")
+        return F.coalesce(F.get("slots", block.cast("int")), later)
 
     sources = totals.join(schedule.withColumnRenamed("source", "_source"), "_source")
     past_end = F.ceil(F.col("_total") / block_chars)

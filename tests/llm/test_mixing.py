@@ -5,18 +5,19 @@ from daybatch.llm.mixing import block_schedule, mix_sources
 from rows import empty_documents, odd_documents
 
 
-def test_every_prefix_is_within_one_block_of_the_weights(spark):
-    weights = {"a": 0.36, "b": 0.21, "c": 0.21, "d": 0.129, "e": 0.05, "f": 0.04, "g": 0.001}
-    rows = block_schedule(spark.createDataFrame(list(weights.items()), "source string, weight double")).collect()
-    period = rows[0]["period"]
-    assert sorted(s for r in rows for s in r["slots"]) == list(range(period)) and period == 1000
+@pytest.mark.parametrize("weights, length", [
+    ({"a": 0.36, "b": 0.21, "c": 0.21, "d": 0.129, "e": 0.05, "f": 0.04, "g": 0.001}, 20_000),
+    ({"large": 0.01} | {f"s{i}": 0.99 / 1500 for i in range(1500)}, 2_500),
+])
+def test_every_prefix_is_within_one_block_of_the_weights(spark, weights, length):
+    rows = block_schedule(spark.createDataFrame(list(weights.items()), "source string, weight double"), length).collect()
+    assert sorted(s for r in rows for s in r["slots"]) == list(range(length))
+    assert {r["source"] for r in rows} == set(weights)
     for row in rows:
-        share = row["quota"] / period
-        assert share == pytest.approx(weights[row["source"]], abs=0.0006)
-        taken = 0
-        for slot in range(period):
-            taken += slot in row["slots"]
-            assert abs(taken - share * (slot + 1)) < 1
+        share, slots = weights[row["source"]], row["slots"]
+        # The count is furthest from the weight just before and just after a block.
+        assert all(share * slot - i < 1 + 1e-6 and i + 1 - share * (slot + 1) < 1 + 1e-6 for i, slot in enumerate(slots))
+        assert abs(len(slots) - share * length) < 1 + 1e-6
 
 
 def test_all_rows_stay_and_blocks_follow_the_schedule(spark):

@@ -2,6 +2,7 @@ import corpus_pipeline
 
 from daybatch.llm.decontamination import benchmark_hits
 from daybatch.llm.ngram_join import similarity_classes
+from rows import words
 
 
 def test_every_stage_takes_effect(spark, tables_root):
@@ -16,3 +17,11 @@ def test_every_stage_takes_effect(spark, tables_root):
     assert all(r["component_id"] == r["doc_id"] for r in similarity_classes(kept).collect())
     benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
     assert benchmark_hits(kept, benchmark).where("size(word_spans) > 0").count() == 0
+
+
+def test_one_row_stays_of_repeated_and_unnamed_documents(spark):
+    one, two, three = (" ".join(words(80, seed)) for seed in (1, 2, 3))
+    rows = [(7, one), (7, one), (None, one), (None, two), (None, two), (9, three), (4, three + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {tuple(r) for r in kept.collect()} == {(7, one), (None, two), (4, three + " end")} and kept.count() == 3

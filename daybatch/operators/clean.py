@@ -36,15 +36,22 @@ def nan_amounts_to_null(df: DataFrame) -> DataFrame:
     return df.select(*[nan_to_null(F.col(c)).alias(c) if c in doubles else F.col(c) for c in df.columns])
 
 
+def _known_first(feed: DataFrame, known: Sequence[str]) -> DataFrame:
+    """The known columns that the feed has, in their usual order, then all others."""
+    return feed.select(*[c for c in known if c in feed.columns], *[c for c in feed.columns if c not in known])
+
+
 def clean_clickstream(feed: DataFrame, extra_formats: Sequence[str] = ()) -> DataFrame:
-    """Clickstream with ``click_time`` parsed to UTC; values otherwise unchanged."""
-    return parse_time_column(feed.select(*CLICK_COLUMNS), "click_time", extra_formats)
+    """Clickstream with ``click_time`` parsed to UTC; values otherwise unchanged.  Columns may
+    be missing, and further ones are kept."""
+    return parse_time_column(_known_first(feed, CLICK_COLUMNS), "click_time", extra_formats)
 
 
 def clean_transactions(feed: DataFrame, extra_formats: Sequence[str] = ()) -> DataFrame:
-    """Transactions with ``txn_time`` parsed to UTC and NaN amounts null."""
+    """Transactions with ``txn_time`` parsed to UTC and NaN amounts null.  Columns may be
+    missing, and further ones are kept."""
     return parse_time_column(
-        nan_amounts_to_null(feed.select(*TXN_COLUMNS)), "txn_time", extra_formats
+        nan_amounts_to_null(_known_first(feed, TXN_COLUMNS)), "txn_time", extra_formats
     )
 
 

@@ -9,8 +9,8 @@ Layout of a run folder (on shared storage)::
     <root>/logs/alert_log/                           append-only alert log
     <root>/staging/...                               per-run staging, removed after use
 
-Each load is one lazy plan ending in a write.  Row counts for the run log come from
-``observe`` on that same write, so no extra pass counts the data.  The gated load stages
+Each load is one lazy plan ending in a write.  Row counts for the run log come from the
+footers of the stored files, before and after, so tasks that run again don't change them.  The gated load stages
 the cleaned table once, evaluates every rule in one aggregate over the staged copy, and
 publishes that same copy only when the gate passes.
 """
@@ -22,10 +22,11 @@ import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybatch.config import DEFAULT_SETTINGS
+from daybatch.functions.names import standardize_columns
 from daybatch.operators.clean import clean_clickstream, clean_transactions, dedup_rows
 from daybatch.operators.enrich import enrich_usd, missing_rate_codes
 from daybatch.operators.quality import validation_report
@@ -33,17 +34,15 @@ from daybatch.plans import rates as rate_jobs
 from daybatch.session import ensure_utc, shared_work_dir, utc_now
 from daybatch.sinks.tables import (
     ALERT_LOG_SCHEMA,
-    observed_count,
     RUN_LOG_SCHEMA,
     append_alerts,
     append_run_log,
-    path_exists,
     publish_day,
     read_day,
     read_log,
-    remove_own_dir,
     write_archive,
 )
+from daybatch.sinks.storage import path_exists, remove_own_dir
 from daybatch.sources import tables
 
 log = logging.getLogger("daybatch")
@@ -81,8 +80,8 @@ class RunPaths:
 
 
 def _read_feed(spark: SparkSession, path: str, allow_empty: bool = False) -> DataFrame | None:
-    """The feed, or None (with a warning) when it is missing or, unless ``allow_empty``,
-    holds no rows."""
+    """The feed under standardized column names, or None (with a warning) when it is missing
+    or, unless ``allow_empty``, holds no rows."""
     if not path_exists(spark, path):
         log.warning("missing input: %s", path)
         return None
@@ -90,7 +89,7 @@ def _read_feed(spark: SparkSession, path: str, allow_empty: bool = False) -> Dat
     if not allow_empty and feed.isEmpty():
         log.warning("empty input: %s", path)
         return None
-    return feed
+    return standardize_columns(feed)
 
 
 def log_failed_day(spark: SparkSession, paths: RunPaths, dataset: str, day: date, why: str) -> DataFrame:
@@ -118,10 +117,8 @@ def load_clickstream(
     feed = _read_feed(spark, feed_path)
     if feed is None:
         return append_run_log(spark, paths.run_log, "clickstream", run_day, 0, 0, "FAIL", logged_at)
-    seen = Observation("clickstream_rows_in")
-    cleaned = dedup_rows(clean_clickstream(feed.observe(seen, F.count(F.lit(1)).alias("rows"))))
-    rows_out = publish_day(cleaned, paths.published("clickstream"), run_day)
-    rows_in = observed_count(seen)
+    cleaned = dedup_rows(clean_clickstream(tables.spread_small_input(feed)))
+    rows_in, rows_out = feed.count(), publish_day(cleaned, paths.published("clickstream"), run_day)
     log.info("clickstream %s: in %s, out %s, removed %s", run_day, rows_in, rows_out, rows_in - rows_out)
     return append_run_log(spark, paths.run_log, "clickstream", run_day, rows_in, rows_out, "PASS", logged_at)
 
@@ -142,13 +139,15 @@ def clickstream_daily_load(
 
 # ---- transactions ---------------------------------------------------------------------
 
-def _cleaned_transactions(feed: DataFrame, rates: DataFrame, seen: Observation) -> DataFrame:
+def _cleaned_transactions(feed: DataFrame, rates: DataFrame) -> DataFrame:
     """Parse, NaN to null, dedup, then enrich (dedup first: the join sees fewer rows)."""
-    counted = feed.observe(seen, F.count(F.lit(1)).alias("rows"))
-    return enrich_usd(dedup_rows(clean_transactions(counted)), rates)
+    return enrich_usd(dedup_rows(clean_transactions(tables.spread_small_input(feed))), rates)
 
 
 def _warn_missing_rates(published: DataFrame, rates: DataFrame) -> None:
+    if "currency" not in published.columns:
+        log.warning("no currency column; enrichment skipped")
+        return
     codes = [r.code for r in missing_rate_codes(published, rates).select("code").toLocalIterator()]
     if codes:
         log.warning("no rates for currencies: %s", codes)
@@ -168,9 +167,8 @@ def load_transactions(
     feed = _read_feed(spark, feed_path)
     if feed is None:
         return append_run_log(spark, paths.run_log, "transactions", run_day, 0, 0, "FAIL", logged_at)
-    seen = Observation("transactions_rows_in")
-    rows_out = publish_day(_cleaned_transactions(feed, rates, seen), paths.published("transactions"), run_day)
-    rows_in = observed_count(seen)
+    rows_out = publish_day(_cleaned_transactions(feed, rates), paths.published("transactions"), run_day)
+    rows_in = feed.count()
     _warn_missing_rates(read_day(spark, paths.published("transactions"), run_day), rates)
     return append_run_log(spark, paths.run_log, "transactions", run_day, rows_in, rows_out, "PASS", logged_at)
 
@@ -216,7 +214,7 @@ def load_validated_transactions(
     """Transactions load gated by the quality rules.
 
     The cleaned, enriched table is staged once.  All rules run in one aggregate over the
-    staged copy and the counts before and after validation are reconciled.  ``PASS``
+    staged copy, and the rows stored in the end must be as many as those validated.  ``PASS``
     publishes the staged copy (without a status column).  ``FAIL`` publishes nothing for
     the day (other days are untouched), appends one alert per failed rule and the run-log
     row, then raises :class:`ValidationFailedError` when ``on_fail="raise"``; with
@@ -234,27 +232,17 @@ def load_validated_transactions(
             raise ValidationFailedError("transactions input missing", row)
         return row
 
-    seen, staged_rows = Observation("txn_rows_in"), Observation("txn_rows_staged")
     staging = paths.staging("transactions")
-    (
-        _cleaned_transactions(feed, rates, seen)
-        .observe(staged_rows, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .parquet(staging)
-    )
-    rows_in, rows_before = observed_count(seen), observed_count(staged_rows)
+    _cleaned_transactions(feed, rates).write.parquet(staging)
     staged = spark.read.parquet(staging)
-    stamped_rows = staged.withColumn("validation_status", F.lit("pending"))
-    report = validation_report(staged).withColumn(
-        "rows_after", stamped_rows.agg(F.count(F.lit(1))).scalar()
-    ).collect()
-    rows_after = report[0]["rows_after"] if report else rows_before
-    failed_rules = [r for r in report if not r["passed"]]
-    status = "PASS" if not failed_rules and rows_before == rows_after else "FAIL"
+    rows_in, rows_before = feed.count(), staged.count()
+    failed_rules = [r for r in validation_report(staged).collect() if not r["passed"]]
+    status, rows_after = "FAIL" if failed_rules else "PASS", rows_before
 
     if status == "PASS" or on_fail == "warn":
-        publish_day(staged, paths.published("transactions"), run_day)
+        rows_after = publish_day(staged, paths.published("transactions"), run_day)
         _warn_missing_rates(staged, rates)
+        status = status if rows_after == rows_before else "FAIL"
     if status == "FAIL":
         for r in failed_rules:
             _alert(
@@ -264,7 +252,7 @@ def load_validated_transactions(
             )
         if rows_before != rows_after:
             _alert(spark, paths, job, "reconcile_counts",
-                   f"{job}: rows before validation {rows_before}, after {rows_after}", logged_at)
+                   f"{job}: {rows_before} rows validated, {rows_after} published", logged_at)
     row = append_run_log(spark, paths.run_log, "transactions", run_day, rows_in, rows_before, status, logged_at)
     remove_own_dir(spark, staging)
     if status == "FAIL" and on_fail == "raise":
@@ -311,12 +299,12 @@ def stage_feed(spark: SparkSession, feed_path: str, dataset: str, paths: RunPath
     feed = _read_feed(spark, feed_path)
     if feed is None:
         return None
-    seen, kept = Observation(f"{dataset}_staged_in"), Observation(f"{dataset}_staged_out")
-    counted = feed.observe(seen, F.count(F.lit(1)).alias("rows"))
-    cleaned = clean_clickstream(counted) if dataset == "clickstream" else clean_transactions(counted)
+    spread = tables.spread_small_input(feed)
+    cleaned = clean_clickstream(spread) if dataset == "clickstream" else clean_transactions(spread)
     staging = paths.staging(dataset)
-    dedup_rows(cleaned).observe(kept, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(staging)
-    return StagedFeed(spark.read.parquet(staging), observed_count(seen), observed_count(kept))
+    dedup_rows(cleaned).write.parquet(staging)
+    rows = spark.read.parquet(staging)
+    return StagedFeed(rows, feed.count(), rows.count())
 
 
 def publish_staged(
@@ -334,7 +322,7 @@ def publish_staged(
     if staged is None:
         return append_run_log(spark, paths.run_log, dataset, run_day, 0, 0, "FAIL", logged_at)
     rows = staged.rows if rates is None else enrich_usd(staged.rows, rates)
-    publish_day(rows, paths.published(dataset), run_day, observe_rows=False)
+    publish_day(rows, paths.published(dataset), run_day)
     return append_run_log(
         spark, paths.run_log, dataset, run_day, staged.rows_in, staged.rows_out, "PASS", logged_at
     )

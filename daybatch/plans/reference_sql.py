@@ -584,6 +584,47 @@ FROM clicks WHERE click_time IS NOT NULL GROUP BY 1
 STREAM_RATE_DOCUMENTS_SQL = RATES_ARCHIVE_SQL
 
 
+LAST_TOUCH_REVENUE_SQL = with_(CLICKS, TXNS, DOCS, RUN_DAY_SNAPSHOT) + """,
+touches AS (
+  SELECT user_id, click_time, min(source) AS source
+  FROM (SELECT *, regexp_extract(page_url, '[?&]utm_source=([^&#]*)', 1) AS source FROM dedup_clicks)
+  WHERE user_id IS NOT NULL AND click_time IS NOT NULL AND source <> ''
+  GROUP BY user_id, click_time
+)
+SELECT source, count(*) AS purchases, sum(amount_in_usd) AS usd_total
+FROM enriched e ASOF LEFT JOIN touches t ON e.user_id = t.user_id AND e.txn_time >= t.click_time
+GROUP BY source
+"""
+
+LATE_DELIVERIES_SQL = f"""
+WITH files AS (
+  SELECT DISTINCT file_path, split_part(file_path, '/', 2) AS dataset,
+         try_cast(split_part(file_path, '/', 3) AS DATE) AS day
+  FROM landed_lines
+),
+arrived AS (SELECT file_path, min(arrived_at) AS arrived_at FROM file_arrivals GROUP BY file_path)
+SELECT file_path, dataset, day, arrived_at,
+       CAST(floor((epoch_us(arrived_at) - epoch_us((day + 1)::TIMESTAMP)) / 1e6) AS BIGINT) AS delay_s,
+       (SELECT min_by({_LOG_DAY}, (logged_at, {_LOG_DAY})) FROM run_history r
+        WHERE {_SUCCEEDED} AND r.dataset = f.dataset AND r.logged_at >= a.arrived_at) AS first_run
+FROM files f LEFT JOIN arrived a USING (file_path)
+"""
+
+CLICKS_BY_EVENT_DAY_SQL = f"""
+WITH first_seen AS (
+  SELECT user_id, session_id, page_url, click_time, min(batch_day) AS batch_day
+  FROM (SELECT user_id, session_id, page_url, {iso_utc('click_time')} AS click_time,
+               CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS batch_day
+        FROM click_arrivals)
+  GROUP BY ALL
+),
+added AS (
+  SELECT CAST(click_time AS DATE) AS event_day, batch_day, count(*) AS added FROM first_seen GROUP BY ALL
+)
+SELECT *, CAST(sum(added) OVER (PARTITION BY event_day ORDER BY batch_day) AS BIGINT) AS total FROM added
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """``{query name: SQL}`` for every ``<NAME>_SQL`` constant of this module."""
     return {

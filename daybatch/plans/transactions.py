@@ -7,19 +7,24 @@ defaults to the last day of the load window.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybatch.config import DEFAULT_SETTINGS
 from daybatch.functions.values import nan_to_null
 from daybatch.operators import quality
 from daybatch.operators.enrich import enrich_usd as add_usd, missing_rate_codes, size_checked_broadcast
+from daybatch.plans.daily import RunPaths
 from daybatch.plans.inputs import deduped_transactions, enriched_transactions
 from daybatch.plans.rates import accepted, rates_table
+from daybatch.plans.verify import compare_rows
 from daybatch.session import ensure_utc, shared_work_dir, utc_now
-from daybatch.sinks.tables import append_run_log, publish_day, read_day, remove_own_dir
+from daybatch.sinks.rewrites import finish_rewrites, replace_partitions
+from daybatch.sinks.storage import path_exists, remove_own_dir
+from daybatch.sinks.tables import append_run_log, publish_day, read_day
 from daybatch.sources import tables
 
 log = logging.getLogger("daybatch")
@@ -73,34 +78,44 @@ def validate_transactions(spark: SparkSession, tables_dir: str, run_day: date |
     )
 
 
-def validated_rows(spark: SparkSession, tables_dir: str, run_day: date | None = None) -> DataFrame:
-    """The data rows stamped with ``validation_status`` (the report's table status)."""
-    df = enriched_transactions(spark, tables_dir, _day(run_day))
+def stamp_validation(df: DataFrame) -> DataFrame:
+    """All rows with ``validation_status``, the status of the whole table."""
     status = quality.validation_report(df).select("table_status").limit(1).scalar()
     return df.withColumn("validation_status", status)
 
 
 class ReconcileFailedError(RuntimeError):
-    """Validation changed the number of rows; nothing may be written."""
+    """Validation lost, added or changed rows; nothing may be written."""
 
 
 def reconcile_counts(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_day: date | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    run_day: date | None = None,
+    validate: Callable[[DataFrame], DataFrame] = stamp_validation,
 ) -> DataFrame:
-    """Row counts of the cleaned table before and after validation stamped it.
+    """Row counts of the cleaned table before and after ``validate``.
 
-    The counts come from one job each over the same plan; the result is appended to the
-    run log at ``<out_dir>/logs/run_log`` (``rows_in`` = rows before, ``rows_out`` =
-    rows after validation).  ``FAIL`` raises :class:`ReconcileFailedError` after
-    logging, before any data is written."""
+    Both tables are written and read back, so the counts are those of two results.  Equal counts
+    are not enough: apart from its status, every row must come through unchanged.  The result is
+    appended to the run log at ``<out_dir>/logs/run_log`` (``rows_in`` = rows before, ``rows_out``
+    = rows after validation).  ``FAIL`` raises :class:`ReconcileFailedError` after logging,
+    before any data is published."""
     day = _day(run_day)
     out_dir = out_dir or shared_work_dir(spark, "reconcile_counts")
-    n_before = enriched_transactions(spark, tables_dir, day).count()
-    n_after = validated_rows(spark, tables_dir, day).count()
-    status = "PASS" if n_before == n_after else "FAIL"
+    staging = RunPaths(out_dir).staging("reconcile")
+    enriched_transactions(spark, tables_dir, day).write.parquet(f"{staging}/before")
+    before = spark.read.parquet(f"{staging}/before")
+    validate(before).write.parquet(f"{staging}/after")
+    after = spark.read.parquet(f"{staging}/after")
+    n_before, n_after = before.count(), after.count()
+    differing = compare_rows(before, after.withColumn("ingest_date", F.lit(day))).where("status = 'FAIL'")
+    status = "PASS" if n_before == n_after and differing.isEmpty() else "FAIL"
+    remove_own_dir(spark, staging)
     append_run_log(spark, f"{out_dir}/logs/run_log", "transactions", day, n_before, n_after, status, utc_now())
     if status == "FAIL":
-        raise ReconcileFailedError(f"rows before validation {n_before}, after {n_after}")
+        raise ReconcileFailedError(f"validation changed the rows: {n_before} before, {n_after} after")
     return spark.createDataFrame(
         [("transactions", n_before, n_after, status)],
         "dataset string, rows_before bigint, rows_after bigint, status string",
@@ -211,14 +226,20 @@ def enrich_usd_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- keyed upsert -------------------------------------------------------------------
 
-def _newest_per_id(df: DataFrame) -> DataFrame:
-    """One row per id: later time wins (null oldest), then greater amount (null lowest),
-    then smaller currency (null lowest), then smaller user_id.
+# The keyed table is partitioned by ranges of this many ids.  New ids are the highest ones, so a
+# batch touches the last ranges and those of its corrections.
+IDS_PER_RANGE = 1 << 20
+
+_VERSION = ["user_id", "amount", "currency", "txn_time"]
+
+
+def _newest() -> Column:
+    """The newest version of an id: later time wins (null oldest), then greater amount (null
+    lowest), then smaller currency (null lowest), then smaller user_id.
 
     An aggregate, not a window: ``min_by`` over an order key in which the winning
     version is smallest combines partially on the map side, so an id with very many
     versions never has to be sorted in one task."""
-    cols = ["transaction_id", "user_id", "amount", "currency", "txn_time"]
     order = F.struct(
         F.col("txn_time").isNull(),
         -F.unix_micros("txn_time"),
@@ -229,20 +250,32 @@ def _newest_per_id(df: DataFrame) -> DataFrame:
         F.col("user_id").isNotNull(),
         F.col("user_id"),
     )
-    newest = F.min_by(F.struct(*cols[1:]), order)
-    return df.groupBy("transaction_id").agg(newest.alias("v")).select("transaction_id", *[f"v.{c}" for c in cols[1:]])
-
-
-def merge_into(target_root: str, batch: DataFrame) -> None:
-    """Upsert ``batch`` into the table at ``target_root``, keyed by ``transaction_id``.
-
-    The newest version of each id in the batch is appended; :func:`merged_transactions` reads
-    the newest one stored.  A merge writes no more than its batch and never removes or
-    rewrites a stored row, so one that was stopped can simply run again.  To drop old
-    versions, write what :func:`merged_transactions` returns to a new folder."""
-    _newest_per_id(batch).write.mode("append").parquet(target_root)
+    return F.min_by(F.struct(*_VERSION), order)
+
+
+def merge_into(target_root: str, batch: DataFrame, ids_per_range: int = IDS_PER_RANGE) -> list[str]:
+    """Upsert ``batch`` into the table at ``target_root``, one row per ``transaction_id``.
+
+    An id that the table holds is replaced if the incoming version is newer; new ids are
+    inserted and nothing is deleted.  Only the id ranges in which a row changes are rewritten,
+    and their numbers are returned: the same batch again changes nothing.  A merge that was
+    stopped is finished by the next one.  The table keeps the ``ids_per_range`` it began with."""
+    spark = batch.sparkSession
+    finish_rewrites(spark, target_root)
+    id_range = F.floor(F.col("transaction_id") / ids_per_range)
+    incoming = batch.select("transaction_id", *_VERSION).withColumn("id_range", id_range).withColumn("stored", F.lit(False))
+    rows = incoming
+    if path_exists(spark, target_root):
+        touched = size_checked_broadcast(incoming.select("id_range").distinct())
+        stored = spark.read.parquet(target_root).join(touched, "id_range", "left_semi")
+        rows = incoming.unionByName(stored.withColumn("stored", F.lit(True)))
+    old = F.max(F.when(F.col("stored"), F.struct(*_VERSION)))
+    merged = rows.groupBy("id_range", "transaction_id").agg(_newest().alias("new"), old.alias("old"))
+    merged = merged.select("id_range", "transaction_id", "new.*", (~F.col("new").eqNullSafe(F.col("old"))).alias("changed"))
+    return replace_partitions(merged, target_root, "id_range")
 
 
 def merged_transactions(spark: SparkSession, target_root: str) -> DataFrame:
-    """One row per ``transaction_id``: the newest version of all merged batches."""
-    return _newest_per_id(spark.read.parquet(target_root))
+    """The keyed table: one row per ``transaction_id``."""
+    finish_rewrites(spark, target_root)
+    return spark.read.parquet(target_root).select("transaction_id", *_VERSION)

@@ -10,11 +10,13 @@ from __future__ import annotations
 import logging
 from datetime import date, datetime
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daybatch.sinks.rewrites import finish_rewrites
+from daybatch.sinks.storage import data_files, path_exists
+
 log = logging.getLogger("daybatch")
 
 RUN_LOG_SCHEMA = T.StructType(
@@ -69,41 +71,27 @@ CSV_READ_OPTIONS = {
 }
 
 
-def observed_count(obs: Observation, name: str = "rows") -> int:
-    """The count an observation collected.  A plan that was left without partitions reports
-    an empty row of metrics, which Spark cannot convert; that is a count of zero.  Any other
-    failure to read the metrics is an error."""
-    try:
-        metrics = obs.get
-    except Py4JJavaError as error:
-        if "PythonSQLUtils.toPyRow" not in str(error):
-            raise
-        return 0
-    return int(metrics[name] or 0)
-
-
-def publish_day(df: DataFrame, root: str, day: date, observe_rows: bool = True) -> int | None:
-    """Write ``df`` as the ``ingest_date=day`` partition of the table at ``root``.
-
-    Only that day is replaced.  An empty result still clears its day: Spark's dynamic
-    overwrite writes no partition for zero rows, so the day folder is then overwritten
-    directly with an empty dataset.  Returns the number of rows written.
-    """
-    data = df.withColumn("ingest_date", F.lit(day).cast("date"))
-    obs = Observation(f"published_{day}")
-    if observe_rows:
-        data = data.observe(obs, F.count(F.lit(1)).alias("rows"))
+def publish_day(df: DataFrame, root: str, day: date) -> int:
+    """Write ``df`` as the ``ingest_date=day`` partition of the table at ``root`` and return the
+    number of rows now stored there.
+
+    Only that day is replaced.  Spark's dynamic overwrite leaves a day alone when there are no
+    rows for it, so its files are then still the old ones, and an empty dataset takes their
+    place.  The count is read from the stored files: tasks that ran twice don't add to it."""
+    spark = df.sparkSession
+    finish_rewrites(spark, root)
+    folder = f"{root.rstrip('/')}/ingest_date={day.isoformat()}"
+    before = data_files(spark, folder)
     (
-        data.write.mode("overwrite")
+        df.withColumn("ingest_date", F.lit(day).cast("date"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingest_date")
         .parquet(root)
     )
-    rows = observed_count(obs) if observe_rows else None
-    if rows == 0:
-        empty = data.drop("ingest_date").limit(0)
-        empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/ingest_date={day.isoformat()}")
-    return rows
+    if data_files(spark, folder) == before:
+        df.drop("ingest_date").limit(0).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder).count()
 
 
 def read_day(spark: SparkSession, root: str, day: date) -> DataFrame:
@@ -165,28 +153,6 @@ def write_archive(archive: DataFrame, root: str) -> None:
     )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
-def remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (staging), through the Hadoop file system API."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def write_batch(batch: DataFrame, root: str, batch_id: int) -> None:
     """Write the rows that a micro-batch changed to a folder of its own.  A batch that is
     replayed after a failure replaces only that folder; no earlier row is touched."""

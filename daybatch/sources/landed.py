@@ -191,15 +191,17 @@ def has_column(name: str) -> Column:
     return F.array_contains(F.col("header_names"), F.lit(name))
 
 
-def other_fields(expected: Sequence[str] = ()) -> Column:
-    """``name, value`` of all non-null fields beyond the first one of each ``expected`` name."""
+def other_fields(expected: Sequence[str] = (), repeated: bool = True) -> Column:
+    """``name, value`` of all non-null fields beyond the first one of each ``expected`` name;
+    without ``repeated``, only the first field of any name counts."""
     names = F.col("header_names")
     fields = F.transform(names, lambda name, i: F.struct(
         name.alias("name"), null_tokens(F.get(F.col("fields"), i)).alias("value"), i.alias("i")
     ))
-    known = lambda f: f["name"].isin(list(expected)) & (F.array_position(names, f["name"]) == f["i"] + 1)
+    first = lambda f: F.array_position(names, f["name"]) == f["i"] + 1
+    other = lambda f: ~(f["name"].isin(list(expected)) & first(f)) if repeated else ~f["name"].isin(list(expected)) & first(f)
     return F.transform(
-        F.filter(fields, lambda f: f["value"].isNotNull() & ~known(f)),
+        F.filter(fields, lambda f: f["value"].isNotNull() & other(f)),
         lambda f: F.struct(f["name"].alias("name"), f["value"].alias("value")),
     )
 

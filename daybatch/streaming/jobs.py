@@ -38,7 +38,8 @@ from daybatch.operators.clean import clean_clickstream, clean_transactions, pars
 from daybatch.operators.enrich import enrich_usd
 from daybatch.plans.rates import rates_table
 from daybatch.session import ensure_utc, shared_work_dir
-from daybatch.sinks.tables import is_directory, newest_rows, path_exists, write_batch
+from daybatch.sinks.storage import is_directory, path_exists
+from daybatch.sinks.tables import newest_rows, write_batch
 from daybatch.sources import rates as rate_docs
 from daybatch.sources import tables
 

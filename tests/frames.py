@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-SOURCE_TABLES = ("clickstream_feed", "txn_feed", "landed_lines", "rate_fetches", "run_history")
+SOURCE_TABLES = ("clickstream_feed", "txn_feed", "landed_lines", "rate_fetches", "run_history", "file_arrivals", "click_arrivals")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -8,8 +8,6 @@ import time
 from datetime import date, datetime, timezone
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from daybatch.config import LoadWindow
@@ -43,24 +41,14 @@ def test_rate_documents_are_judged_as_json_objects(spark):
     assert got[0]["conversion_rates"] == {"USD": 1.0, "EUR": None} and got[0]["snapshot_day"] == date(2025, 9, 7)
 
 
-def test_unreadable_metrics_keep_the_published_day(spark, out_dir, monkeypatch):
+def test_a_failed_load_keeps_the_published_day(spark, out_dir):
     day, rows = date(2025, 9, 30), spark.range(3)
-    sinks.publish_day(rows, out_dir, day)
-
-    class LostConnection(Py4JJavaError):
-        def __init__(self):
-            Exception.__init__(self)
-
-        def __str__(self):
-            return "connection lost"
-
-    def unreadable(_):
-        raise LostConnection
-
-    monkeypatch.setattr(Observation, "get", property(unreadable))
-    with pytest.raises(LostConnection):
-        sinks.publish_day(rows, out_dir, day)
+    assert sinks.publish_day(rows, out_dir, day) == 3
+    with pytest.raises(Exception, match="made up"):
+        sinks.publish_day(rows.withColumn("id", F.raise_error(F.lit("made up")).cast("long")), out_dir, day)
     assert sinks.read_day(spark, out_dir, day).count() == 3
+    assert sinks.publish_day(rows.limit(0), out_dir, day) == 0
+
 
 
 def test_log_times_are_utc_in_any_zone(spark, monkeypatch):

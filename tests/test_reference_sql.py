@@ -7,7 +7,7 @@ import pytest
 
 import frames
 from conftest import data_root
-from daybatch.plans import cleaning, clickstream, daily, exports, rates, runlog, transactions
+from daybatch.plans import attribution, cleaning, clickstream, daily, deliveries, exports, rates, runlog, transactions
 from daybatch.plans.reference_sql import reference_sql
 from daybatch.streaming import jobs as streaming
 
@@ -58,6 +58,9 @@ QUERIES = {
     "top_pages_per_day": clickstream.top_pages_per_day,
     "user_activity_summary": clickstream.user_activity_summary,
     "clicks_before_purchase": clickstream.clicks_before_purchase,
+    "last_touch_revenue": attribution.last_touch_revenue,
+    "late_deliveries": deliveries.late_deliveries,
+    "clicks_by_event_day": deliveries.clicks_by_event_day,
     "csv_sink": exports.csv_sink,
     "clickstream_daily_load": daily.clickstream_daily_load,
     "transactions_daily_load": daily.transactions_daily_load,

@@ -181,6 +181,19 @@ def test_reconcile_counts_logs_its_result(spark, tmp_path, sf_dir):
     assert [(r["validation_status"], r["rows_in"]) for r in log] == [("PASS", row["rows_before"])]
 
 
+@pytest.mark.parametrize("change", ["drop", "alter"])
+def test_reconciliation_fails_when_validation_changes_rows(spark, tmp_path, change):
+    from daybatch.plans import transactions
+
+    def faulty(df):
+        first = F.col("transaction_id") == df.agg(F.min("transaction_id")).first()[0]
+        return df.where(~first) if change == "drop" else df.withColumn("currency", F.when(~first, F.col("currency")))
+
+    with pytest.raises(transactions.ReconcileFailedError):
+        transactions.reconcile_counts(spark, str(data_root() / "sf0.001"), str(tmp_path), validate=faulty)
+    assert sinks.read_log(spark, f"{tmp_path}/logs/run_log", sinks.RUN_LOG_SCHEMA).first()["validation_status"] == "FAIL"
+
+
 def test_rate_fetch_alerts_are_appended(spark, tmp_path, sf_dir):
     from daybatch.plans import rates
 

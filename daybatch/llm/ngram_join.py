@@ -12,6 +12,7 @@ bound demands:
   shingle costs, by a table of counts over all documents, so passages that many documents
   share are indexed last.  All sets order segments alike, so partners share an indexed one.
 
+Index entries with the same members propose the same pairs, so one of them stands for all.
 Candidates whose parity sketches prove them too different are skipped; all others are
 verified on the whole shingle sets.
 """
@@ -32,9 +33,12 @@ from daybatch.llm.tables import staged, text_table
 COST_CELLS = 1 << 17
 SMALL_SET = 8
 LEAST_SEGMENTS = 32
-# A sketch of this many 64-bit numbers rules out most candidates that are not similar.
-SKETCH_LONGS = 8
-SKETCH = [f"sketch_{i}" for i in range(SKETCH_LONGS)]
+# A parity sketch has this many bits for every shingle of the smallest sets of its size band,
+# and at least this many 64-bit numbers.
+SKETCH_BITS = 4
+LEAST_SKETCH = 8
+# Members of an entry are summed up in numbers below this one; the sums cannot overflow.
+MEMBER_HASH = 1 << 36
 # Distinct sets remembered by one task, to index exact copies once.
 REMEMBERED_SETS = 1_000_000
 
@@ -89,26 +93,29 @@ def _segments(shingles: np.ndarray, band: int, costs: np.ndarray) -> np.ndarray:
     return names[np.lexsort((names, cost))[:needed]]
 
 
-def index_entries(shingles: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Names of the index entries under which a set meets all of its partners."""
-    size, found = len(shingles), []
+def index_entries(shingles: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Names and size bands of the index entries under which a set meets all of its partners."""
+    size, found = len(shingles), {}
     if 4 <= size <= SMALL_SET:
         whole = mix(shingles ^ _salted(0)).sum(dtype=np.uint64)
-        found += [[whole], whole - mix(shingles ^ _salted(0))]
+        found[0] = np.append(whole - mix(shingles ^ _salted(0)), whole)
     if size >= SMALL_SET:
         band = size.bit_length() - 1
-        found.append(_segments(shingles, band, costs))
+        found[band] = _segments(shingles, band, costs)
         # The largest partners of sets in the band below reach 5/4 of its upper end.
         if size > SMALL_SET and size <= (1 << band) * 5 // 4 and band > 3:
-            found.append(_segments(shingles, band - 1, costs))
-    return np.unique(np.concatenate(found)) if found else np.empty(0, np.uint64)
+            found[band - 1] = _segments(shingles, band - 1, costs)
+    if not found:
+        return np.empty(0, np.uint64), np.empty(0, np.int32)
+    names, first = np.unique(np.concatenate(list(found.values())), return_index=True)
+    return names, np.repeat(np.array(list(found), np.int32), [len(f) for f in found.values()])[first]
 
 
 def _indexer(costs):
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, seen = costs.value, set()
         for batch in batches:
-            names, keys, sizes = [], [], []
+            names, bands, keys, sizes = [], [], [], []
             for text in batch.column(1).cast(pa.binary()):
                 found = shingle_set(text.as_py())
                 key = set_key(found)
@@ -116,33 +123,44 @@ def _indexer(costs):
                     continue
                 if len(seen) < REMEMBERED_SETS:
                     seen.add(key)
-                own = index_entries(found, table)
+                own, band = index_entries(found, table)
                 names.append(own)
+                bands.append(band)
                 keys.append(np.full(len(own), key, np.int64))
                 sizes.append(np.full(len(own), len(found), np.int32))
             if names:
                 yield pa.record_batch(
-                    [np.concatenate(names).view(np.int64), np.concatenate(keys), np.concatenate(sizes)],
-                    ["entry", "set_key", "size"],
+                    [np.concatenate(names).view(np.int64), *map(np.concatenate, (bands, keys, sizes))],
+                    ["entry", "band", "set_key", "size"],
                 )
 
     return entries
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+def parity_sketch(shingles: np.ndarray, band: int) -> np.ndarray:
     """One bit per cell of the universe: whether the set has an odd number of shingles there.
     Each shingle that only one of two sets has flips one bit, so two sketches differ in at
-    most as many bits as their sets differ in shingles."""
-    cells = (shingles >> np.uint64(40)) % np.uint64(64 * SKETCH_LONGS)
-    odd = np.bincount(cells.astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+    most as many bits as their sets differ in shingles.  Larger sets have longer sketches."""
+    bits = max(64 * LEAST_SKETCH, SKETCH_BITS << band)
+    cells = (shingles >> np.uint64(40)) % np.uint64(bits)
+    odd = np.bincount(cells.astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per set and size band of its entries."""
     for batch in batches:
-        rows = [parity_sketch(shingle_set(text.as_py())) for text in batch.column(1).cast(pa.binary())]
-        columns = np.array(rows, np.int64).reshape(-1, SKETCH_LONGS).T
-        yield pa.record_batch([batch.column(0), *map(pa.array, columns)], ["set_key", *SKETCH])
+        keys, bands, rows = [], [], []
+        for key, text, own in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2).to_pylist()):
+            found = shingle_set(text.as_py())
+            for band in own:
+                keys.append(key)
+                bands.append(band)
+                rows.append(parity_sketch(found, band))
+        yield pa.record_batch(
+            [pa.array(keys, pa.int64()), pa.array(bands, pa.int32()), pa.array(rows, pa.list_(pa.int64()))],
+            ["set_key", "band", "sketch"],
+        )
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,6 +192,14 @@ def _cell_counts(profile: DataFrame):
     return profile.sparkSession.sparkContext.broadcast(costs)
 
 
+def _distinct_entries(shared: DataFrame) -> DataFrame:
+    """``shared`` with one entry for all that have the same members, and their number as
+    ``weight``: two long texts with many passages in common meet in one entry, not in hundreds."""
+    same = ["band", "members", "sum_1", "sum_2"]
+    kept = shared.groupBy(same).agg(F.min("entry").alias("entry"), (F.count("*") / F.col("members")).alias("weight"))
+    return shared.drop(*same[1:]).join(kept.select("entry", "weight"), "entry")
+
+
 def similarity_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs(doc_id, text)``.
 
@@ -196,11 +222,13 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
         "shingle-sets",
     )
     entries = docs.where("doc_id is not null").mapInArrow(
-        _indexer(_cell_counts(profile)), "entry long, set_key long, size int"
+        _indexer(_cell_counts(profile)), "entry long, band int, set_key long, size int"
     )
-    ends = "min(set_key) over (partition by entry)", "max(set_key) over (partition by entry)"
-    shared = entries.selectExpr("*", f"{ends[0]} as low", f"{ends[1]} as high").where("low < high")
-    shared = staged(shared.drop("low", "high"), "shared-entries")
+    everyone = Window.partitionBy("entry")
+    sums = [F.sum(F.pmod(F.xxhash64("set_key", F.lit(i)), F.lit(MEMBER_HASH))).over(everyone).alias(f"sum_{i}") for i in (1, 2)]
+    ends = F.min("set_key").over(everyone).alias("low"), F.max("set_key").over(everyone).alias("high")
+    shared = entries.select("*", *ends, F.count("*").over(everyone).alias("members"), *sums).where("low < high")
+    shared = staged(_distinct_entries(staged(shared.drop("low", "high"), "shared-entries")), "distinct-entries")
 
     keys = shared.select("set_key").distinct().join(sets, "set_key")
     texts = docs.join(keys, "doc_id").select("set_key", "text")
@@ -209,33 +237,32 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     # Each entry proposes the member that shares the most entries: of a group of near copies,
     # that is the one with the fewest changes, which the others resemble most.  Of the sets
     # proposed to a member, the one proposed most often comes first.
-    known = shared.groupBy("set_key").agg(F.count("*").alias("known"))
+    known = shared.groupBy("set_key").agg(F.sum("weight").alias("known"))
     leader = F.max(F.struct("known", "set_key")).over(Window.partitionBy("entry"))["set_key"]
-    proposed = shared.join(known, "set_key").select("set_key", leader.alias("b")).where("set_key <> b")
-    best = proposed.groupBy("set_key", "b").count().groupBy("set_key").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    proposed = shared.join(known, "set_key").select("set_key", "weight", leader.alias("b")).where("set_key <> b")
+    counts = proposed.groupBy("set_key", "b").agg(F.sum("weight").alias("n"))
+    best = counts.groupBy("set_key").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
     links = _verified(best.select(F.col("set_key").alias("a"), "b"), texts)
     groups = staged(connected_components(links), "groups")
 
     member = shared.join(groups, shared.set_key == groups.node, "left").select(
-        "entry", "set_key", "size", F.coalesce("component", "set_key").alias("component")
+        "entry", "band", "set_key", "size", F.coalesce("component", "set_key").alias("component")
     )
     mixed = member.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     open_ = staged(member.join(mixed.select("entry"), "entry"), "open-entries")
     # Pairs whose sketches differ in too many bits cannot be similar and are never built.
-    sketches = staged(
-        texts.join(open_.select("set_key").distinct(), "set_key").mapInArrow(
-            _sketches, ", ".join(["set_key long", *[f"{c} long" for c in SKETCH]])
-        ),
-        "set-sketches",
-    )
-    open_ = open_.join(sketches, "set_key")
+    bands = open_.groupBy("set_key").agg(F.collect_set("band").alias("bands"))
+    sketched = texts.join(bands, "set_key").select("set_key", "text", "bands")
+    sketches = staged(sketched.mapInArrow(_sketches, "set_key long, band int, sketch array<long>"), "set-sketches")
+    open_ = open_.join(sketches, ["set_key", "band"]).drop("band")
     other = open_.select("entry", *[F.col(c).alias(f"{c}_b") for c in open_.columns if c != "entry"])
-    differing = " + ".join(f"bit_count({c} ^ {c}_b)" for c in SKETCH)
+    bits = F.zip_with("sketch", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda total, more: total + more)
     rest = (
         open_.join(other, "entry")
         .where("set_key < set_key_b and component <> component_b")
         .where("5 * least(size, size_b) >= 4 * greatest(size, size_b)")
-        .where(f"9 * ({differing}) <= size + size_b")
+        .where(9 * differing <= F.col("size") + F.col("size_b"))
         .select(F.col("set_key").alias("a"), F.col("set_key_b").alias("b"))
         .distinct()
     )

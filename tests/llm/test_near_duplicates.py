@@ -59,5 +59,6 @@ def test_sketches_never_differ_more_than_their_sets():
     for size in (1, 9, 200, 5000):
         a = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
         b = np.concatenate((a[size // 4 :], rng.integers(0, 2**63, size // 5, dtype=np.uint64)))
-        bits = sum(int(x).bit_count() for x in (parity_sketch(a) ^ parity_sketch(b)).view(np.uint64))
+        band = size.bit_length() - 1
+        bits = sum(int(x).bit_count() for x in (parity_sketch(a, band) ^ parity_sketch(b, band)).view(np.uint64))
         assert 0 <= bits <= len(np.setxor1d(a, b))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from daybatch.llm.components import connected_components
 from daybatch.llm.shingles import mix, set_key, shingle_set
-from daybatch.llm.tables import staged, text_table
+from daybatch.llm.tables import short_lived_tables, staged, text_table
 
 # Shingle counts are kept in a table of this many cells, whatever the size of the corpus.
 COST_CELLS = 1 << 17
@@ -35,8 +35,9 @@ SMALL_SET = 8
 LEAST_SEGMENTS = 32
 # A parity sketch has this many bits for every shingle of the smallest sets of its size band,
 # and at least this many 64-bit numbers.
-SKETCH_BITS = 4
+SKETCH_BITS = 2
 LEAST_SKETCH = 8
+BAND_BITS = np.uint64(6)
 # Members of an entry are summed up in numbers below this one; the sums cannot overflow.
 MEMBER_HASH = 1 << 36
 # Distinct sets remembered by one task, to index exact copies once.
@@ -93,8 +94,9 @@ def _segments(shingles: np.ndarray, band: int, costs: np.ndarray) -> np.ndarray:
     return names[np.lexsort((names, cost))[:needed]]
 
 
-def index_entries(shingles: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Names and size bands of the index entries under which a set meets all of its partners."""
+def index_entries(shingles: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Names of the index entries under which a set meets all of its partners.  The last bits of
+    a name hold the size band of the entry."""
     size, found = len(shingles), {}
     if 4 <= size <= SMALL_SET:
         whole = mix(shingles ^ _salted(0)).sum(dtype=np.uint64)
@@ -105,17 +107,15 @@ def index_entries(shingles: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray,
         # The largest partners of sets in the band below reach 5/4 of its upper end.
         if size > SMALL_SET and size <= (1 << band) * 5 // 4 and band > 3:
             found[band - 1] = _segments(shingles, band - 1, costs)
-    if not found:
-        return np.empty(0, np.uint64), np.empty(0, np.int32)
-    names, first = np.unique(np.concatenate(list(found.values())), return_index=True)
-    return names, np.repeat(np.array(list(found), np.int32), [len(f) for f in found.values()])[first]
+    named = [(names << BAND_BITS) | np.uint64(band) for band, names in found.items()]
+    return np.unique(np.concatenate(named)) if named else np.empty(0, np.uint64)
 
 
 def _indexer(costs):
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, seen = costs.value, set()
         for batch in batches:
-            names, bands, keys, sizes = [], [], [], []
+            names, keys = [], []
             for text in batch.column(1).cast(pa.binary()):
                 found = shingle_set(text.as_py())
                 key = set_key(found)
@@ -123,16 +123,11 @@ def _indexer(costs):
                     continue
                 if len(seen) < REMEMBERED_SETS:
                     seen.add(key)
-                own, band = index_entries(found, table)
+                own = index_entries(found, table)
                 names.append(own)
-                bands.append(band)
                 keys.append(np.full(len(own), key, np.int64))
-                sizes.append(np.full(len(own), len(found), np.int32))
             if names:
-                yield pa.record_batch(
-                    [np.concatenate(names).view(np.int64), *map(np.concatenate, (bands, keys, sizes))],
-                    ["entry", "band", "set_key", "size"],
-                )
+                yield pa.record_batch([np.concatenate(names).view(np.int64), np.concatenate(keys)], ["entry", "set_key"])
 
     return entries
 
@@ -150,16 +145,17 @@ def parity_sketch(shingles: np.ndarray, band: int) -> np.ndarray:
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per set and size band of its entries."""
     for batch in batches:
-        keys, bands, rows = [], [], []
+        keys, bands, sizes, rows = [], [], [], []
         for key, text, own in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2).to_pylist()):
             found = shingle_set(text.as_py())
             for band in own:
                 keys.append(key)
                 bands.append(band)
+                sizes.append(len(found))
                 rows.append(parity_sketch(found, band))
         yield pa.record_batch(
-            [pa.array(keys, pa.int64()), pa.array(bands, pa.int32()), pa.array(rows, pa.list_(pa.int64()))],
-            ["set_key", "band", "sketch"],
+            [pa.array(keys, pa.int64()), pa.array(bands, pa.int32()), pa.array(sizes, pa.int64()), pa.array(rows, pa.list_(pa.int64()))],
+            ["set_key", "band", "size", "sketch"],
         )
 
 
@@ -196,39 +192,23 @@ def _distinct_entries(shared: DataFrame) -> DataFrame:
     """``shared`` with one entry for all that have the same members, and their number as
     ``weight``: two long texts with many passages in common meet in one entry, not in hundreds."""
     same = ["band", "members", "sum_1", "sum_2"]
+    shared = shared.withColumn("band", F.col("entry").bitwiseAND((1 << int(BAND_BITS)) - 1).cast("int"))
     kept = shared.groupBy(same).agg(F.min("entry").alias("entry"), (F.count("*") / F.col("members")).alias("weight"))
     return shared.drop(*same[1:]).join(kept.select("entry", "weight"), "entry")
 
 
-def similarity_classes(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for each row of ``docs(doc_id, text)``.
-
-    Documents whose sets of 5-word shingles reach a Jaccard similarity of 0.8 are linked;
-    ``component_id`` is the smallest ``doc_id`` reachable by links.  A text of one to four
-    words is one shingle.  Null texts and texts without words have no shingles and no links,
-    and rows without ``doc_id`` get no component.  Repeated rows are returned as often as
-    they come.  Other columns are ignored.
-
-    Exact copies are joined by the key of their set.  Between different sets, each index
-    entry first proposes its members to one of them; only members that stay in different
-    components are then compared with each other, so a large group of near copies costs
-    comparisons in proportion to its size."""
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    schema = "doc_id long, n_shingles long, set_key long, cell int"
-    profile = staged(docs.mapInArrow(_profile, schema), "shingle-profile")
-    members = profile.where("cell is null").drop("cell")
-    sets = staged(
-        members.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")),
-        "shingle-sets",
-    )
+def _component_ids(docs: DataFrame, profile: DataFrame, sets: DataFrame) -> DataFrame:
+    """``set_key, component_id`` of every distinct set."""
     entries = docs.where("doc_id is not null").mapInArrow(
-        _indexer(_cell_counts(profile)), "entry long, band int, set_key long, size int"
+        _indexer(_cell_counts(profile)), "entry long, set_key long"
     )
     everyone = Window.partitionBy("entry")
     sums = [F.sum(F.pmod(F.xxhash64("set_key", F.lit(i)), F.lit(MEMBER_HASH))).over(everyone).alias(f"sum_{i}") for i in (1, 2)]
     ends = F.min("set_key").over(everyone).alias("low"), F.max("set_key").over(everyone).alias("high")
     shared = entries.select("*", *ends, F.count("*").over(everyone).alias("members"), *sums).where("low < high")
-    shared = staged(_distinct_entries(staged(shared.drop("low", "high"), "shared-entries")), "distinct-entries")
+    with short_lived_tables(docs.sparkSession):
+        shared = staged(shared.drop("low", "high"), "shared-entries")
+        shared = staged(_distinct_entries(shared), "distinct-entries", keep=True)
 
     keys = shared.select("set_key").distinct().join(sets, "set_key")
     texts = docs.join(keys, "doc_id").select("set_key", "text")
@@ -246,14 +226,14 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     groups = staged(connected_components(links), "groups")
 
     member = shared.join(groups, shared.set_key == groups.node, "left").select(
-        "entry", "band", "set_key", "size", F.coalesce("component", "set_key").alias("component")
+        "entry", "band", "set_key", F.coalesce("component", "set_key").alias("component")
     )
     mixed = member.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     open_ = staged(member.join(mixed.select("entry"), "entry"), "open-entries")
     # Pairs whose sketches differ in too many bits cannot be similar and are never built.
     bands = open_.groupBy("set_key").agg(F.collect_set("band").alias("bands"))
     sketched = texts.join(bands, "set_key").select("set_key", "text", "bands")
-    sketches = staged(sketched.mapInArrow(_sketches, "set_key long, band int, sketch array<long>"), "set-sketches")
+    sketches = staged(sketched.mapInArrow(_sketches, "set_key long, band int, size long, sketch array<long>"), "set-sketches")
     open_ = open_.join(sketches, ["set_key", "band"]).drop("band")
     other = open_.select("entry", *[F.col(c).alias(f"{c}_b") for c in open_.columns if c != "entry"])
     bits = F.zip_with("sketch", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
@@ -272,10 +252,33 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     named = groups.join(sets, groups.node == sets.set_key).select("set_key", "component", "doc_id")
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     joined = named.join(lowest, "component").select("set_key", "component_id")
-    ids = staged(
-        sets.join(joined, "set_key", "left").select("set_key", F.coalesce("component_id", "doc_id").alias("component_id")),
-        "component-ids",
+    named = sets.join(joined, "set_key", "left").select("set_key", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return staged(named, "component-ids", keep=True)
+
+
+def similarity_classes(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for each row of ``docs(doc_id, text)``.
+
+    Documents whose sets of 5-word shingles reach a Jaccard similarity of 0.8 are linked;
+    ``component_id`` is the smallest ``doc_id`` reachable by links.  A text of one to four
+    words is one shingle.  Null texts and texts without words have no shingles and no links,
+    and rows without ``doc_id`` get no component.  Repeated rows are returned as often as
+    they come.  Other columns are ignored.
+
+    Exact copies are joined by the key of their set.  Between different sets, each index
+    entry first proposes its members to one of them; only members that stay in different
+    components are then compared with each other, so a large group of near copies costs
+    comparisons in proportion to its size."""
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    schema = "doc_id long, n_shingles long, set_key long, cell int"
+    profile = staged(docs.mapInArrow(_profile, schema), "shingle-profile")
+    members = profile.where("cell is null").drop("cell")
+    sets = staged(
+        members.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")),
+        "shingle-sets",
     )
+    with short_lived_tables(docs.sparkSession):
+        ids = _component_ids(docs, profile, sets)
     return members.join(ids, "set_key", "left").select(
         "doc_id",
         "n_shingles",

@@ -51,6 +51,10 @@ BOILERPLATE_NAMES = re.compile(
     r"comments?|disqus|respond|cookies?|consent|notice|newsletter|subscribe|share|sharing|social|related|popup|modal|"
     r"login|search|pagination|pager)(?:$|[\s_-])", re.I,
 )
+# Such names are also given to parts of an article, where only lists of links are left out.
+LINK_LIST_NAMES = re.compile(r"(?<![^\s_-])related(?![^\s_-])", re.I)
+# Stands for the names of wrapper elements that were merged by tag.
+ANY_NAMES = "*"
 MAIN_TAGS = frozenset(("article", "main"))
 # Their names describe the layout of the page, not what they hold.
 OUTER_TAGS = MAIN_TAGS | {"page", "html", "body"}
@@ -60,7 +64,7 @@ OUTER_TAGS = MAIN_TAGS | {"page", "html", "body"}
 class Element:
     """An element of a page, or of a wrapper, where ``mark`` is ``?`` or ``+`` for optional and
     repeated elements and a text of None is a slot.  An ``outer`` element holds most of the text
-    of a page."""
+    of a page.  ``link_chars`` counts the text of links directly in an element of a page."""
 
     tag: str
     names: str = ""
@@ -68,6 +72,7 @@ class Element:
     mark: str = ""
     slot_chars: int = 0
     outer: bool = False
+    link_chars: int = 0
 
     @property
     def key(self) -> str:
@@ -84,10 +89,12 @@ def parse(page: str | None) -> Element:
     """The tree of block elements.  Inline tags vanish, ``br`` is white space, and elements
     that are never closed end with their parent."""
     root = Element("page")
-    stack, at, unopened = [root], 0, 0
+    stack, at, unopened, linked = [root], 0, 0, False
 
     def text(piece: str) -> None:
         children = stack[-1].children
+        if linked:
+            stack[-1].link_chars += len(piece.strip())
         if children and isinstance(children[-1], str):
             children[-1] += piece
         elif piece:
@@ -97,6 +104,8 @@ def parse(page: str | None) -> Element:
         text(page[at : token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
+        if tag == "a":
+            linked = not token[2]
         if not tag or tag in INLINE:
             continue
         if tag in VOID:
@@ -176,7 +185,7 @@ def _merged_by_tag(children: list) -> list:
         if isinstance(child, Element):
             same = merged.get(child.tag)
             merged[child.tag] = generalise(same, child) if same else child
-    parts = [Element(c.tag, "", c.children, "+", c.slot_chars, c.outer) for c in merged.values()]
+    parts = [Element(c.tag, ANY_NAMES, c.children, "+", c.slot_chars, c.outer) for c in merged.values()]
     return [*dict.fromkeys(texts), *([None] if None in children else []), *parts]
 
 
@@ -219,21 +228,20 @@ def _slots(node: Element) -> int:
 
 
 def main_region(wrapper: Element) -> list[str]:
-    """The path to the region that holds the article: an element made for it, or the smallest
-    one that holds all text outside boilerplate."""
+    """The path to the region that holds the article: of the elements made for it, the one with
+    the most text, or else the smallest element that holds all text outside boilerplate."""
 
-    def marked(node: Element, path: list[str]) -> list[str] | None:
+    def marked(node: Element, path: list[str]) -> Iterator[tuple[int, list[str]]]:
         for child in node.children:
             if isinstance(child, Element) and not child.boilerplate:
                 here = [*path, child.key]
-                if child.tag in MAIN_TAGS and _slots(child):
-                    return here
-                if found := marked(child, here):
-                    return found
-        return None
-
-    if path := marked(wrapper, []):
-        return path
+                if child.tag in MAIN_TAGS and (slots := _slots(child)):
+                    yield slots, here
+                else:
+                    yield from marked(child, here)
+
+    if found := max(marked(wrapper, []), key=lambda region: region[0], default=None):
+        return found[1]
     node, path, total = wrapper, [], _slots(wrapper)
     while True:
         inner = [c for c in node.children if isinstance(c, Element) and c.mark != "+" and _slots(c) == total > 0]
@@ -243,20 +251,41 @@ def main_region(wrapper: Element) -> list[str]:
         path.append(node.key)
 
 
-def _blocks(node: Element, out: list[str]) -> None:
+def _chars(node: Element) -> tuple[int, int]:
+    """Characters of text below an element of a page, and how many of them are links."""
+    below = [_chars(c) if isinstance(c, Element) else (len(c.strip()), 0) for c in node.children]
+    return sum(text for text, _ in below), node.link_chars + sum(links for _, links in below)
+
+
+def _part_of_article(node: Element) -> bool:
+    """Whether an element that would be boilerplate elsewhere belongs to the article around it:
+    its header, which holds the headline, or running text under a name such as related-work."""
+    if node.tag == "header":
+        return True
+    if node.tag in BOILERPLATE_TAGS or BOILERPLATE_NAMES.search(LINK_LIST_NAMES.sub("", node.names)):
+        return False
+    text, links = _chars(node)
+    return 2 * links < text
+
+
+def _blocks(node: Element, out: list[str], in_article: bool = False) -> None:
+    in_article = in_article or node.tag == "article"
     for child in node.children:
         if isinstance(child, str):
             block = " ".join(html.unescape(child).split())
             if block:
                 out.append(block)
-        elif not child.boilerplate:
-            _blocks(child, out)
+        elif not child.boilerplate or in_article and _part_of_article(child):
+            _blocks(child, out, in_article)
 
 
 def _regions(node: Element, path: list[str]) -> list[Element]:
     if not path:
         return [node]
-    return [r for c in node.children if isinstance(c, Element) and c.key == path[0] for r in _regions(c, path[1:])]
+    same = [c for c in node.children if isinstance(c, Element) and path[0] in (c.key, f"{c.tag}.{ANY_NAMES}")]
+    if path[0].endswith(f".{ANY_NAMES}") and same:
+        same = [max(same, key=lambda c: _chars(c)[0])]
+    return [r for c in same for r in _regions(c, path[1:])]
 
 
 def main_text(page: str | None, region: list[str] | None) -> str:

@@ -59,3 +59,32 @@ def test_text_that_few_pages_have_beside_the_usual_region_stays(spark):
     assert {r["page_id"]: r["text"] for r in got} == {
         i: f"Part {i}\nAfterword {i}" if i % 100 == 50 else f"Part {i}" for i in range(300)
     }
+
+
+def _texts(pages: list[str]) -> list[list[str]]:
+    region = main_region(infer_wrapper(pages))
+    return [main_text(p, region).split("\n") for p in pages]
+
+
+def test_a_teaser_before_the_article_does_not_replace_it():
+    pages = [
+        f"<body><article class=card><p>Read also {i}</p></article><article class=post><h1>Title {i}</h1><p>{f'text {i} ' * 50}</p>"
+        "</article></body>" for i in range(4)
+    ]
+    assert _texts(pages) == [[f"Title {i}", (f"text {i} " * 50).strip()] for i in range(4)]
+
+
+def test_headline_in_a_header_and_running_text_under_a_common_name_stay():
+    pages = [
+        f"<body><header>Shop</header><article><header><h1>Title {i}</h1></header><p>Part {i}</p>"
+        f"<section class=related-work><h2>Earlier</h2><p>Others did {i}, see <a href=x>this</a></p></section>"
+        f"<div class=related><ul><li><a href=1>More {i}</a><li><a href=2>Even more</a></ul></div>"
+        "<div class=comments>Nice</div></article><footer>us</footer></body>" for i in range(4)
+    ]
+    assert _texts(pages) == [[f"Title {i}", f"Part {i}", "Earlier", f"Others did {i}, see this"] for i in range(4)]
+
+
+def test_an_article_among_very_many_different_parts_is_found():
+    parts = "".join(f"<div class=x{chr(97 + i // 26)}{chr(97 + i % 26)}>Box</div>" for i in range(80))
+    pages = [f"<body>{parts}<article class=post><p>Text {i} of its own</p></article></body>" for i in range(4)]
+    assert _texts(pages) == [[f"Text {i} of its own"] for i in range(4)]

@@ -13,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from daybatch.llm.tables import staged, text_table
+from daybatch.operators.enrich import size_checked_broadcast
 
 BLOCK_CHARS = 100_000
 # Slots that are filled before their order is put away.
 STRETCH = 1_000
 # Sources are mixed by weight, so there must be few; a larger number is an error.
 MAX_SOURCES = 10_000
-# Rows of a source that one task puts in order.
-CHUNK_ROWS = 50_000
+# Blocks of a source whose documents one task puts in order.
+CHUNK_BLOCKS = 16
 
 
 def source_weights(docs: DataFrame) -> DataFrame:
@@ -73,6 +74,25 @@ def block_schedule(weights: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _sized(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` with its source, its size and its place in the order of the source.
+
+    The place is drawn from the number of the row too, so that copies of one row spread out."""
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.monotonically_increasing_id()), 1)
+    return docs.select(
+        F.struct("*").alias("row"),
+        F.coalesce("source", F.lit("")).alias("source"),
+        (F.coalesce(F.length("text"), F.lit(0)).cast("long") + 1).alias("size"),
+        place.alias("place"),
+    )
+
+
+def _chunk(total: Column, block_chars: int) -> Column:
+    """The chunk of a place, counted from the first place of the source."""
+    chunks = F.ceil(total / (CHUNK_BLOCKS * block_chars))
+    return F.shiftright(F.shiftright("place", 32) * chunks, 31)
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` in mixed order, with ``mix_slot`` and ``at_target``.
 
@@ -81,60 +101,61 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars:
     proportion to their weights, and ``at_target`` is false from there.  A null source is
     a source of its own, sources without a weight are an error, and null texts count as
     empty.  Within a source the order is by hash; a document longer than a block takes the
-    slot of the block it begins in.  Repeated rows are all kept."""
-    key = F.coalesce("source", F.lit(""))
+    slot of the block it begins in.  Repeated rows are all kept, and other columns may have
+    any name.
+
+    ``docs`` is read twice: blocks are laid out on sizes alone, then each text is moved once,
+    to its slot.  Pass a stored table: if the second read gives the rows in another order,
+    none is lost, but blocks differ in size by chance."""
+    rows = staged(_sized(docs).drop("row"), "document-sizes")
     weights = source_weights(docs) if weights is None else weights
     weights = staged(weights.select("source", F.col("weight").cast("double").alias("weight")), "source-weights")
-    sized = docs.withColumns({
-        "_source": key,
-        "_size": F.coalesce(F.length("text"), F.lit(0)).cast("long") + 1,
-        "_order": F.xxhash64("doc_id", F.substring("text", 1, 64)),
-    })
-    totals = staged(
-        sized.groupBy("_source").agg(F.count("*").alias("_rows"), F.sum("_size").alias("_total")), "source-sizes"
-    )
+    totals = staged(rows.groupBy("source").agg(F.sum("size").alias("total")), "source-sizes")
     if totals.count() > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources: group them before mixing")
-    missing = totals.join(weights.where("weight > 0"), F.col("_source") == F.col("source"), "left_anti").limit(1).collect()
+    missing = totals.join(weights.where("weight > 0"), "source", "left_anti").limit(1).collect()
     if missing:
-        raise ValueError(f"no weight for source {missing[0]['_source']!r}")
+        raise ValueError(f"no weight for source {missing[0]['source']!r}")
 
     # Until the first source runs out, slots are filled one after another.
     share = F.col("weight") / F.lit(weights.agg(F.sum("weight")).first()[0])
-    ends = totals.join(weights, F.col("_source") == F.col("source")).agg(
-        F.min(F.ceil((F.ceil(F.col("_total") / block_chars) + 1) / share))
-    ).first()[0]
-    length = int(ends or 1)
+    ends = totals.join(weights, "source").agg(F.min(F.ceil((F.ceil(F.col("total") / block_chars) + 1) / share)))
+    length = int(ends.first()[0] or 1)
     schedule = staged(block_schedule(weights, length), "block-schedule")
     n_sources = schedule.count()
-
-    def slot_of(block: Column) -> Column:
-        later = length + F.floor((block + 0.5) / F.col("share")) * n_sources + F.col("number")
-        return F.coalesce(F.get("slots", block.cast("int")), later)
-
-    sources = totals.join(schedule.withColumnRenamed("source", "_source"), "_source")
-    past_end = F.ceil(F.col("_total") / block_chars)
-    sources = staged(
-        sources.crossJoin(F.broadcast(sources.agg(F.min(slot_of(past_end)).alias("_full")))), "source-schedule"
-    )
-    chunked = sized.join(F.broadcast(sources), "_source").withColumn(
-        "_chunk", F.pmod(F.shiftright("_order", 20), F.ceil(F.col("_rows") / CHUNK_ROWS))
+    slots = schedule.select("source", F.posexplode("slots").alias("block", "slot"))
+    # Blocks after the scheduled ones follow at the pace of their source.
+    later = length + F.floor((F.col("block") + 0.5) / F.col("share")) * n_sources + F.col("number")
+    sources = F.broadcast(totals.join(schedule.drop("slots"), "source"))
+    slot = F.coalesce(F.col("slot").cast("long"), later.cast("long"))
+    past_end = sources.withColumn("block", F.ceil(F.col("total") / block_chars))
+    full = past_end.join(slots, ["source", "block"], "left").agg(F.min(slot)).first()[0]
+
+    chunked = rows.join(sources, "source").withColumn("chunk", _chunk(F.col("total"), block_chars))
+    before = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunked.groupBy("source", "chunk").agg(F.sum("size").alias("sum")).select(
+        "source", "chunk", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("offset")
     )
-    before = Window.partitionBy("_source").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunked.groupBy("_source", "_chunk").agg(F.sum("_size").alias("_sum")).select(
-        "_source", "_chunk", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset")
+    within = Window.partitionBy("source", "chunk").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    begin = F.col("offset") + F.col("end") - F.col("size")
+    blocks = (
+        chunked.withColumn("end", F.sum("size").over(within)).join(offsets, ["source", "chunk"])
+        .groupBy("source", "chunk", "share", "number", F.floor(begin / block_chars).alias("block"))
+        .agg(F.min("place").alias("first"))
     )
-    within = Window.partitionBy("_source", "_chunk").orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
-    placed = chunked.withColumn("_begin", F.sum("_size").over(within) - F.col("_size")).join(
-        offsets, ["_source", "_chunk"]
+    # Where the blocks of each chunk begin: a few entries for every 1.6 million characters.
+    layout = staged(
+        blocks.join(slots, ["source", "block"], "left").groupBy("source", "chunk")
+        .agg(F.sort_array(F.collect_list(F.struct("first", slot.alias("slot")))).alias("blocks")), "block-layout"
     )
-    begin = F.col("_begin") + F.col("_offset")
+    begun = F.array_max(F.transform("blocks", lambda b: F.when(b["first"] <= F.col("place"), b["slot"])))
     return (
-        placed.withColumn("_begin", begin)
-        .withColumn("mix_slot", slot_of(F.floor(F.col("_begin") / block_chars)).cast("long"))
-        .withColumn("at_target", F.col("mix_slot") < F.col("_full"))
-        .orderBy("mix_slot", "_begin")
-        .select(*docs.columns, "mix_slot", "at_target")
+        _sized(docs).join(sources.select("source", "total"), "source")
+        .withColumn("chunk", _chunk(F.col("total"), block_chars))
+        .join(size_checked_broadcast(layout), ["source", "chunk"], "left")
+        .select("row", "place", F.coalesce(begun, F.get("blocks", F.lit(0))["slot"], F.lit(0)).alias("slot"))
+        .orderBy("slot", "place")
+        .select("row.*", F.col("slot").alias("mix_slot"), (F.col("slot") < F.lit(full)).alias("at_target"))
     )
 
 

@@ -44,3 +44,15 @@ def test_odd_rows_missing_weight_and_empty_table(spark):
     with pytest.raises(ValueError, match="no weight"):
         mix_sources(docs, spark.createDataFrame([("a", 1.0)], "source string, weight double"))
     assert mix_sources(empty_documents(spark)).collect() == []
+
+
+def test_blocks_are_even_for_copies_of_one_row_and_clashing_names(spark, out_dir):
+    """A third of all rows are the same row, and other columns have names used in the work."""
+    rows = [(7 if i % 3 == 0 else i, "x" * 99, "ab"[i % 2], 0.5, 3, "c") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, share double, slot int, chunk string")
+    docs.repartition(5).write.parquet(out_dir)
+    got = mix_sources(spark.read.parquet(out_dir), block_chars=2000)
+    assert got.columns == [*docs.columns, "mix_slot", "at_target"]
+    assert sorted(map(tuple, got.select(docs.columns).collect())) == sorted(rows)
+    sizes = [r["count"] for r in got.groupBy("mix_slot").count().collect()]
+    assert max(sizes) <= 20 and len(sizes) == 300

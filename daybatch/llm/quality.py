@@ -84,8 +84,14 @@ def _repeat_words(words: Column) -> Column:
     )).cast("long")
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``docs`` with the statistics of its ``text``; a null text has no words and no lines."""
+def text_statistics(docs: DataFrame, keep_row: bool = False) -> DataFrame:
+    """``docs`` with the statistics of its ``text``; a null text has no words and no lines.
+
+    Columns of ``docs`` that are named like a statistic are replaced; with ``keep_row``, the
+    struct ``row`` holds all of its columns but ``text`` as they were."""
+    if keep_row:
+        row = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+        docs = docs.select("doc_id", "text", "lang", row)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     white = F.lit(" \t\n\x0b\x0c\r")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -184,20 +190,20 @@ def quality_verdicts(rated: DataFrame, labels: DataFrame) -> DataFrame:
     # One row per language: at most a few hundred.
     by_language = cutoffs.groupBy("stratum").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
-    )
+    ).select(F.struct("stratum", "cutoffs").alias("_language"))
     failed = F.filter(
-        F.array(*[F.when(v > F.element_at("cutoffs", F.lit(rule)), F.lit(rule)) for rule, v in rule_values().items()]),
+        F.array(*[F.when(v > F.element_at("_language.cutoffs", F.lit(rule)), F.lit(rule)) for rule, v in rule_values().items()]),
         lambda rule: rule.isNotNull(),
     )
     base_failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     )
     return (
-        rated.join(F.broadcast(by_language), F.col("lang").eqNullSafe(F.col("stratum")), "left")
+        rated.join(F.broadcast(by_language), F.col("lang").eqNullSafe(F.col("_language.stratum")), "left")
         .withColumn("base_failed", base_failed)
         .withColumn("failed_rules", F.coalesce(failed, F.array().cast("array<string>")))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-        .drop("stratum", "cutoffs")
+        .drop("_language")
     )
 
 

@@ -3,9 +3,10 @@
 Patterns find every token that could be a credential.  Most such tokens are not: digests,
 order and card numbers, paths, long words.  A random forest tells them apart by length,
 changes of character class, the share covered by dictionary words, whether the token is part
-of a path, and the words beside it.  It learns from findings that carry a label of their own:
-the format of a known issuer or an assignment to a credential name says secret; a valid
-check digit, a path or a token made of dictionary words says harmless.
+of a path, and the words beside it.  It learns from reviewed findings, where a table of them
+is given, and from findings that carry a label of their own: the format of a known issuer, an
+assignment to a credential name or the place of a password in a URL says secret; a valid check
+digit, a path or a token made of dictionary words says harmless.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from daybatch.llm.tables import staged, text_table
+from daybatch.operators.enrich import size_checked_broadcast
 
 # Labelled findings that the forest is trained on, at most; taken by hash, so from all parts
 # of the corpus.
@@ -32,16 +34,25 @@ THRESHOLD = 0.5
 # Characters of context read on each side of a finding.
 CONTEXT = 40
 
-# A value after = or :, quoted or not; a web token with its dotted parts; any other token with
-# digits or the beginning of an issued key.  The group that matched is the candidate.
+# A private key with its frame, its line breaks written out or not; the password of a URL; a value
+# after = or :, quoted or not, but no URL; a web token with its dotted parts; any other token with digits or
+# the beginning of an issued key.  The group that matched is the candidate.
 TOKEN = re.compile(
-    rb"""(?:(?i:pass(?:word|wd|phrase)?|pwd|secret)s?["']?[ \t]*[:=][ \t]*(?:"([^"\r\n]{8,200})"|'([^'\r\n]{8,200})'))"""
-    rb"""|[=:][ \t]*(?:"([^"\s]{8,})"|'([^'\s]{8,})'|["']?([^\s"'<>,;]{8,}))"""
+    rb"""(-----BEGIN\ (?:[A-Z0-9]+\ )*PRIVATE\ KEY(?:\ BLOCK)?-----(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)*+"""
+    rb"""(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]*+(?:\s|\\[nr])*+-----END\ [A-Z0-9\ ]+-----)?)"""
+    rb"""|(?:[=:][ \t]*["']?[A-Za-z][\w+.-]{0,20})?://[^\s/:@"'<>]{0,64}:([^\s/@"'<>]{3,200})@"""
+    rb"""|(?:(?i:pass(?:word|wd|phrase)?|pwd|secret)s?["']?[ \t]*[:=][ \t]*(?:"([^"\r\n]{8,200})"|'([^'\r\n]{8,200})'))"""
+    rb"""|[=:][ \t]*(?!["']?(?:[A-Za-z][\w+.-]{0,20}:)?//)(?:"([^"\s]{8,})"|'([^'\s]{8,})'|["']?([^\s"'<>,;]{8,}))"""
     rb"""|(?<![A-Za-z0-9+/_=~-])(?:(eyJ[\w-]{8,}(?:\.{1,2}[\w-]+){1,4})"""
     rb"""|((?=[A-Za-z_+/~-]*[0-9]|AKIA|ASIA|gh[pousr]_|xox[abp]-|eyJ|AIza|[sr]k_live_)[A-Za-z0-9+/_~-]{12,}))"""
 )
 ISSUED = re.compile(rb"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_\w{30,}|xox[abp]-[\w-]{10,}|eyJ[\w-]{10,}\.|[sr]k_live_\w{16,}|AIza[\w-]{35}")
 CREDENTIAL = re.compile(rb"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|credential)s?[\"']?\s*[:=]\s*[\"']?$")
+# The secret half of a cloud access key: 40 characters of every kind.
+CLOUD_KEY = re.compile(rb"(?=[^a-z]*[a-z])(?=[^A-Z]*[A-Z])(?=[^0-9]*[0-9])[A-Za-z0-9/+]{40}")
+# A capitalised word, a run of capitals or of digits, or any other single character but a separator.
+NAME_PIECE = re.compile(rb"[A-Z]?[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9._~-]")
+URL_LOGIN = re.compile(rb"://[^\s/:@]*:$")
 HARMLESS_NAME = re.compile(rb"(?i)(?:commit|sha\d*|md5|digest|checksum|etag|uuid|isbn|order|version|phone|tel)\W*$")
 PLACEHOLDER = re.compile(rb"(?i)^(?:x+|\*+|your[_-].*|example.*|changeme|<.*|\$\{.*|(.)\1+)$")
 ALPHABETIC = re.compile(rb"[a-z]{3,}")
@@ -86,12 +97,27 @@ def _check_digit(token: bytes) -> bool:
     return sum(digits[::2] + [d * 2 - 9 * (d > 4) for d in digits[1::2]]) % 10 == 0
 
 
+def _name(part: bytes) -> bool:
+    """Whether a part of a path reads like a name: words and numbers, not letters at random."""
+    pieces = NAME_PIECE.findall(part)
+    return len(pieces) <= max(3, 1 + len(part) // 4)
+
+
+def _path(token: bytes, before: bytes, after: bytes) -> bool:
+    """Whether the token is part of a path or an address: keys may hold slashes too, but few of
+    their parts read like names."""
+    if before.endswith((b"/", b".", b"@")) or after.startswith((b"/", b"@")) or after[:1] == b"." and after[1:2].isalnum():
+        return True
+    return b"/" in token and all(map(_name, token.split(b"/")))
+
+
 def describe(token: bytes, before: bytes, after: bytes, words: frozenset[bytes]) -> tuple[int | None, list[float]]:
     """The label that a finding carries by itself, if any, and its features."""
     size, kinds, counts = len(token), [_kind(b) for b in token], Counter(token)
     share = [kinds.count(k) / size for k in range(4)]
     dictionary = _covered(token, words)
-    path = b"/" in token or before.endswith((b"/", b".", b"@")) or after.startswith((b"/", b"@", b"."))
+    login = after.startswith(b"@") and bool(URL_LOGIN.search(before))
+    path = not login and _path(token, before, after)
     credential, harmless = bool(CREDENTIAL.search(before)), bool(HARMLESS_NAME.search(before))
     near = lambda text: float(bool(re.search(rb"(?i)key|secret|passw|token|auth|login", text)))
     features = [
@@ -102,12 +128,14 @@ def describe(token: bytes, before: bytes, after: bytes, words: frozenset[bytes])
     ]
     if PLACEHOLDER.match(token):
         return 0, features
+    if login or token.startswith(b"-----BEGIN "):
+        return 1, features
     # A quoted value of a credential name is one even if it is made of words.
     if credential and before.endswith((b'"', b"'")):
         return 1, features
     if _check_digit(token) or harmless or dictionary > 0.8:
         return 0, features
-    if ISSUED.match(token) or credential:
+    if ISSUED.match(token) or credential or not path and CLOUD_KEY.fullmatch(token):
         return 1, features
     return (0 if path or not share[0] else None), features
 
@@ -145,19 +173,30 @@ def _finder(words):
     return run
 
 
-def scanned_secrets(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def _reviewed(found: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """``found`` with the labels of reviewed values in place of their own."""
+    given = reviewed.where("value is not null and secret is not null").groupBy("value").agg(
+        F.max(F.col("secret").cast("int")).alias("given")
+    )
+    joined = found.join(size_checked_broadcast(given), "value", "left")
+    return joined.withColumn("label", F.coalesce("given", "label")).select(*found.columns)
+
+
+def scanned_secrets(docs: DataFrame, vocabulary: str | None = None, reviewed: DataFrame | None = None) -> DataFrame:
     """``doc_id, text_key, first, last, value, probability, secret``: one row per candidate.
 
     ``first`` and ``last`` delimit the candidate in ``docs.text``, in characters; ``text_key``
-    is ``xxhash64(text)``.  Findings whose own label says so are secrets; on the others,
-    ``secret`` is the verdict of the forest, which is trained on the labelled findings of
-    ``docs`` itself.  Where these lack either kind, every candidate that
-    its own label does not clear is a secret.  Null and empty texts have no candidates;
+    is ``xxhash64(text)``.  ``reviewed(value, secret)`` holds findings that people have judged;
+    their verdicts replace the labels that findings carry by themselves, and a value judged
+    both ways is a secret.  Findings labelled as secrets are secrets; on the others, ``secret``
+    is the verdict of the forest, which is trained on the labelled findings of ``docs``.
+    Where these lack either kind, every candidate that no label clears is a secret.  Null and empty texts have no candidates;
     repeated rows repeat theirs.  Other columns are ignored."""
     words = docs.sparkSession.sparkContext.broadcast(dictionary_words(vocabulary))
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("string").alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = staged(keyed.mapInArrow(_finder(words), f"doc_id {id_type}, text_key long, {FINDING}"), "findings")
+    found = keyed.mapInArrow(_finder(words), f"doc_id {id_type}, text_key long, {FINDING}")
+    found = staged(found if reviewed is None else _reviewed(found, reviewed), "findings")
     # Copies of a document repeat its findings; each distinct one is learnt from once.
     labelled = found.where("label is not null").groupBy("value", "label").agg(F.min_by("features", "first").alias("features"))
     counts = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
@@ -177,26 +216,33 @@ def scanned_secrets(docs: DataFrame, vocabulary: str | None = None) -> DataFrame
     return rated.select(*columns, probability.alias("probability"), (F.col("label").eqNullSafe(1) | (probability >= THRESHOLD)).alias("secret"))
 
 
-def redact_secrets(docs: DataFrame, vocabulary: str | None = None, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark``; all rows stay."""
-    secrets = scanned_secrets(docs, vocabulary).where("secret").groupBy("doc_id", "text_key").agg(
-        F.sort_array(F.collect_set(F.struct("first", "last"))).alias("_secrets")
-    )
-    places = F.col("_secrets")
-    parts = F.transform(places, lambda s, i: F.concat(
-        F.substring("text", F.coalesce(F.get(places, i - 1)["last"], F.lit(0)) + 1,
-                    s["first"] - F.coalesce(F.get(places, i - 1)["last"], F.lit(0))),
-        F.lit(mark),
-    ))
-    rest = F.substring("text", F.get(places, F.size(places) - 1)["last"] + 1, F.length("text"))
-    joined = docs.withColumn("_key", F.xxhash64("text")).join(
-        staged(secrets, "secrets").withColumnRenamed("doc_id", "_doc"),
-        F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_key") == F.col("text_key")), "left",
+def redact_secrets(
+    docs: DataFrame, vocabulary: str | None = None, mark: str = "[secret]", reviewed: DataFrame | None = None
+) -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``mark``; all rows stay, null texts as
+    they are, and other columns may have any name."""
+    secrets = scanned_secrets(docs, vocabulary, reviewed).where("secret").groupBy("doc_id", "text_key").agg(
+        F.sort_array(F.collect_set(F.struct("first", "last"))).alias("places")
     )
-    redacted = F.when(places.isNull(), F.col("text")).otherwise(F.concat(F.array_join(parts, ""), rest))
-    return joined.withColumn("text", redacted).select(*docs.columns)
+    secrets = staged(secrets, "secrets").alias("s")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("key")).alias("d")
+    joined = rows.join(
+        secrets, F.col("d.row.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("d.key") == F.col("s.text_key")), "left"
+    ).select("row", "places")
+    text, places = F.col("row")["text"], F.col("places")
+
+    def end_before(i: Column) -> Column:
+        return F.coalesce(F.get(places, i - 1)["last"], F.lit(0))
+
+    parts = F.transform(places, lambda s, i: F.concat(F.substring(text, end_before(i) + 1, s["first"] - end_before(i)), F.lit(mark)))
+    rest = F.substring(text, end_before(F.size(places)) + 1, F.length(text))
+    redacted = F.when(places.isNull(), text).otherwise(F.concat(F.array_join(parts, ""), rest))
+    return joined.select(*[(redacted if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every credential candidate of the corpus with the verdict on it."""
-    return scanned_secrets(text_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text_key")
+    """Every credential candidate of the corpus with the verdict on it.  Values are given as
+    SHA-256 digests, so that the report spreads no secret."""
+    found = scanned_secrets(text_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    digest = F.sha2(F.col("value").cast("binary"), 256)
+    return found.select("doc_id", "first", "last", digest.alias("value_sha256"), "probability", "secret")

@@ -47,6 +47,14 @@ def test_cutoffs_spare_good_documents_and_need_evidence(spark):
     assert kept == {"en": {True: 3000, False: 0}, "fr": {True: 30, False: 10}}
 
 
+def test_columns_with_the_names_of_the_work_stay(spark):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    docs = spark.createDataFrame([(1, "few words", "en", "x", 7)], "doc_id long, text string, lang string, stratum string, n_words int")
+    got = quality.quality_verdicts(quality.text_statistics(docs, keep_row=True), labels).first()
+    assert got["n_words"] == 2 and got["row"].asDict() == {"doc_id": 1, "lang": "en", "stratum": "x", "n_words": 7}
+    assert quality.quality_verdicts(quality.text_statistics(docs), labels).first()["stratum"] == "x"
+
+
 def test_odd_rows_and_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     docs = odd_documents(spark)

@@ -18,35 +18,41 @@ from daybatch.llm.tables import staged, text_table
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    rated = staged(text_statistics(docs), "rated-documents")
-    return quality_verdicts(rated, text_table(spark, tables_dir, "labels")).where("kept").select(*docs.columns)
+    """Documents that pass the quality rules.  Null and short texts do not."""
+    rated = staged(text_statistics(docs, keep_row=True), "rated-documents")
+    kept = quality_verdicts(rated, text_table(spark, tables_dir, "labels")).where("kept")
+    return kept.select("text", "row.*").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One row of each near-duplicate class: the one with the smallest id, or any if none has one."""
+    """One row of each near-duplicate class: the one with the smallest id, or any if none has one.
+    Null and empty texts are like no other and stay."""
     # Ids may be missing or repeated, so rows are told apart by numbers of their own.
-    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    classes = similarity_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
-    members = classes.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = members.groupBy("component_id").agg(first.alias("first")).select(F.col("first._row").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    numbered = docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
+    rows = staged(numbered, "numbered-documents")
+    classes = similarity_classes(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    members = classes.select(F.col("doc_id").alias("number"), "component_id").join(
+        rows.select("number", "row.doc_id"), "number"
+    )
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.number")
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without any passage of the benchmark."""
+    """Documents without any passage of the benchmark; null texts have none."""
     hits = benchmark_hits(docs, text_table(spark, tables_dir, "benchmark"), keep_row=True)
     return hits.where(F.size("word_spans") == 0).select("text", "row.*").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with credentials in their texts replaced."""
+    """All documents, with credentials in their texts replaced; null texts stay null."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents in training order, sources interleaved by their target weights."""
+    """All documents in training order, sources interleaved by their target weights.  Null texts
+    count as empty, a null source as one of its own."""
     return mix_sources(docs)
 
 

@@ -2,7 +2,7 @@ import corpus_pipeline
 
 from daybatch.llm.decontamination import benchmark_hits
 from daybatch.llm.ngram_join import similarity_classes
-from rows import words
+from rows import odd_documents, words
 
 
 def test_every_stage_takes_effect(spark, tables_root):
@@ -25,3 +25,20 @@ def test_one_row_stays_of_repeated_and_unnamed_documents(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert {tuple(r) for r in kept.collect()} == {(7, one), (None, two), (4, three + " end")} and kept.count() == 3
+
+
+def test_odd_rows_clashing_names_and_an_empty_table(spark, tables_root, out_dir):
+    """Every stage takes odd rows and columns named like its own, and leaves such columns alone."""
+    tables = str(tables_root / "sf0.001")
+    extra = ["'s' as stratum", "7 as n_words", "cast(0.5 as double) as share", "'k' as text_key", "1 as number", "'p' as places"]
+    odd = odd_documents(spark, [" ".join(words(80, 1, 9000))] * 2).selectExpr("*", *extra)
+    for name, docs in (("odd", odd), ("empty", odd.limit(0))):
+        docs.write.parquet(f"{out_dir}/{name}")
+        docs = spark.read.parquet(f"{out_dir}/{name}")
+        for stage, step in corpus_pipeline.STAGES:
+            got = step(spark, docs, tables)
+            assert got.columns[: len(docs.columns)] == docs.columns, stage
+            rows = got.select("n_words", "share", "text_key", "number", "places").distinct().collect()
+            assert [tuple(r) for r in rows] == ([(7, 0.5, "k", 1, "p")] if name == "odd" else []), stage
+            if stage in ("secret scan", "source mixing"):
+                assert got.count() == docs.count()

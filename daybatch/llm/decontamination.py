@@ -1,8 +1,10 @@
 """Benchmark decontamination: find test questions and answers inside documents.
 
 Benchmark items are cut into windows of ten consecutive words.  One Aho-Corasick automaton
-holds every window, and each document is scanned once, whatever the number of items.  Text
-is normalised byte by byte, so that every hit maps back to its place in the original.
+holds every window, and each document is scanned once, whatever the number of items.  Benchmark
+words are numbered, and the automaton reads their numbers, so its size does not depend on how
+long they are.
+Text is normalised byte by byte, so that every hit maps back to its place in the original.
 """
 
 from __future__ import annotations
@@ -17,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from daybatch.llm.tables import staged, text_table
 
 WINDOW = 10
-# Benchmark words held by one automaton.  A larger benchmark is scanned for in several
-# passes, each with an automaton of this size.
-AUTOMATON_WORDS = 2_000_000
+# Benchmark words held by one automaton, which takes about 1.6 KB for each.  A larger benchmark
+# is scanned for in several passes, each with an automaton of this size.
+AUTOMATON_WORDS = 200_000
 
 # Word characters are digits, ASCII letters and every character outside ASCII.  A-Z become
 # lower case and any other byte becomes a space; lengths do not change.
@@ -28,6 +30,8 @@ NORMALISED = bytes(
     for b in range(256)
 )
 
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+
 SPANS = "array<struct<first:long,last:long>>"
 
 
@@ -35,38 +39,44 @@ def words_of(text: bytes | None) -> list[bytes]:
     return text.translate(NORMALISED).split() if text else []
 
 
-def _key(words: list[bytes]) -> str:
-    return " " + b" ".join(words).decode("latin-1") + " "
+def _code(number: int) -> str:
+    """A word number as three characters.  Only the first is above 128, so windows match where words
+    begin alone; few values for each keep the steps of the automaton short."""
+    return chr(129 + (number >> 14)) + chr(1 + (number >> 7 & 127)) + chr(1 + (number & 127))
+
+
+OTHER_WORD = "\0\0\0"
 
 
-def window_automaton(items: list[tuple[str | None, bytes | None]]) -> ahocorasick.Automaton | None:
-    """The automaton over the windows of ``(item id, text)`` rows; None without any word."""
+def window_automaton(
+    items: list[tuple[str | None, bytes | None]],
+) -> tuple[dict[bytes, str], ahocorasick.Automaton] | None:
+    """The code of each word and the automaton over the windows of ``(item id, text)`` rows;
+    None without any word."""
+    codes: dict[bytes, str] = {}
     owners = defaultdict(set)
     for item, text in items:
-        words = words_of(text)
+        words = [codes.setdefault(word, _code(len(codes))) for word in words_of(text)]
         for i in range(max(1, len(words) - WINDOW + 1)) if words else ():
-            window = words[i : i + WINDOW]
-            owners[_key(window)].add((item, len(window)))
+            owners["".join(words[i : i + WINDOW])].add(item)
     if not owners:
         return None
     automaton = ahocorasick.Automaton()
-    for key, found in owners.items():
-        automaton.add_word(key, (next(iter(found))[1], sorted({i for i, _ in found if i is not None})))
+    for window, found in owners.items():
+        automaton.add_word(window, (len(window) // 3, tuple(sorted(found - {None}))))
     automaton.make_automaton()
-    return automaton
+    return codes, automaton
 
 
-def scan(text: bytes | None, automaton) -> tuple[int, list[list[int]], set[str]]:
+def scan(text: bytes | None, windows: tuple[dict[bytes, str], ahocorasick.Automaton] | None) -> tuple[int, list[list[int]], set[str]]:
     """The number of words of ``text``, the word ranges ``[first, last]`` that windows hit,
     merged and in order, and the ids of the items they belong to."""
     words, spans, items = words_of(text), [], set()
-    if not words or automaton is None:
+    if not words or windows is None:
         return len(words), spans, items
-    joined = _key(words)
-    at, last = 0, -1
-    for end, (length, owners) in automaton.iter(joined):
-        last += joined.count(" ", at, end)
-        at = end
+    codes, automaton = windows
+    for end, (length, owners) in automaton.iter("".join([codes.get(word, OTHER_WORD) for word in words])):
+        last = end // 3
         items.update(owners)
         first = last - length + 1
         while spans and first <= spans[-1][1] + 1:
@@ -147,7 +157,7 @@ def benchmark_hits(
     that repeat an id or a text count once.  Other columns are ignored, unless ``keep_row``
     asks for the whole input row: ``text``, and a struct ``row`` of the other columns."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text"))
-    words = items.agg(F.sum(F.size(F.split("text", " "))).alias("n")).first()["n"] or 0
+    words = items.agg(F.sum(F.regexp_count("text", F.lit(WORD))).alias("n")).first()["n"] or 0
     passes = 1 + words // automaton_words
     empty = F.array().cast(SPANS)
     row = [F.struct(*[c for c in docs.columns if c != "text"]).alias("row")] if keep_row else []

@@ -1,3 +1,6 @@
+import re
+
+import pytest
 from daybatch.llm.decontamination import benchmark_hits, benchmark_report
 from rows import empty_documents, odd_documents, words
 
@@ -41,3 +44,28 @@ def test_empty_tables(spark):
     none = benchmark(spark, [])
     assert benchmark_report(empty_documents(spark), none).collect() == []
     assert not any(r["contaminated"] for r in benchmark_report(odd_documents(spark), none).collect())
+
+
+@pytest.mark.parametrize("limit", [200_000, 900])
+def test_equals_a_search_for_every_window(spark, limit):
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    items = {str(i): " ".join(words(3 + i * 2, i, 3 if i % 2 else 300)) + "?É"[i % 2] for i in range(40)}
+    texts = [" ".join(words(200, 100 + i, 3)) for i in range(10)]
+    texts += [" ".join(words(20, i)) + f", {items[str(i)].upper()} -- {items[str(39 - i)][9:]}" for i in range(40)]
+    docs = odd_documents(spark, texts)
+    report = benchmark_hits(docs, benchmark(spark, [(int(i), text, "") for i, text in items.items()]), automaton_words=limit)
+    got = {r["doc_id"]: r for r in report.collect()}
+    for i, text in enumerate(texts):
+        own, hit, found = split(text), set(), set()
+        for item, passage in items.items():
+            passage = split(passage)
+            for k in range(max(1, len(passage) - 9)):
+                window = passage[k : k + 10]
+                for at in range(len(own) - len(window) + 1):
+                    if own[at : at + len(window)] == window:
+                        hit.update(range(at, at + len(window)))
+                        found.add(item)
+        spans = [n for s in got[i]["word_spans"] for n in range(s["first"], s["last"] + 1)]
+        assert (got[i]["n_words"], spans, got[i]["items"]) == (len(own), sorted(hit), sorted(found))

@@ -2,8 +2,8 @@
 
 The feed carries a monitoring account that alone holds about a tenth of all rows, so
 per-user work is shaped to stay balanced: counts are combined map-side before any
-shuffle, distinct counts are computed as two-level aggregates, and the click-window
-join is keyed by (user, hour) rather than by user.
+shuffle, distinct counts are computed as two-level aggregates, and running sums over
+clicks are kept per user and day rather than per user.
 """
 
 from __future__ import annotations
@@ -138,48 +138,58 @@ def user_activity_summary(spark: SparkSession, tables_dir: str, run_day: date |
     )
 
 
-def _hour(ts: Column) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(_HOUR_MICROS))
-
-
 def clicks_before_purchase(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
     """For each cleaned transaction, the buyer's clicks and distinct sessions in the
     ``hours`` before it (both ends inclusive).
 
-    The range join is split by hour bucket.  Whole hours inside the range join a
-    pre-aggregated (user, hour, session) count table; only the two boundary hours join
-    raw clicks and test the exact bounds.  Keys are (user, hour), so a user with a flood
-    of clicks is spread over all hours it is active in.
+    A click counts for purchases from its own time until ``hours`` later, and so does its
+    session.  Counts therefore change at known times, and a purchase takes the running sums
+    of these changes.  Time is cut into slots as long as a click counts, so each click
+    matters in its own slot and the next alone.  Sums start anew in every slot, with what the
+    slot before left, so a user with a flood of clicks is spread over all slots it is active
+    in.  No click meets a purchase in a join: the work grows with their number, not with its
+    square.
     """
-    key = ["transaction_id", "user_id", "amount", "currency", "txn_time"]
-    txns = deduped_transactions(spark, tables_dir).filter(
-        F.col("user_id").isNotNull() & F.col("txn_time").isNotNull()
-    ).withColumn("_from", F.col("txn_time") - F.make_dt_interval(hours=F.lit(hours)))
-    txns = txns.withColumn("_h0", _hour(F.col("_from"))).withColumn("_h1", _hour(F.col("txn_time")))
+    lasts = hours * _HOUR_MICROS + 1  # a click at the very start of the range still counts
 
-    clicks = _timed_clicks(spark, tables_dir).select(
-        "user_id", "session_id", "click_time", _hour(F.col("click_time")).alias("hour")
-    )
-    per_hour = clicks.groupBy("user_id", "hour", "session_id").agg(F.count(F.lit(1)).alias("n"))
+    def slot(at: str) -> Column:
+        return F.col(at) - F.pmod(F.col(at), F.lit(lasts))
 
-    interior = (
-        txns.select(*key, F.explode(F.array_except(F.sequence("_h0", "_h1"), F.array("_h0", "_h1"))).alias("hour"))
-        .join(per_hour, ["user_id", "hour"])
-        .select(*key, "session_id", "n")
+    clicks = _timed_clicks(spark, tables_dir).select("user_id", "session_id", F.unix_micros("click_time").alias("at"))
+    visits = clicks.groupBy("user_id", "session_id", slot("at").alias("slot")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), (F.max("at") + lasts).alias("until")
     )
-    edges = (
-        txns.select(*key, "_from", F.explode(F.array_distinct(F.array("_h0", "_h1"))).alias("hour"))
-        .join(clicks.withColumnRenamed("click_time", "_ct"), ["user_id", "hour"])
-        .filter((F.col("_ct") >= F.col("_from")) & (F.col("_ct") <= F.col("txn_time")))
-        .select(*key, "session_id", F.lit(1).cast("bigint").alias("n"))
+    # A session that comes back before it stopped counting goes on without a change.
+    w = Window.partitionBy("user_id", "session_id").orderBy("slot")
+    begins = F.coalesce(F.lag("until").over(w) < F.col("first"), F.lit(True))
+    ends = F.coalesce(F.lead("first").over(w) > F.col("until"), F.lit(True))
+    visits = visits.withColumns({"begins": begins.cast("long"), "ends": ends.cast("long")})
+    named = F.col("session_id").isNotNull().cast("long")
+
+    def change(at: Column, clicks: Column, sessions: Column) -> Column:
+        return F.struct(at.alias("at"), clicks.cast("long").alias("clicks"), sessions.cast("long").alias("sessions"))
+
+    none = F.lit(0)
+    of_clicks = F.array(change(F.col("at"), F.lit(1), none), change(F.col("at") + lasts, F.lit(-1), none))
+    of_visits = F.array(
+        change(F.col("slot") + lasts, F.col("n"), named),  # what the next slot starts with
+        change(F.col("first"), none, named * F.col("begins")),
+        change(F.col("until"), none, -named * F.col("ends")),
     )
-    none = txns.select(*key, F.lit(None).cast("string").alias("session_id"), F.lit(0).cast("bigint").alias("n"))
+    changes = clicks.select("user_id", F.inline(of_clicks)).unionByName(visits.select("user_id", F.inline(of_visits)))
+    purchases = deduped_transactions(spark, tables_dir).filter(
+        F.col("user_id").isNotNull() & F.col("txn_time").isNotNull()
+    ).select("user_id", F.unix_micros("txn_time").alias("at"), "transaction_id", "txn_time")
+    # Changes at the very time of a purchase are in its sums: rows of equal time are peers.
+    so_far = Window.partitionBy("user_id", slot("at")).orderBy("at")
     return (
-        interior.unionByName(edges)
-        .unionByName(none)
-        .groupBy(*key)
-        .agg(F.sum("n").alias("clicks"), F.count_distinct("session_id").alias("sessions"))
-        .select("transaction_id", "user_id", "txn_time", "clicks", "sessions")
+        changes.unionByName(purchases, allowMissingColumns=True)
+        .withColumns({f"{c}_so_far": F.coalesce(F.sum(c).over(so_far), F.lit(0)) for c in ("clicks", "sessions")})
+        .filter(F.col("txn_time").isNotNull())
+        .select(
+            "transaction_id", "user_id", "txn_time",
+            F.col("clicks_so_far").alias("clicks"), F.col("sessions_so_far").alias("sessions"),
+        )
     )
 
 

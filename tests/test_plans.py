@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from random import Random
 
 import pytest
 
@@ -55,3 +56,29 @@ def test_published_day_read_prunes_partitions(spark, tmp_path):
         sinks.publish_day(df, root, day)
     p = plan(sinks.read_day(spark, root, dt.date(2025, 9, 2)))
     assert "PartitionFilters: [isnotnull(ingest_date" in p
+
+
+def test_clicks_before_purchases_are_counted_without_meeting_in_a_join(spark, tmp_path):
+    # Made-up feeds of few shoppers: each has many clicks and purchases in the same hours.
+    random = Random(5)
+    start = dt.datetime(2025, 9, 1)
+
+    def time() -> dt.datetime:
+        return start + dt.timedelta(minutes=random.randrange(6 * 1440))
+
+    clicks = {(random.randrange(3), random.choice([None, *"abcdefgh"]), time()) for _ in range(400)}
+    purchases = [(i, random.randrange(4), time()) for i in range(300)]
+    spark.createDataFrame(
+        [(u, s, "/p", str(t)) for u, s, t in clicks], "user_id long, session_id string, page_url string, click_time string"
+    ).write.parquet(f"{tmp_path}/clickstream_feed.parquet")
+    spark.createDataFrame(
+        [(i, u, 1.0, "USD", str(t)) for i, u, t in purchases],
+        "transaction_id long, user_id long, amount double, currency string, txn_time string",
+    ).write.parquet(f"{tmp_path}/txn_feed.parquet")
+    result = clickstream.clicks_before_purchase(spark, str(tmp_path))
+    expected = {}
+    for i, user, at in purchases:
+        near = [s for u, s, t in clicks if u == user and at - dt.timedelta(hours=24) <= t <= at]
+        expected[i] = len(near), len({*near} - {None})
+    assert {r["transaction_id"]: (r["clicks"], r["sessions"]) for r in result.collect()} == expected
+    assert "Join" not in result._jdf.queryExecution().optimizedPlan().toString()

@@ -82,3 +82,8 @@ def test_clicks_before_purchases_are_counted_without_meeting_in_a_join(spark, tm
         expected[i] = len(near), len({*near} - {None})
     assert {r["transaction_id"]: (r["clicks"], r["sessions"]) for r in result.collect()} == expected
     assert "Join" not in result._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_click_times_are_cast_not_parsed_by_pattern(spark, sf_dir):
+    p = plan(cleaning.dedup_clickstream(spark, sf_dir))
+    assert "cast(" in p and "gettimestamp" not in p.lower() and "regexp_replace" not in p

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybatch.config import DEFAULT_SETTINGS, MONITORING_USER_ID
+from daybatch.functions.timeparse import strip_outer_space
 from daybatch.operators.profile import approx_distinct
 from daybatch.plans.inputs import deduped_clicks, deduped_transactions, enriched_transactions
 
@@ -23,9 +24,7 @@ _HOUR_MICROS = 3_600_000_000
 def page_path(url: Column) -> Column:
     """Path of a page URL: outer blanks removed, a leading ``scheme://host`` removed, and
     everything from the first ``?`` or ``#`` removed.  Case kept, no percent-decoding."""
-    stripped = F.regexp_replace(url, r"^\s+|\s+$", "")
-    no_host = F.regexp_replace(stripped, r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*", "")
-    return F.regexp_replace(no_host, r"(?s)[?#].*", "")
+    return F.regexp_extract(strip_outer_space(url), r"^(?:[A-Za-z][A-Za-z0-9+.\-]*://[^/]*)?([^?#]*)", 1)
 
 
 def _timed_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:

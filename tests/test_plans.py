@@ -6,6 +6,7 @@ import datetime as dt
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_root
 from daybatch.plans import cleaning, clickstream, rates, transactions
@@ -87,3 +88,10 @@ def test_clicks_before_purchases_are_counted_without_meeting_in_a_join(spark, tm
 def test_click_times_are_cast_not_parsed_by_pattern(spark, sf_dir):
     p = plan(cleaning.dedup_clickstream(spark, sf_dir))
     assert "cast(" in p and "gettimestamp" not in p.lower() and "regexp_replace" not in p
+
+
+def test_page_paths_take_one_regular_expression(spark, tmp_path):
+    urls = spark.createDataFrame([(" https://a.b?x=/p/q?r#s\n",), ("/p\nq#r",), ("http://a.b",), (None,)], "url string")
+    paths = urls.select(clickstream.page_path(F.col("url")).alias("path"))
+    assert [r["path"] for r in paths.collect()] == ["/p/q", "/p\nq", "", None]
+    assert plan(paths).count("regexp_") == 1

@@ -171,6 +171,20 @@ def test_backfill_loads_every_pending_day(spark, tmp_path, sf_dir):
     assert all(r["rows_in"] > 0 for r in appended if r["dataset"] == "clickstream")
 
 
+def test_backfilled_days_store_the_rows_of_a_shopper_together(spark, tmp_path):
+    from daybatch.config import LoadWindow
+
+    # No earlier run covers these days, so both are loaded.
+    window = LoadWindow(dt.date(2025, 12, 1), dt.date(2025, 12, 2))
+    runlog.backfill_days(spark, str(data_root() / "sf0.001"), str(tmp_path), window)
+    for dataset in ("clickstream", "transactions"):
+        files = [*tmp_path.glob(f"published/{dataset}/*/*.parquet")]
+        assert {f.parent.name for f in files} == {"ingest_date=2025-12-01", "ingest_date=2025-12-02"}
+        for file in files:
+            users = [r["user_id"] for r in spark.read.parquet(str(file)).select("user_id").collect()]
+            assert users == sorted(users, key=lambda u: (u is not None, u))
+
+
 def test_reconcile_counts_logs_its_result(spark, tmp_path, sf_dir):
     from daybatch.plans import transactions
 

@@ -183,6 +183,7 @@ def test_backfilled_days_store_the_rows_of_a_shopper_together(spark, tmp_path):
         for file in files:
             users = [r["user_id"] for r in spark.read.parquet(str(file)).select("user_id").collect()]
             assert users == sorted(users, key=lambda u: (u is not None, u))
+    assert not [*tmp_path.glob("staging/*/*")]
 
 
 def test_reconcile_counts_logs_its_result(spark, tmp_path, sf_dir):

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -112,6 +112,7 @@ txn_rows = st.lists(
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=txn_rows, parts=st.integers(1, 5))
+@example(rows=[(1, None, -0.0, None, None)], parts=1)
 def test_dedup_is_idempotent_and_partition_free(spark, rows, parts):
     ddl = "transaction_id bigint, user_id bigint, amount double, currency string, txn_time string"
     df = spark.createDataFrame(rows, ddl)

@@ -126,7 +126,7 @@ def load_landing_zone(
             root = paths.published(dataset)
             finish_rewrites(spark, root)
             days = [r["ingest_date"] for r in came.select("ingest_date").collect()]
-            replace_partitions(rows, root, "ingest_date", days)
+            replace_partitions(rows.hint("rebalance", "ingest_date"), root, "ingest_date", days)
             stored = spark.read.parquet(root).groupBy("ingest_date").agg(F.count(F.lit(1)).alias("rows_out"))
             counts = came.join(stored, "ingest_date")
         logs.append(calendar.join(counts, "ingest_date", "left").select(F.lit(dataset).alias("dataset"), "ingest_date", "rows_in", "rows_out"))
@@ -174,7 +174,7 @@ def load_rate_files(spark: SparkSession, folder: str, out_dir: str) -> tuple[Dat
         raise NoRateSnapshotError(f"no accepted rate file in {folder}")
     root = f"{out_dir}/published/rates"
     finish_rewrites(spark, root)
-    replace_partitions(rates, root, "snapshot_date", days)
+    replace_partitions(rates.hint("rebalance", "snapshot_date"), root, "snapshot_date", days)
     remove_own_dir(spark, staged)
     published = spark.read.parquet(root).where(F.col("snapshot_date").isin(days))
     return (

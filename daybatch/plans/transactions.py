@@ -272,7 +272,7 @@ def merge_into(target_root: str, batch: DataFrame, ids_per_range: int = IDS_PER_
     old = F.max(F.when(F.col("stored"), F.struct(*_VERSION)))
     merged = rows.groupBy("id_range", "transaction_id").agg(_newest().alias("new"), old.alias("old"))
     merged = merged.select("id_range", "transaction_id", "new.*", (~F.col("new").eqNullSafe(F.col("old"))).alias("changed"))
-    return replace_partitions(merged, target_root, "id_range")
+    return replace_partitions(merged.hint("rebalance", "id_range"), target_root, "id_range")
 
 
 def merged_transactions(spark: SparkSession, target_root: str) -> DataFrame:

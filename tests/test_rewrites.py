@@ -34,7 +34,7 @@ def _left(spark, paths):
     return sorted((r["ingest_date"].day, r["n"]) for r in rows)
 
 
-@pytest.mark.parametrize("step", ["_note", "_apply", "remove_own_dir"])
+@pytest.mark.parametrize("step", ["_note", "_apply", "move_file", "remove_own_dir"])
 def test_erasure_stopped_and_repeated(spark, published, monkeypatch, step):
     third = {f for f in _files(published.published("clickstream")) if "2025-09-03" in f}
 
@@ -53,6 +53,15 @@ def test_erasure_stopped_and_repeated(spark, published, monkeypatch, step):
     assert all(r["erased"] == 0 and r["rows_before"] == r["rows_after"] for r in again)
 
 
+def test_remaining_rows_are_written_once_and_moved(spark, published, monkeypatch):
+    monkeypatch.setattr(rewrites, "remove_own_dir", lambda *_: None)
+    privacy.erase_users(spark, [2], published.root)
+    staged = os.path.join(published.published("clickstream"), "_rewrites")
+    copies = [os.path.join(d, f) for d, _, names in os.walk(staged) for f in names if f.endswith(".parquet")]
+    assert copies and all(os.path.dirname(f) == os.path.join(staged, "log") for f in copies)
+    assert _left(spark, published) == [(1, 0), (1, 2), (3, 0), (3, 1)]
+
+
 def test_a_later_load_is_not_undone_by_a_finished_rewrite(spark, published, monkeypatch):
     def stopped(*_):
         raise RuntimeError("stopped")

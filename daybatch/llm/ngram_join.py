@@ -13,8 +13,8 @@ bound demands:
   share are indexed last.  All sets order segments alike, so partners share an indexed one.
 
 Index entries with the same members propose the same pairs, so one of them stands for all.
-Candidates whose parity sketches prove them too different are skipped; all others are
-verified on the whole shingle sets.
+Two sets that share many entries are paired in one of them.  Candidates whose parity sketches
+prove them too different are skipped; all others are verified on the whole shingle sets.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ LEAST_SEGMENTS = 32
 SKETCH_BITS = 2
 LEAST_SKETCH = 8
 BAND_BITS = np.uint64(6)
+# Two sets are compared in an entry that is among so many largest ones of both, if there is any.
+MEETING_ENTRIES = 32
 # Members of an entry are summed up in numbers below this one; the sums cannot overflow.
 MEMBER_HASH = 1 << 36
 # Distinct sets remembered by one task, to index exact copies once.
@@ -197,6 +199,35 @@ def _distinct_entries(shared: DataFrame) -> DataFrame:
     return shared.drop(*same[1:]).join(kept.select("entry", "weight"), "entry")
 
 
+def _with_meetings(shared: DataFrame) -> DataFrame:
+    """``shared`` with the largest entries of each set in each size band as ``meetings``."""
+    sizes = shared.groupBy("entry").agg(F.count("*").alias("members"))
+    ranked = F.sort_array(F.collect_list(F.struct("members", "entry")), asc=False)
+    largest = F.slice(ranked, 1, MEETING_ENTRIES)["entry"].alias("meetings")
+    own = ["set_key", "band"]
+    return shared.join(shared.join(sizes, "entry").groupBy(own).agg(largest), own)
+
+
+def _close_pairs(open_: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``a, b`` of different components that share an entry and may be similar by size and sketch.
+
+    Long near copies share hundreds of entries.  They are paired in one of these, or in all if
+    none is among the largest of both."""
+    open_ = _with_meetings(open_).join(sketches, ["set_key", "band"]).drop("band")
+    other = open_.select("entry", *[F.col(c).alias(f"{c}_b") for c in open_.columns if c != "entry"])
+    meeting = F.coalesce(F.array_min(F.array_intersect("meetings", "meetings_b")), "entry")
+    bits = F.zip_with("sketch", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda total, more: total + more)
+    return (
+        open_.join(other, "entry")
+        .where("set_key < set_key_b and component <> component_b")
+        .where("5 * least(size, size_b) >= 4 * greatest(size, size_b)")
+        .where(F.col("entry") == meeting)
+        .where(9 * differing <= F.col("size") + F.col("size_b"))
+        .select(F.col("set_key").alias("a"), F.col("set_key_b").alias("b"))
+    )
+
+
 def _component_ids(docs: DataFrame, profile: DataFrame, sets: DataFrame) -> DataFrame:
     """``set_key, component_id`` of every distinct set."""
     entries = docs.where("doc_id is not null").mapInArrow(
@@ -234,18 +265,7 @@ def _component_ids(docs: DataFrame, profile: DataFrame, sets: DataFrame) -> Data
     bands = open_.groupBy("set_key").agg(F.collect_set("band").alias("bands"))
     sketched = texts.join(bands, "set_key").select("set_key", "text", "bands")
     sketches = staged(sketched.mapInArrow(_sketches, "set_key long, band int, size long, sketch array<long>"), "set-sketches")
-    open_ = open_.join(sketches, ["set_key", "band"]).drop("band")
-    other = open_.select("entry", *[F.col(c).alias(f"{c}_b") for c in open_.columns if c != "entry"])
-    bits = F.zip_with("sketch", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    differing = F.aggregate(bits, F.lit(0), lambda total, more: total + more)
-    rest = (
-        open_.join(other, "entry")
-        .where("set_key < set_key_b and component <> component_b")
-        .where("5 * least(size, size_b) >= 4 * greatest(size, size_b)")
-        .where(9 * differing <= F.col("size") + F.col("size_b"))
-        .select(F.col("set_key").alias("a"), F.col("set_key_b").alias("b"))
-        .distinct()
-    )
+    rest = _close_pairs(open_, sketches).distinct()
     links = links.union(_verified(rest, texts))
     groups = staged(connected_components(links), "groups")
 

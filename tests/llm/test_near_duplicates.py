@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 
 from daybatch.llm.components import connected_components
-from daybatch.llm.ngram_join import parity_sketch, similarity_classes
+from daybatch.llm.ngram_join import _close_pairs, parity_sketch, similarity_classes
 from rows import empty_documents, odd_documents, words
 
 
@@ -62,3 +62,13 @@ def test_sketches_never_differ_more_than_their_sets():
         band = size.bit_length() - 1
         bits = sum(int(x).bit_count() for x in (parity_sketch(a, band) ^ parity_sketch(b, band)).view(np.uint64))
         assert 0 <= bits <= len(np.setxor1d(a, b))
+
+
+def test_sets_with_many_common_entries_are_paired_once(spark):
+    """Sets 1 and 2 share 300 entries, each with another third set; 1 and 3 share only a small one."""
+    members = [(e, s) for e in range(300) for s in (1, 2, 1000 + e)] + [(500, 1), (500, 3)]
+    members += [(600 + e, s) for e in range(50) for s in (3, *range(2000, 2004))]
+    open_ = spark.createDataFrame([(e, 9, s, s) for e, s in members], "entry long, band int, set_key long, component long")
+    sketches = open_.select("set_key", "band").distinct().selectExpr("*", "600L as size", "array(if(set_key < 1000, 0L, set_key)) as sketch")
+    pairs = [tuple(r) for r in _close_pairs(open_, sketches).where("b < 1000").collect()]
+    assert sorted(pairs) == [(1, 2), (1, 3)]

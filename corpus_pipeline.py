@@ -19,8 +19,12 @@ from daybatch.llm.tables import staged, text_table
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules.  Null and short texts do not."""
-    rated = staged(text_statistics(docs, keep_row=True), "rated-documents")
-    kept = quality_verdicts(rated, text_table(spark, tables_dir, "labels")).where("kept")
+    labels = text_table(spark, tables_dir, "labels")
+    # Labelled documents are rated twice, which takes less room than a copy of all texts.
+    examples = text_statistics(docs.join(labels, "doc_id", "left_semi"))
+    rated = quality_verdicts(text_statistics(docs, keep_row=True), labels, examples)
+    # As a whole the verdict stays behind the statistics; parts of it would compute them anew.
+    kept = rated.where(F.least("kept", F.lit(True)))
     return kept.select("text", "row.*").select(*docs.columns)
 
 

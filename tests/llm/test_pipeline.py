@@ -1,7 +1,9 @@
 import corpus_pipeline
 
+from daybatch.llm import quality
 from daybatch.llm.decontamination import benchmark_hits
 from daybatch.llm.ngram_join import similarity_classes
+from daybatch.llm.tables import staged
 from rows import odd_documents, words
 
 
@@ -27,6 +29,23 @@ def test_one_row_stays_of_repeated_and_unnamed_documents(spark):
     assert {tuple(r) for r in kept.collect()} == {(7, one), (None, two), (4, three + " end")} and kept.count() == 3
 
 
+def test_quality_rules_store_no_copy_of_the_texts(spark, tables_root, monkeypatch):
+    stored = []
+
+    def record(df, name, keep=False):
+        stored.append(df.columns)
+        return staged(df, name, keep)
+
+    for module in (corpus_pipeline, quality):
+        monkeypatch.setattr(module, "staged", record)
+    tables = str(tables_root / "sf0.001")
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    kept = corpus_pipeline.reject_low_quality(spark, docs, tables)
+    assert stored and not any("text" in columns for columns in stored)
+    rated = quality.document_quality(spark, tables).where("kept")
+    assert {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in rated.collect()}
+
+
 def test_odd_rows_clashing_names_and_an_empty_table(spark, tables_root, out_dir):
     """Every stage takes odd rows and columns named like its own, and leaves such columns alone."""
     tables = str(tables_root / "sf0.001")

@@ -12,17 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from daybatch.llm.decontamination import benchmark_hits
 from daybatch.llm.mixing import mix_sources
 from daybatch.llm.ngram_join import similarity_classes
-from daybatch.llm.quality import quality_verdicts, text_statistics
+from daybatch.llm.quality import WORD, quality_verdicts, text_statistics
 from daybatch.llm.secret_scan import redact_secrets
 from daybatch.llm.tables import staged, text_table
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules.  Null and short texts do not."""
-    labels = text_table(spark, tables_dir, "labels")
-    # Labelled documents are rated twice, which takes less room than a copy of all texts.
-    examples = text_statistics(docs.join(labels, "doc_id", "left_semi"))
-    rated = quality_verdicts(text_statistics(docs, keep_row=True), labels, examples)
+    # Statistics are computed twice, for the cutoffs and for the verdicts: texts are neither stored nor moved.
+    rated = quality_verdicts(text_statistics(docs, keep_row=True), text_table(spark, tables_dir, "labels"))
     # As a whole the verdict stays behind the statistics; parts of it would compute them anew.
     kept = rated.where(F.least("kept", F.lit(True)))
     return kept.select("text", "row.*").select(*docs.columns)
@@ -30,17 +28,21 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each near-duplicate class: the one with the smallest id, or any if none has one.
-    Null and empty texts are like no other and stay."""
-    # Ids may be missing or repeated, so rows are told apart by numbers of their own.
-    numbered = docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
-    rows = staged(numbered, "numbered-documents")
-    classes = similarity_classes(rows.select(F.col("number").alias("doc_id"), "row.text"))
-    members = classes.select(F.col("doc_id").alias("number"), "component_id").join(
-        rows.select("number", "row.doc_id"), "number"
+    Null and empty texts are like no other and stay.
+
+    ``docs`` is read several times, so pass a stored table."""
+    has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    # Ids may be missing or repeated, so rows are told apart by id and text.
+    keyed = docs.where(has_words).select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    classes = similarity_classes(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    members = classes.select(F.col("doc_id").alias("key"), "component_id").join(
+        keyed.select("key", "row.doc_id").distinct(), "key"
     )
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))
-    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.number")
-    return rows.join(kept, "number", "left_semi").select("row.*")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.key")
+    # The join has brought rows with the same key together, so leaving out their copies moves no text.
+    unlike = keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return unlike.union(docs.where(~has_words))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

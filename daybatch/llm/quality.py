@@ -174,7 +174,7 @@ def controlled_cutoffs(
     return steps.select("stratum", "rule", strictest.alias("cutoff")).where("cutoff is not null")
 
 
-def quality_verdicts(rated: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
+def quality_verdicts(rated: DataFrame, labels: DataFrame) -> DataFrame:
     """``rated`` with ``base_failed``, ``failed_rules`` and ``kept``.
 
     ``rated`` comes from :func:`text_statistics` and has ``doc_id`` and ``lang``; ``labels``
@@ -184,10 +184,9 @@ def quality_verdicts(rated: DataFrame, labels: DataFrame, examples: DataFrame |
     documents to prove their cutoffs; a null language is a stratum of its own.  Null and
     empty texts fail for want of words.  Repeated rows each get the same verdict.
 
-    ``examples`` are the rows of ``rated`` that have labels, where the caller can rate these
-    alone for less; ``rated`` is then computed only once and need not be stored."""
+    ``rated`` is read twice, but only its statistics are moved."""
     good = labels.where("doc_id is not null").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    values = (rated if examples is None else examples).select("doc_id", F.col("lang").alias("stratum"), *[v.alias(r) for r, v in rule_values().items()])
+    values = rated.select("doc_id", F.col("lang").alias("stratum"), *[v.alias(r) for r, v in rule_values().items()])
     cutoffs = staged(controlled_cutoffs(values.join(good, "doc_id")), "quality-cutoffs")
 
     # One row per language: at most a few hundred.

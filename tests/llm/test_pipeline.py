@@ -1,6 +1,8 @@
+import re
+
 import corpus_pipeline
 
-from daybatch.llm import quality
+from daybatch.llm import ngram_join, quality
 from daybatch.llm.decontamination import benchmark_hits
 from daybatch.llm.ngram_join import similarity_classes
 from daybatch.llm.tables import staged
@@ -46,6 +48,40 @@ def test_quality_rules_store_no_copy_of_the_texts(spark, tables_root, monkeypatc
     assert {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in rated.collect()}
 
 
+def test_quality_rules_move_no_texts(spark, tables_root, monkeypatch, capsys):
+    def explained(df, name, keep=False):
+        df.explain("formatted")
+        return staged(df, name, keep)
+
+    monkeypatch.setattr(quality, "staged", explained)
+    tables, threshold = str(tables_root / "sf0.001"), "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, -1)  # as with tables too large to broadcast
+    try:
+        corpus_pipeline.reject_low_quality(spark, spark.read.parquet(f"{tables}/documents.parquet"), tables).explain("formatted")
+    finally:
+        spark.conf.unset(threshold)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert moved and not any("text#" in columns for columns in moved)
+
+
+def test_near_duplicates_store_no_texts_without_near_copies(spark, out_dir, monkeypatch):
+    stored = []
+
+    def record(df, name, keep=False):
+        table = staged(df, name, keep)
+        if "text:string" in df.schema.simpleString():
+            stored.append(table.count())
+        return table
+
+    for module in (corpus_pipeline, ngram_join):
+        monkeypatch.setattr(module, "staged", record)
+    rows = [(i, " ".join(words(80, max(i, 1)))) for i in range(20)]  # the first two are equal
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(out_dir)
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(out_dir), "")
+    assert {r["doc_id"] for r in kept.collect()} == {0, *range(2, 20)}
+    assert sum(stored) == 0
+
+
 def test_odd_rows_clashing_names_and_an_empty_table(spark, tables_root, out_dir):
     """Every stage takes odd rows and columns named like its own, and leaves such columns alone."""
     tables = str(tables_root / "sf0.001")
